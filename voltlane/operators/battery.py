@@ -10,14 +10,15 @@ from voltlane.functions.timecols import utc_date
 from voltlane.operators.dimensions import with_chemistry
 from voltlane.operators.sequence import with_previous
 
-_ORDER = F.struct("ts", "event_id")
+def _order():
+    return F.struct("ts", "event_id")
 
 
 def daily_vehicle_rollup(pings: DataFrame, vehicles: DataFrame, fast_kw: float = P.FAST_CHARGE_KW) -> DataFrame:
     """Per vehicle and UTC date: last readings, full-cycle equivalents and session counts."""
     last = pings.groupBy("vehicle_id", "event_date").agg(
         F.max_by(F.struct("soc_pct", "state_of_health_pct", "energy_kwh", "cumulative_distance_km"),
-                 _ORDER).alias("r"))
+                 _order()).alias("r"))
     sess = pings.where(F.col("charge_session_id").isNotNull()).groupBy("vehicle_id", "charge_session_id").agg(
         F.min("event_date").alias("event_date"), F.max(F.col("charge_power_kw") >= fast_kw).alias("_fast"))
     per_day = sess.groupBy("vehicle_id", "event_date").agg(
@@ -48,7 +49,7 @@ def daily_history(rollup: DataFrame, pings: DataFrame) -> DataFrame:
     """
     from_pings = pings.groupBy("vehicle_id", F.col("event_date").alias("date")).agg(
         F.max_by(F.struct("soc_pct", "state_of_health_pct", "energy_kwh", "cumulative_distance_km"),
-                 _ORDER).alias("r")).select(
+                 _order()).alias("r")).select(
         "vehicle_id", "date", F.lit("pings").alias("origin"),
         F.col("r.soc_pct").alias("end_of_day_soc_pct"), F.col("r.state_of_health_pct").alias("state_of_health_pct"),
         F.col("r.energy_kwh").alias("cumulative_energy_kwh"), F.col("r.cumulative_distance_km").alias("cumulative_distance_km"))

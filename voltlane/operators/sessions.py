@@ -10,7 +10,8 @@ from voltlane.functions.timecols import seconds_between, utc_date
 from voltlane.operators.numbering import dense_position
 from voltlane.operators.sequence import with_next, with_previous, with_runs
 
-_ORDER = F.struct("ts", "event_id")
+def _order():
+    return F.struct("ts", "event_id")
 
 
 def charge_sessions(pings: DataFrame, vehicles: DataFrame, efficiency: float = P.CHARGE_EFFICIENCY,
@@ -28,8 +29,8 @@ def charge_sessions(pings: DataFrame, vehicles: DataFrame, efficiency: float = P
         F.first("charge_session_id").alias("session_id"),
         F.min("ts").alias("start_ts"),
         F.max("charge_power_kw").alias("power_kw"),
-        F.min_by(F.struct("soc_pct", "state_of_health_pct"), _ORDER).alias("_first"),
-        F.max_by(F.struct("ts", "soc_pct", "next_ts", "next_soc_pct"), _ORDER).alias("_last"),
+        F.min_by(F.struct("soc_pct", "state_of_health_pct"), _order()).alias("_first"),
+        F.max_by(F.struct("ts", "soc_pct", "next_ts", "next_soc_pct"), _order()).alias("_last"),
     )
     has_next = F.col("_last.next_ts").isNotNull()
     runs = runs.select(
@@ -64,9 +65,9 @@ def trip_segments(pings: DataFrame) -> DataFrame:
     trips = df.groupBy("vehicle_id", "run_key").agg(
         F.first("route_id").alias("route_id"),
         F.min("ts").alias("start_ts"),
-        F.min_by(F.struct("event_id", "driver_id", "cumulative_distance_km", "energy_kwh"), _ORDER).alias("_first"),
+        F.min_by(F.struct("event_id", "driver_id", "cumulative_distance_km", "energy_kwh"), _order()).alias("_first"),
         F.max_by(F.struct("ts", "cumulative_distance_km", "energy_kwh", "next_ts",
-                          "next_cumulative_distance_km", "next_energy_kwh"), _ORDER).alias("_last"),
+                          "next_cumulative_distance_km", "next_energy_kwh"), _order()).alias("_last"),
         F.max("cargo_weight_kg").alias("cargo_kg"),
     )
     has_next = F.col("_last.next_ts").isNotNull()

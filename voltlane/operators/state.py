@@ -9,12 +9,13 @@ from voltlane import params as P
 from voltlane.functions.timecols import utc_date, utc_hour
 from voltlane.operators.sequence import with_carry_forward
 
-_ORDER = F.struct("ts", "event_id")
+def _order():
+    return F.struct("ts", "event_id")
 
 
 def last_ping(pings: DataFrame, cols) -> DataFrame:
     """Each vehicle's last ping by (ts, event_id), as a grouped max_by (partially aggregated)."""
-    return pings.groupBy("vehicle_id").agg(F.max_by(F.struct("ts", "event_id", *cols), _ORDER).alias("r")) \
+    return pings.groupBy("vehicle_id").agg(F.max_by(F.struct("ts", "event_id", *cols), _order()).alias("r")) \
                 .select("vehicle_id", "r.*")
 
 
