@@ -185,14 +185,15 @@ def dedupe_pings(pings: DataFrame) -> DataFrame:
     deduplication window and every later per-vehicle window need no further
     exchange.
     """
-    w = Window.partitionBy("vehicle_id", "event_date", "event_id").orderBy(
-        "received_at", "source", F.xxhash64("body")
-    )
+    w = Window.partitionBy("vehicle_id", "event_date", "event_id").orderBy("received_at", "source", "_line_hash")
+    # The tie-break hash is computed before the exchange, so the raw line is
+    # only shuffled when a caller keeps it.
     return (
-        pings.repartition("vehicle_id", "event_date")
+        pings.withColumn("_line_hash", F.xxhash64("body"))
+        .repartition("vehicle_id", "event_date")
         .withColumn("_rank", F.row_number().over(w))
         .where(F.col("_rank") == 1)
-        .drop("_rank")
+        .drop("_rank", "_line_hash")
     )
 
 

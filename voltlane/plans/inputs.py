@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltlane.operators import silver
-from voltlane.session import shared_dir
+from voltlane.session import new_version_path
 from voltlane.sources.tables import table
 
+# Written silver tables of this process, by (application, root, with body, input fingerprint).
+_SILVER_TABLES: dict[tuple, str] = {}
+
 
 class Inputs:
     """Lazy access to the tables under ``root``, with silver pings derived once per job."""
@@ -27,24 +31,49 @@ class Inputs:
     def mapping(self) -> DataFrame:
         return self.table("mapping_files")
 
+    def fingerprint(self) -> tuple:
+        """Content fingerprint of the landed lines and mapping files (row counts and hash sums)."""
+        if "_fp" not in self._cache:
+            raw = self.table("telemetry_raw").agg(
+                F.count(F.lit(1)), F.sum(F.xxhash64("body", "source", "received_at").cast("decimal(38,0)")))
+            mf = self.mapping.agg(F.count(F.lit(1)), F.sum(F.xxhash64("file_name", "content").cast("decimal(38,0)")))
+            self._cache["_fp"] = tuple(raw.first()) + tuple(mf.first())
+        return self._cache["_fp"]
+
     def silver(self, with_body: bool = False) -> DataFrame:
         """All silver pings (legacy included) with ``event_date`` (and ``body`` on request).
 
-        Parsing JSON is the costly step, and most analyses read silver in more
-        than one branch, so the deduplicated pings are checkpointed to the
-        shared folder once per job. The checkpoint keeps the
-        ``(vehicle_id, event_date)`` partitioning, so later per-vehicle
-        windows and joins on that key add no exchange.
+        Parsing JSON is the costly step and most analyses read silver in more
+        than one branch, so deduplicated pings are written as a Parquet table
+        in the shared folder and read back: the JSON is parsed once, branches
+        read only the columns they need, and the lineage is cut so a lost
+        executor does not send the job back to the raw lines. The table is
+        kept for the application and reused by later jobs over the same
+        landed content (checked by :meth:`fingerprint`).
         """
         key = "_silver_body" if with_body else "_silver"
         if key not in self._cache:
-            shared_dir(self.spark)
-            df = silver.silver_pings(self.table("telemetry_raw"), self.mapping)
-            if not with_body:
-                df = df.drop("body")
-            self._cache[key] = df.checkpoint(eager=True)
+            shared = (self.spark.sparkContext.applicationId, self.root, with_body, self.fingerprint())
+            path = _SILVER_TABLES.get(shared)
+            df = read_or_none(self.spark, path) if path else None
+            if df is None:
+                built = silver.silver_pings(self.table("telemetry_raw"), self.mapping)
+                if not with_body:
+                    built = built.drop("body")
+                path = new_version_path(self.spark, "work/silver")
+                built.write.parquet(path)
+                _SILVER_TABLES[shared] = path
+                df = self.spark.read.parquet(path)
+            self._cache[key] = df
         return self._cache[key]
 
     def pings(self, with_body: bool = False) -> DataFrame:
         """Silver pings of the current feeds (legacy samples excluded)."""
         return self.silver(with_body).where(~F.col("is_legacy"))
+
+
+def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None

@@ -12,6 +12,11 @@ from voltlane.session import new_version_path
 def write_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as a new version of table ``name`` and return the written table."""
     path = new_version_path(df.sparkSession, name)
+    if partition_by:
+        # Rebalance by the partition columns: adaptive execution splits large
+        # partitions and merges small ones, so each folder gets a few files of
+        # sensible size instead of one file per task.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
