@@ -9,11 +9,10 @@ from __future__ import annotations
 
 import json
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,12 +20,12 @@ from voltlane import params as P
 
 
 def _encoders(categorical: list[str]):
-    stages, vecs = [], []
-    for c in categorical:
-        stages.append(StringIndexer(inputCol=c, outputCol=c + "_ix", handleInvalid="keep"))
-        stages.append(OneHotEncoder(inputCol=c + "_ix", outputCol=c + "_oh", handleInvalid="keep"))
-        vecs.append(c + "_oh")
-    return stages, vecs
+    """One multi-column indexer and one multi-column one-hot encoder (one fitting pass each)."""
+    ix = [c + "_ix" for c in categorical]
+    oh = [c + "_oh" for c in categorical]
+    stages = [StringIndexer(inputCols=categorical, outputCols=ix, handleInvalid="keep"),
+              OneHotEncoder(inputCols=ix, outputCols=oh, handleInvalid="keep")]
+    return stages, oh
 
 
 def save_model(model, features: list[str], path: str) -> None:
@@ -38,7 +37,6 @@ def save_model(model, features: list[str], path: str) -> None:
 
 
 CONSUMPTION_NUMERIC = ["load_ratio", "weather_factor", "inv_km"]
-CONSUMPTION_CATEGORICAL: list[str] = []
 
 
 def consumption_features(trips: DataFrame) -> DataFrame:
@@ -52,34 +50,68 @@ def consumption_features(trips: DataFrame) -> DataFrame:
     ).fillna({"load_ratio": 0.0})
 
 
-def fit_consumption(train: DataFrame, iterations: int = 8):
+def weighted_least_squares(df: DataFrame, features: list[str], label: str, weight: str) -> list[float]:
+    """Intercept and coefficients minimising the weighted squared error.
+
+    The normal equations are sums over rows, computed in one aggregation
+    (partially aggregated before its shuffle); only the small system is solved
+    on the driver.
+    """
+    import numpy as np
+
+    xs = [F.lit(1.0)] + [F.col(f) for f in features]
+    w, y = F.col(weight), F.col(label)
+    k = len(xs)
+    aggs = [F.sum(w * xs[i] * xs[j]).alias(f"a{i}_{j}") for i in range(k) for j in range(i, k)]
+    aggs += [F.sum(w * xs[i] * y).alias(f"b{i}") for i in range(k)]
+    row = df.agg(*aggs).first()
+    a = np.zeros((k, k))
+    for i in range(k):
+        for j in range(i, k):
+            a[i, j] = a[j, i] = row[f"a{i}_{j}"] or 0.0
+    b = np.array([row[f"b{i}"] or 0.0 for i in range(k)])
+    return [float(v) for v in np.linalg.lstsq(a, b, rcond=None)[0]]
+
+
+def linear_prediction(coef: list[float], features: list[str]):
+    out = F.lit(coef[0])
+    for c, f in zip(coef[1:], features):
+        out = out + F.lit(c) * F.col(f)
+    return out
+
+
+def fit_consumption(train: DataFrame, iterations: int = 10) -> list[float]:
     """Fit kWh per km minimising mean relative error of trip energy.
 
     Relative error of energy equals |rate error| / rate, so the fit is a
     weighted L1 regression of the rate, solved by iteratively reweighted least
-    squares: each pass is a weighted ``LinearRegression`` with weights
-    (1 / rate) / |residual| from the previous pass.
+    squares: each pass weights rows by (1 / rate) / |residual| of the previous
+    pass. Returns the intercept and coefficients of ``CONSUMPTION_NUMERIC``.
     """
-    assembler = VectorAssembler(inputCols=CONSUMPTION_NUMERIC, outputCol="features")
     rate = F.col("kwh") / F.col("km")
-    data = assembler.transform(train.where(F.col("kwh") > 0)).select(
-        "features", rate.alias("_rate"), (1.0 / rate).alias("_w")).persist()
-    model = None
+    data = train.where(F.col("kwh") > 0).select(*CONSUMPTION_NUMERIC, rate.alias("_rate")).persist()
+    feats = CONSUMPTION_NUMERIC
+    coef = weighted_least_squares(data.withColumn("_w", 1.0 / F.col("_rate")), feats, "_rate", "_w")
     for _ in range(iterations):
-        model = LinearRegression(featuresCol="features", labelCol="_rate", weightCol="_w", regParam=0.0).fit(data)
-        nxt = model.transform(data).select(
-            "features", "_rate",
-            ((1.0 / F.col("_rate")) / F.greatest(F.abs(F.col("prediction") - F.col("_rate")), F.lit(1e-3))).alias("_w"),
-        ).persist()
-        data.unpersist()
-        data = nxt
+        resid = F.abs(linear_prediction(coef, feats) - F.col("_rate"))
+        weighted = data.withColumn("_w", (1.0 / F.col("_rate")) / F.greatest(resid, F.lit(1e-3)))
+        coef = weighted_least_squares(weighted, feats, "_rate", "_w")
     data.unpersist()
-    return PipelineModel(stages=[assembler, model])
+    return coef
+
+
+def save_coefficients(spark: SparkSession, coef: list[float], features: list[str], path: str) -> None:
+    """Save a linear model as (term, coefficient) rows and its feature list."""
+    rows = [("intercept", coef[0])] + list(zip(features, coef[1:]))
+    spark.createDataFrame(rows, "term string, coefficient double").coalesce(1).write.mode("overwrite").parquet(f"{path}/model")
+    spark.createDataFrame([(json.dumps({"features": features}),)], "value string").coalesce(1) \
+        .write.mode("overwrite").text(f"{path}/features")
 
 
-def predict_consumption(model, rows: DataFrame) -> DataFrame:
+def predict_consumption(coef: list[float], rows: DataFrame) -> DataFrame:
     """Predicted kWh = km x predicted kWh per km (never below zero)."""
-    return model.transform(rows).withColumn("predicted_kwh", F.greatest(F.col("prediction"), F.lit(0.0)) * F.col("km"))
+    rate = linear_prediction(coef, CONSUMPTION_NUMERIC)
+    return rows.withColumn("predicted_kwh", F.greatest(rate, F.lit(0.0)) * F.col("km"))
 
 
 LATE_NUMERIC = ["load_ratio", "dispatch_hour", "promise_buffer"]

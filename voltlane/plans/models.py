@@ -32,10 +32,9 @@ def consumption_model(spark: SparkSession, root: str, cutoff: str = CUTOFF) -> D
          .join(v.select("vehicle_id", "payload_capacity_kg"), "vehicle_id", "left")
     t = models.consumption_features(t).persist()
     cut = F.lit(cutoff).cast("timestamp")
-    model = models.fit_consumption(t.where(F.col("start_ts") < cut))
-    models.save_model(model, models.CONSUMPTION_NUMERIC + models.CONSUMPTION_CATEGORICAL,
-                      new_version_path(spark, "models/consumption"))
-    out = models.predict_consumption(model, t.where(F.col("start_ts") >= cut))
+    coef = models.fit_consumption(t.where(F.col("start_ts") < cut))
+    models.save_coefficients(spark, coef, models.CONSUMPTION_NUMERIC, new_version_path(spark, "models/consumption"))
+    out = models.predict_consumption(coef, t.where(F.col("start_ts") >= cut))
     return out.select("vehicle_id", "start_ts", "km", "kwh", "predicted_kwh")
 
 
