@@ -69,7 +69,8 @@ def daily_history(rollup: DataFrame, pings: DataFrame) -> DataFrame:
     prev_date = F.lag("date").over(w)
     prev_km = F.lag("cumulative_distance_km").over(w)
     prev_kwh = F.lag("cumulative_energy_kwh").over(w)
-    fall = lambda c, p: F.coalesce(F.col(c) < p, F.lit(False))
+    def fall(c, p):
+        return F.coalesce(F.col(c) < p, F.lit(False))
     return pick.select(
         "vehicle_id", "date", "origin", "end_of_day_soc_pct", "state_of_health_pct", "cumulative_energy_kwh",
         "cumulative_distance_km",

@@ -221,7 +221,8 @@ def enrich_pings(pings: DataFrame, vehicles: DataFrame, depots: DataFrame, specs
                                     F.lit(True).alias("_dk")))
     df = df.join(dep, "home_depot_id", "left").join(rt, "route_id", "left").join(cu, "customer_id", "left") \
            .join(dr, "driver_id", "left")
-    known = lambda idc, flag: F.when(F.col(idc).isNotNull(), F.coalesce(F.col(flag), F.lit(False)))
+    def known(idc, flag):
+        return F.when(F.col(idc).isNotNull(), F.coalesce(F.col(flag), F.lit(False)))
     return df.select(
         "event_id", "vehicle_id", F.coalesce("vehicle_known", F.lit(False)).alias("vehicle_known"),
         "home_depot_id", "depot_region", "battery_capacity_kwh",

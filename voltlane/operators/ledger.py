@@ -33,11 +33,14 @@ def current_ledger(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     )
     chg = changes.select(*LEDGER_COLUMNS, F.lit(0).alias("_src"), "change_seq", "changed_at")
     cand = snap.unionByName(chg)
+    # Candidates still tied after the rule are ordered by their values, so the
+    # pick does not depend on partitioning.
     rank = F.struct(
         F.when(F.col("actual_arrival_at").isNotNull(), 0).otherwise(1),
         F.col("_src"),
         -F.coalesce(F.col("change_seq"), F.lit(0)),
         -F.coalesce(F.unix_micros("changed_at"), F.lit(0)),
+        *[F.col(c) for c in LEDGER_COLUMNS[1:]],
     )
     return (
         cand.groupBy("dispatch_id")

@@ -52,7 +52,8 @@ def sustainability(legs: DataFrame, customers: DataFrame, depots: DataFrame, gri
         F.count_if(~has).alias("legs_without_intensity"))
     c = customers.select("customer_id", "sustainability_reporting_required", "diesel_baseline_gco2_per_tonkm")
     out = c.join(per, "customer_id", "left")
-    z = lambda col: F.coalesce(F.col(col), F.lit(0.0))
+    def z(col):
+        return F.coalesce(F.col(col), F.lit(0.0))
     baseline = z("tonne_km") * F.col("diesel_baseline_gco2_per_tonkm") / 1000.0
     return out.select(
         "customer_id", "sustainability_reporting_required", F.coalesce("legs", F.lit(0)).cast("long").alias("legs"),
@@ -125,7 +126,8 @@ def pod_flat(pings_with_body: DataFrame) -> DataFrame:
 def pod_safety_summary(flat: DataFrame, deltas: DataFrame) -> DataFrame:
     """Per pod: disengagements per 1,000 km, stops, fallback/teleop/degraded shares, closest object."""
     km = deltas.groupBy("vehicle_id").agg(F.coalesce(F.sum("d_km"), F.lit(0.0)).alias("km"))
-    share = lambda c: F.count_if(F.col(c)) / F.count(F.col(c))
+    def share(c):
+        return F.count_if(F.col(c)) / F.count(F.col(c))
     per = flat.groupBy("vehicle_id").agg(
         F.count(F.lit(1)).alias("messages"),
         F.coalesce(F.sum("disengagement_count"), F.lit(0)).cast("long").alias("disengagements"),

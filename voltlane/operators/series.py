@@ -100,7 +100,8 @@ def continuity_violations(pings: DataFrame, soc_jump: float = P.SOC_JUMP_PCT,
     cols = ["event_id", "ts", "cumulative_distance_km", "energy_kwh", "state_of_health_pct",
             "soc_pct", "latitude", "longitude"]
     df = with_previous(pings, cols)
-    p = lambda c: F.col("prev_" + c)
+    def p(c):
+        return F.col("prev_" + c)
     c = F.col
     hours = seconds_between(c("ts"), p("ts")) / 3600.0
     dist = haversine_km(p("latitude"), p("longitude"), c("latitude"), c("longitude"))

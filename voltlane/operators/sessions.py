@@ -71,8 +71,10 @@ def trip_segments(pings: DataFrame) -> DataFrame:
         F.max("cargo_weight_kg").alias("cargo_kg"),
     )
     has_next = F.col("_last.next_ts").isNotNull()
-    end = lambda c: F.when(has_next, F.col("_last.next_" + c)).otherwise(F.col("_last." + c))
-    diff = lambda c: F.when(end(c) - F.col("_first." + c) >= 0, end(c) - F.col("_first." + c))
+    def end(c):
+        return F.when(has_next, F.col("_last.next_" + c)).otherwise(F.col("_last." + c))
+    def diff(c):
+        return F.when(end(c) - F.col("_first." + c) >= 0, end(c) - F.col("_first." + c))
     trips = trips.select(
         "vehicle_id", "start_ts",
         F.when(has_next, F.col("_last.next_ts")).otherwise(F.col("_last.ts")).alias("end_ts"),

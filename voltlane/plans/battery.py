@@ -107,7 +107,8 @@ def asset_health_report(spark: SparkSession, root: str) -> DataFrame:
         F.col("code").isin(*P.LATCHING_CODES)).distinct().groupBy("vehicle_id").agg(
         F.count(F.lit(1)).alias("latch_reports"))
     out = last.join(trend, "vehicle_id", "left").join(habits, "vehicle_id", "left").join(latch, "vehicle_id", "left")
-    z = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+    def z(c):
+        return F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
     return out.select("vehicle_id", "last_ts", "last_soh_pct", "soh_slope_per_day", z("charge_sessions"),
                       z("fast_sessions"), z("latch_reports"))
 
