@@ -203,15 +203,16 @@ def enrich_pings(pings: DataFrame, vehicles: DataFrame, depots: DataFrame, specs
                  routes: DataFrame, customers: DataFrame, drivers: DataFrame,
                  default_payload: int = P.DEFAULT_PAYLOAD_KG) -> DataFrame:
     """Attach vehicle, depot, chemistry, route, customer and driver attributes to pings."""
-    v = with_chemistry(vehicles, specs).select(
-        "vehicle_id", F.lit(True).alias("vehicle_known"), "home_depot_id", "battery_capacity_kwh",
-        F.col("resolved_chemistry").alias("battery_chemistry"), "cycle_life",
-        F.col("payload_capacity_kg").alias("_payload"))
-    nmc = F.broadcast(specs.where(F.col("chemistry") == P.DEFAULT_CHEMISTRY)
-                      .select(F.col("cycle_life").alias("_nmc_cycle_life")))
+    v = vehicles.select("vehicle_id", F.lit(True).alias("vehicle_known"), "home_depot_id", "battery_capacity_kwh",
+                        "battery_chemistry", F.col("payload_capacity_kg").alias("_payload"))
     df = pings.select("event_id", "vehicle_id", "route_id", "customer_id", "driver_id").join(v, "vehicle_id", "left")
-    # One-row constant (the default chemistry's cycle life) from configuration.
-    df = df.join(nmc, F.lit(True), "left")
+    # A chemistry missing from the spec table (or a vehicle missing from the
+    # registry) resolves to the default chemistry, then takes its cycle life.
+    known = F.broadcast(specs.select(F.col("chemistry").alias("battery_chemistry"), F.lit(True).alias("_chem_known")))
+    df = df.join(known, "battery_chemistry", "left").withColumn(
+        "_chem", F.when(F.col("_chem_known"), F.col("battery_chemistry")).otherwise(F.lit(P.DEFAULT_CHEMISTRY)))
+    life = F.broadcast(specs.select(F.col("chemistry").alias("_chem"), "cycle_life"))
+    df = df.join(life, "_chem", "left").withColumn("battery_chemistry", F.col("_chem"))
     dep = F.broadcast(depots.select(F.col("depot_id").alias("home_depot_id"), F.col("region").alias("depot_region")))
     rt = F.broadcast(routes.select("route_id", F.col("distance_km").alias("route_distance_km"),
                                    F.lit(True).alias("_rk")))
@@ -226,8 +227,7 @@ def enrich_pings(pings: DataFrame, vehicles: DataFrame, depots: DataFrame, specs
     return df.select(
         "event_id", "vehicle_id", F.coalesce("vehicle_known", F.lit(False)).alias("vehicle_known"),
         "home_depot_id", "depot_region", "battery_capacity_kwh",
-        F.coalesce("battery_chemistry", F.lit(P.DEFAULT_CHEMISTRY)).alias("battery_chemistry"),
-        F.coalesce("cycle_life", "_nmc_cycle_life").alias("cycle_life"),
+        "battery_chemistry", "cycle_life",
         F.coalesce("_payload", F.lit(default_payload)).cast("long").alias("payload_capacity_kg"),
         "route_distance_km", known("route_id", "_rk").alias("route_known"),
         "customer_sla_target_pct", known("customer_id", "_ck").alias("customer_known"),

@@ -210,19 +210,15 @@ def assign_driver(ledger: DataFrame, drivers: DataFrame) -> DataFrame:
     sizes = F.broadcast(pools.groupBy("pool").agg(F.count(F.lit(1)).alias("size")))
     legs = ledger.select("dispatch_id", "vehicle_type", "origin_depot_id")
     is_pod = F.col("vehicle_type") == "autonomous_pod"
-    legs = legs.join(
-        sizes.select(F.col("pool").alias("origin_depot_id"), F.col("size").alias("_own")),
-        "origin_depot_id", "left",
-    ).join(
-        sizes.select(F.col("pool").alias("_star"), F.col("size").alias("_all")),
-        F.lit("*") == F.col("_star"), "left",
-    )
+    legs = legs.join(sizes.select(F.col("pool").alias("origin_depot_id"), F.lit(True).alias("_own")),
+                     "origin_depot_id", "left")
+    legs = legs.withColumn("_pool", F.when(~is_pod & F.col("_own").isNotNull(), F.col("origin_depot_id"))
+                           .when(~is_pod, F.lit("*")))
+    legs = legs.join(sizes.select(F.col("pool").alias("_pool"), "size"), "_pool", "left")
     legs = legs.select(
-        "dispatch_id", "vehicle_type", "origin_depot_id",
+        "dispatch_id", "vehicle_type", "origin_depot_id", "_pool",
         F.when(~is_pod, F.col("_own").isNotNull()).alias("from_depot_pool"),
-        F.when(~is_pod & F.col("_own").isNotNull(), F.col("origin_depot_id"))
-        .when(~is_pod, F.lit("*")).alias("_pool"),
-        F.when(~is_pod, F.pmod(md5_bucket(F.col("dispatch_id")), F.coalesce("_own", "_all"))).alias("_slot"),
+        F.pmod(md5_bucket(F.col("dispatch_id")), F.col("size")).alias("_slot"),
     )
     picks = F.broadcast(pools.select(F.col("pool").alias("_pool"), F.col("slot").alias("_slot"), "driver_id"))
     out = legs.join(picks, ["_pool", "_slot"], "left")

@@ -150,10 +150,15 @@ def volume_completeness(pings: DataFrame, vehicles: DataFrame, vehicle_types: Da
     observed = pings.where(F.col("trigger_type") == "TIMER").select("vehicle_type", "vehicle_id", "ts", "event_date") \
                     .distinct().groupBy("vehicle_type", F.col("event_date").alias("date")).agg(
         F.count(F.lit(1)).alias("observed"))
-    bounds = pings.agg(F.min("event_date").alias("_lo"), F.max("event_date").alias("_hi")).withColumn("_k", F.lit(1))
-    fam = F.broadcast(vehicle_types.select("vehicle_type", "ping_interval_seconds").withColumn("_k", F.lit(1)))
-    grid = fam.join(bounds, "_k").select("vehicle_type", "ping_interval_seconds",
-                                          F.explode(F.sequence("_lo", "_hi")).alias("date"))
+    # Families (configuration) and observed days share one small table; a
+    # window over it spreads the overall first and last day to every family.
+    fam = vehicle_types.select("vehicle_type", "ping_interval_seconds", F.lit(None).cast("date").alias("date"))
+    days = observed.select("vehicle_type", F.lit(None).cast("long").alias("ping_interval_seconds"), "date")
+    everyone = Window.partitionBy(F.lit(1))
+    both = fam.unionByName(days).select(
+        "*", F.min("date").over(everyone).alias("_lo"), F.max("date").over(everyone).alias("_hi"))
+    grid = both.where(F.col("ping_interval_seconds").isNotNull()).select(
+        "vehicle_type", "ping_interval_seconds", F.explode(F.sequence("_lo", "_hi")).alias("date"))
     reg = vehicles.select("vehicle_type", utc_date(F.col("in_service_at")).alias("_since"))
     fleet = grid.select("vehicle_type", "date").join(reg, "vehicle_type").where(F.col("_since") <= F.col("date")) \
                 .groupBy("vehicle_type", "date").agg(F.count(F.lit(1)).alias("fleet"))
