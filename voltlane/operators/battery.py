@@ -109,7 +109,8 @@ def soh_trend(history: DataFrame, vehicles: DataFrame) -> DataFrame:
 def battery_wear(rollup: DataFrame, deltas: DataFrame, vehicles: DataFrame, specs: DataFrame,
                  loss=P.SOH_LOSS_OVER_CYCLE_LIFE, fast_factor=P.FAST_CHARGE_WEAR, floor=P.SOH_FLOOR_PCT) -> DataFrame:
     """Daily fade from throughput, cycle life, fast charging and calendar ageing; floored health."""
-    tp = deltas.groupBy("vehicle_id", F.col("event_date").alias("date")).agg(F.sum("d_kwh").alias("throughput_kwh"))
+    tp = deltas.groupBy("vehicle_id", F.col("event_date").alias("date")).agg(
+        F.coalesce(F.sum("d_kwh"), F.lit(0.0)).alias("throughput_kwh"))
     v = with_chemistry(vehicles, specs).select("vehicle_id", "battery_capacity_kwh", "cycle_life",
                                                  "degradation_rate", "initial_state_of_health_pct")
     df = rollup.select("vehicle_id", "date", "fast_sessions_day").join(tp, ["vehicle_id", "date"], "left") \
@@ -117,7 +118,7 @@ def battery_wear(rollup: DataFrame, deltas: DataFrame, vehicles: DataFrame, spec
     fast = F.col("fast_sessions_day") > 0
     cap = F.col("battery_capacity_kwh")
     fade = F.when(cap.isNotNull() & (cap != 0),
-                  F.coalesce(F.col("throughput_kwh"), F.lit(0.0)) / cap * loss / F.col("cycle_life")
+                  F.col("throughput_kwh") / cap * loss / F.col("cycle_life")
                   * F.when(fast, F.lit(fast_factor)).otherwise(F.lit(1.0)) + F.col("degradation_rate"))
     df = df.withColumn("fade", fade)
     w = Window.partitionBy("vehicle_id").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)

@@ -44,22 +44,16 @@ def running_counters(deltas: DataFrame, daily_rollup: DataFrame) -> DataFrame:
     the date of its first ping (the greatest values when that date repeats), else 0.
     """
     df = with_first(deltas, F.col("event_date"), "_first_date")
-    opening = (
-        daily_rollup.join(
-            df.select("vehicle_id", "_first_date").distinct(), "vehicle_id"
-        )
+    firsts = df.select("vehicle_id", "_first_date").distinct()
+    per_date = (
+        daily_rollup.join(firsts, "vehicle_id")
         .where(F.col("date") < F.col("_first_date"))
-        .groupBy("vehicle_id")
-        .agg(
-            F.max_by(
-                F.struct(
-                    F.coalesce("cumulative_distance_km", F.lit(0.0)).alias("km"),
-                    F.coalesce("cumulative_energy_kwh", F.lit(0.0)).alias("kwh"),
-                ),
-                F.struct("date", "cumulative_distance_km", "cumulative_energy_kwh"),
-            ).alias("o")
-        )
+        .groupBy("vehicle_id", "date")
+        .agg(F.max("cumulative_distance_km").alias("km"), F.max("cumulative_energy_kwh").alias("kwh"))
     )
+    opening = per_date.groupBy("vehicle_id").agg(
+        F.max_by(F.struct(F.coalesce("km", F.lit(0.0)).alias("km"), F.coalesce("kwh", F.lit(0.0)).alias("kwh")),
+                 F.col("date")).alias("o"))
     df = with_running_sum(df, F.col("d_km"), "_run_km")
     df = with_running_sum(df, F.col("d_kwh"), "_run_kwh")
     df = df.join(opening, "vehicle_id", "left")
