@@ -95,3 +95,19 @@ def test_fault_episodes_and_heartbeats_brute(spark, sf):
     assert len(e) == len(g) > 0
     assert list(e.reports) == list(g.reports)
     assert len(exp_hb) == len(got_hb)
+
+
+def test_hour_split_conserves_session_energy(spark, sf):
+    from voltlane.operators import grid
+    from voltlane.sources import mapping
+
+    root, _ = sf
+    inp = Inputs(spark, root)
+    v = vehicle_dimension(inp.table("trucks"), inp.table("pods"))
+    s = sessions.charge_sessions(inp.pings(), v)
+    demand = grid.depot_energy_demand(s, v, mapping.depots(inp.mapping))
+    total = demand.agg(F.sum("grid_kwh")).first()[0]
+    expected = s.agg(F.sum("grid_kwh")).first()[0]
+    assert abs(total - expected) < 1e-6 * max(1.0, expected)
+    cost = grid.charging_cost(s, v, mapping.depots(inp.mapping), mapping.tariffs(inp.mapping), inp.table("grid_hourly"))
+    assert cost.count() == s.count()

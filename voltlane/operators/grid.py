@@ -67,25 +67,35 @@ def grid_rates_at_charging(pings: DataFrame, vehicles: DataFrame, depots: DataFr
                      "tariff_sek_per_kwh", "spot_sek_per_kwh", "carbon_intensity")
 
 
-def charging_cost(sessions: DataFrame, vehicles: DataFrame, depots: DataFrame,
-                  tariffs: DataFrame, grid: DataFrame) -> DataFrame:
-    """Cost (SEK) and CO2 (g) per session, grid energy shared over the clock hours it spans.
+def split_by_hour(sessions: DataFrame) -> DataFrame:
+    """One row per session and UTC clock hour overlapping ``[start_ts, end_ts)``.
 
-    Each session is exploded into the UTC hours overlapping ``[start, end)``
-    (at most the session's length in hours), priced per hour and summed back.
+    Adds ``hour_ts``, ``_share_kwh`` (grid energy in proportion to overlap
+    seconds; a zero-length session puts all of it in its start hour) and
+    ``overlap_s``. Rows per session are bounded by its length in hours.
     """
-    s = with_price_zone(sessions.select("vehicle_id", "session_id", "start_ts", "end_ts", "grid_kwh"),
-                        vehicles, depots)
     start = F.unix_seconds("start_ts")
     end = F.unix_seconds("end_ts")
     total = end - start
     first_h = F.floor(start / 3600)
     last_h = F.when(total > 0, F.floor((end - 1) / 3600)).otherwise(first_h)
-    s = s.withColumn("_h", F.explode(F.sequence(first_h, last_h)))
+    s = sessions.withColumn("_h", F.explode(F.sequence(first_h, last_h)))
     h0 = F.col("_h") * 3600
-    overlap = F.least(end, h0 + 3600) - F.greatest(start, h0)
+    overlap = F.when(total > 0, F.least(end, h0 + 3600) - F.greatest(start, h0)).otherwise(F.lit(0))
     share = F.when(total > 0, overlap / total).otherwise(F.lit(1.0))
-    s = s.withColumn("_share_kwh", F.col("grid_kwh") * share).withColumn("hour_ts", F.timestamp_seconds(h0))
+    return s.withColumn("_share_kwh", F.col("grid_kwh") * share).withColumn("overlap_s", overlap) \
+            .withColumn("hour_ts", F.timestamp_seconds(h0)).drop("_h")
+
+
+def charging_cost(sessions: DataFrame, vehicles: DataFrame, depots: DataFrame,
+                  tariffs: DataFrame, grid: DataFrame) -> DataFrame:
+    """Cost (SEK) and CO2 (g) per session, grid energy shared over the clock hours it spans.
+
+    Each session is exploded into the UTC hours overlapping ``[start, end)``
+    (at most the session's length in hours), priced per hour and summed back.
+    """
+    s = split_by_hour(with_price_zone(sessions.select("vehicle_id", "session_id", "start_ts", "end_ts", "grid_kwh"),
+                                      vehicles, depots))
     s = s.withColumn("day_type", day_type(utc_date(F.col("hour_ts")))).withColumn("hour_of_day", utc_hour(F.col("hour_ts")))
     t = F.broadcast(tariffs.select("price_zone", "day_type", "hour_of_day", F.col("price_sek_per_kwh").alias("_price")))
     s = s.join(t, ["price_zone", "day_type", "hour_of_day"], "left")
@@ -103,3 +113,26 @@ def charging_cost(sessions: DataFrame, vehicles: DataFrame, depots: DataFrame,
         F.when(F.col("_missing_price") == 0, F.col("cost_sek")).alias("cost_sek"),
         F.when(F.col("_missing") == 0, F.col("_co2")).alias("co2_g"),
     )
+
+
+def depot_energy_demand(sessions: DataFrame, vehicles: DataFrame, depots: DataFrame) -> DataFrame:
+    """Grid energy drawn per home depot and UTC hour by charging sessions, against installed power.
+
+    Each session's grid energy is spread over the hours it spans. ``mean_kw`` is
+    the hour's energy over one hour; ``installed_kw`` is charger count times the
+    depot's maximum charger power; ``load_share`` is their ratio.
+    """
+    s = sessions.select("vehicle_id", "session_id", "start_ts", "end_ts", "grid_kwh").join(
+        vehicles.select("vehicle_id", F.col("home_depot_id").alias("depot_id")), "vehicle_id", "left")
+    h = split_by_hour(s)
+    per = h.groupBy("depot_id", "hour_ts").agg(
+        F.count_distinct("vehicle_id", "session_id", "start_ts").alias("sessions_active"),
+        F.sum("_share_kwh").alias("grid_kwh"),
+        F.sum("overlap_s").alias("session_seconds"))
+    dep = F.broadcast(depots.select("depot_id", "charger_count", "max_charger_power_kw"))
+    out = per.join(dep, "depot_id", "left")
+    installed = F.col("charger_count") * F.col("max_charger_power_kw")
+    return out.select(
+        "depot_id", "hour_ts", "sessions_active", "grid_kwh", F.col("grid_kwh").alias("mean_kw"),
+        (F.col("session_seconds") / 3600.0).alias("charger_hours"), installed.alias("installed_kw"),
+        F.when(installed > 0, F.col("grid_kwh") / installed).alias("load_share"))

@@ -259,3 +259,19 @@ def route_weather_efficiency(trips: DataFrame, kwh_per_km=P.PLANNING_KWH_PER_KM)
                       (ratio / kwh_per_km).alias("vs_plan"))
 
 
+
+
+def arrival_soc_margin(trips: DataFrame, floor: float = P.CHARGE_FLOOR_PCT) -> DataFrame:
+    """Charge left on arrival per route and departure condition, against the charge floor.
+
+    ``trips`` carry ``arrival_soc_pct`` and ``condition``. A trip arriving below
+    the floor would have had to charge before its next dispatch.
+    """
+    t = trips.where(F.col("arrival_soc_pct").isNotNull())
+    out = t.groupBy("route_id", "condition").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.avg("arrival_soc_pct").alias("mean_arrival_soc_pct"),
+        F.min("arrival_soc_pct").alias("min_arrival_soc_pct"),
+        F.percentile_approx("arrival_soc_pct", 0.1, 10000).alias("p10_arrival_soc_pct"),
+        F.count_if(F.col("arrival_soc_pct") < floor).alias("below_floor"))
+    return out.withColumn("below_floor_share", F.col("below_floor") / F.col("trips"))

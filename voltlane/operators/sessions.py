@@ -56,18 +56,19 @@ def trip_segments(pings: DataFrame) -> DataFrame:
     """One row per run of consecutive pings with one non-null ``route_id``.
 
     The run ends at the first ping after it (arrival messages carry no route),
-    else at its last ping. ``first_event_id`` names the run's first ping.
+    else at its last ping. ``first_event_id`` names the run's first ping and
+    ``arrival_soc_pct`` is the charge at the run's end ping.
     """
     df = pings.select("vehicle_id", "event_date", "ts", "event_id", "route_id", "driver_id",
-                      "cargo_weight_kg", "cumulative_distance_km", "energy_kwh")
-    df = with_next(df, ["ts", "cumulative_distance_km", "energy_kwh"])
+                      "cargo_weight_kg", "cumulative_distance_km", "energy_kwh", "soc_pct")
+    df = with_next(df, ["ts", "cumulative_distance_km", "energy_kwh", "soc_pct"])
     df = with_runs(df, "route_id").where(F.col("run_key").isNotNull())
     trips = df.groupBy("vehicle_id", "run_key").agg(
         F.first("route_id").alias("route_id"),
         F.min("ts").alias("start_ts"),
         F.min_by(F.struct("event_id", "driver_id", "cumulative_distance_km", "energy_kwh"), _order()).alias("_first"),
-        F.max_by(F.struct("ts", "cumulative_distance_km", "energy_kwh", "next_ts",
-                          "next_cumulative_distance_km", "next_energy_kwh"), _order()).alias("_last"),
+        F.max_by(F.struct("ts", "cumulative_distance_km", "energy_kwh", "soc_pct", "next_ts",
+                          "next_cumulative_distance_km", "next_energy_kwh", "next_soc_pct"), _order()).alias("_last"),
         F.max("cargo_weight_kg").alias("cargo_kg"),
     )
     has_next = F.col("_last.next_ts").isNotNull()
@@ -81,13 +82,14 @@ def trip_segments(pings: DataFrame) -> DataFrame:
         "route_id", F.col("_first.driver_id").alias("driver_id"), "cargo_kg",
         (F.col("cargo_kg") == 0).alias("is_empty"),
         diff("cumulative_distance_km").alias("km"), diff("energy_kwh").alias("kwh"),
-        F.col("_first.event_id").alias("first_event_id"),
+        F.col("_first.event_id").alias("first_event_id"), end("soc_pct").alias("arrival_soc_pct"),
     )
     trips = trips.withColumn("_day", utc_date(F.col("start_ts"))).withColumn("_id", F.lit(0))
     trips = with_previous(trips, ["end_ts"], bucket="_day", order=("start_ts", "_id"))
     return trips.select(
         "vehicle_id", "start_ts", "end_ts", "route_id", "driver_id", "cargo_kg", "is_empty", "km", "kwh",
         seconds_between(F.col("start_ts"), F.col("prev_end_ts")).alias("dwell_before_s"), "first_event_id",
+        "arrival_soc_pct",
     )
 
 

@@ -27,7 +27,7 @@ def charge_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 def trip_segments(spark: SparkSession, root: str) -> DataFrame:
     """One row per driving run rebuilt from the pings."""
-    return sessions.trip_segments(Inputs(spark, root).pings()).drop("first_event_id")
+    return sessions.trip_segments(Inputs(spark, root).pings()).drop("first_event_id", "arrival_soc_pct")
 
 
 def sequence_ids(spark: SparkSession, root: str, start: int = 0) -> DataFrame:
@@ -156,3 +156,22 @@ def route_weather_efficiency(spark: SparkSession, root: str) -> DataFrame:
     t = trips.join(wx.select(F.col("event_id").alias("first_event_id"), "condition"), "first_event_id", "left")
     return metrics.route_weather_efficiency(t)
 
+
+
+def depot_energy_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly grid energy drawn per home depot by charging, against installed charger power."""
+    inp = Inputs(spark, root)
+    v = _vehicles(inp)
+    return grid.depot_energy_demand(sessions.charge_sessions(inp.pings(), v), v, mapping.depots(inp.mapping))
+
+
+def arrival_soc_margin(spark: SparkSession, root: str) -> DataFrame:
+    """Charge left on arrival of driving runs per route and departure weather, against the charge floor."""
+    inp = Inputs(spark, root)
+    m = inp.mapping
+    pings = inp.pings()
+    trips = sessions.trip_segments(pings)
+    wx = weather.pings_with_weather(pings, mapping.routes(m), mapping.depots(m), _vehicles(inp),
+                                    inp.table("weather_hourly"), mapping.weather_factors(m))
+    t = trips.join(wx.select(F.col("event_id").alias("first_event_id"), "condition"), "first_event_id", "left")
+    return metrics.arrival_soc_margin(t)
