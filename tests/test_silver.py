@@ -76,3 +76,18 @@ def test_dialects_and_reasons(spark):
     assert list(c.alert_codes) == ["WARN_LOW_SOC", "x"]
     reasons = sorted(r.reason for r in silver.quarantine(raw).collect())
     assert reasons == ["bad_timestamp", "empty", "missing_field", "not_json", "not_object"]
+
+
+def test_configured_silver_table_gives_same_results(spark, data_dir, tmp_path):
+    from voltlane.plans import telemetry
+
+    root = f"{data_dir}/sf0.001"
+    derived = telemetry.counter_deltas(spark, root)
+    path = str(tmp_path / "silver")
+    Inputs(spark, root).silver().write.partitionBy("event_date", "vehicle_type").parquet(path)
+    spark.conf.set("voltlane.silver.path", path)
+    try:
+        stored = telemetry.counter_deltas(spark, root)
+        assert derived.exceptAll(stored).count() == 0 and stored.exceptAll(derived).count() == 0
+    finally:
+        spark.conf.unset("voltlane.silver.path")

@@ -32,10 +32,15 @@ class Inputs:
         return self.table("mapping_files")
 
     def fingerprint(self) -> tuple:
-        """Content fingerprint of the landed lines and mapping files (row counts and hash sums)."""
+        """Cheap fingerprint of the landed lines and mapping files.
+
+        Row counts and hash sums over the small columns (landing time, source,
+        message key): the raw lines themselves are not read.
+        """
         if "_fp" not in self._cache:
             raw = self.table("telemetry_raw").agg(
-                F.count(F.lit(1)), F.sum(F.xxhash64("body", "source", "received_at").cast("decimal(38,0)")))
+                F.count(F.lit(1)),
+                F.sum(F.xxhash64("source", "received_at", "hub_key").cast("decimal(38,0)")))
             mf = self.mapping.agg(F.count(F.lit(1)), F.sum(F.xxhash64("file_name", "content").cast("decimal(38,0)")))
             self._cache["_fp"] = tuple(raw.first()) + tuple(mf.first())
         return self._cache["_fp"]
@@ -43,29 +48,37 @@ class Inputs:
     def silver(self, with_body: bool = False) -> DataFrame:
         """All silver pings (legacy included) with ``event_date`` (and ``body`` on request).
 
-        Parsing JSON is the costly step and most analyses read silver in more
-        than one branch, so deduplicated pings are written as a Parquet table
-        in the shared folder and read back: the JSON is parsed once, branches
-        read only the columns they need, and the lineage is cut so a lost
-        executor does not send the job back to the raw lines. The table is
-        kept for the application and reused by later jobs over the same
-        landed content (checked by :meth:`fingerprint`).
+        A deployment that maintains silver with :func:`voltlane.plans.telemetry.telemetry_silver`
+        names it in the session setting ``voltlane.silver.path`` and jobs read it
+        directly. Otherwise silver is derived from the landed lines: parsing
+        JSON is the costly step and most analyses read silver in more than one
+        branch, so the deduplicated pings are written as a Parquet table in the
+        shared folder and read back. The JSON is parsed once, branches read only
+        the columns they need, and the lineage is cut so a lost executor does
+        not send the job back to the raw lines. The written table is reused by
+        later jobs of the application over the same landed content.
         """
         key = "_silver_body" if with_body else "_silver"
-        if key not in self._cache:
-            shared = (self.spark.sparkContext.applicationId, self.root, with_body, self.fingerprint())
-            path = _SILVER_TABLES.get(shared)
-            df = read_or_none(self.spark, path) if path else None
-            if df is None:
-                built = silver.silver_pings(self.table("telemetry_raw"), self.mapping)
-                if not with_body:
-                    built = built.drop("body")
-                path = new_version_path(self.spark, "work/silver")
-                built.write.parquet(path)
-                _SILVER_TABLES[shared] = path
-                df = self.spark.read.parquet(path)
-            self._cache[key] = df
-        return self._cache[key]
+        if key in self._cache:
+            return self._cache[key]
+        stored = self.spark.conf.get("voltlane.silver.path", None)
+        if stored and not with_body:
+            df = self.spark.read.parquet(stored)
+            self._cache[key] = df.withColumn("event_date", F.col("event_date").cast("date"))
+            return self._cache[key]
+        shared = (self.spark.sparkContext.applicationId, self.root, with_body, self.fingerprint())
+        path = _SILVER_TABLES.get(shared)
+        df = read_or_none(self.spark, path) if path else None
+        if df is None:
+            built = silver.silver_pings(self.table("telemetry_raw"), self.mapping)
+            if not with_body:
+                built = built.drop("body")
+            path = new_version_path(self.spark, "work/silver")
+            built.write.parquet(path)
+            _SILVER_TABLES[shared] = path
+            df = self.spark.read.parquet(path)
+        self._cache[key] = df
+        return df
 
     def pings(self, with_body: bool = False) -> DataFrame:
         """Silver pings of the current feeds (legacy samples excluded)."""
