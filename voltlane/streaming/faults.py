@@ -4,8 +4,10 @@ State is kept per vehicle by ``applyInPandasWithState``: the open episode of
 each latching code (onset, last report, last kept heartbeat) and the latest
 processed ping time. Pings are expected in event-time order per vehicle, as
 the keyed publisher delivers them; a ping older than the vehicle's processed
-time is counted as out of order and not applied. A ping at or after an open
-episode's last report + ``gap_s`` clears it at that instant.
+time is counted as out of order and not applied. An episode clears at its last
+report + ``gap_s`` once the vehicle sends a ping at or after that instant.
+An event-time timeout (watermark on ``ts``) expires the state of a vehicle
+silent for ``retention_s`` with no open episode.
 """
 
 from __future__ import annotations
@@ -24,12 +26,25 @@ OUTPUT_SCHEMA = "vehicle_id string, code string, kind string, ts timestamp"
 STATE_SCHEMA = "episodes string, processed_us long, out_of_order long"
 
 
-def _monitor(gap_s: int, every_s: int, latching: tuple[str, ...]):
+def _empty() -> pd.DataFrame:
+    return pd.DataFrame({"vehicle_id": pd.Series(dtype=str), "code": pd.Series(dtype=str),
+                         "kind": pd.Series(dtype=str), "ts": pd.Series(dtype="datetime64[us, UTC]")})
+
+
+def _monitor(gap_s: int, every_s: int, latching: tuple[str, ...], retention_s: int):
     gap_us, every_us = gap_s * 1_000_000, every_s * 1_000_000
     lat = set(latching)
 
     def step(key, frames, state):
         vid = key[0]
+        if state.hasTimedOut:
+            episodes_json, processed, ooo = state.get
+            if not json.loads(episodes_json):
+                state.remove()
+            else:
+                state.setTimeoutTimestamp(state.getCurrentWatermarkMs() + retention_s * 1000)
+            yield _empty()
+            return
         if state.exists:
             episodes_json, processed, ooo = state.get
             episodes = json.loads(episodes_json)
@@ -69,23 +84,25 @@ def _monitor(gap_s: int, every_s: int, latching: tuple[str, ...]):
                         del episodes[code]
                 processed = us
         state.update((json.dumps(episodes), processed, ooo))
+        if processed is not None:
+            state.setTimeoutTimestamp(max(processed // 1000 + retention_s * 1000, state.getCurrentWatermarkMs() + 1))
         if out:
             df = pd.DataFrame(out, columns=["vehicle_id", "code", "kind", "ts"])
             df["ts"] = pd.to_datetime(df["ts"], unit="us", utc=True)
             yield df
         else:
-            yield pd.DataFrame({"vehicle_id": pd.Series(dtype=str), "code": pd.Series(dtype=str),
-                                "kind": pd.Series(dtype=str), "ts": pd.Series(dtype="datetime64[us, UTC]")})
+            yield _empty()
 
     return step
 
 
 def fault_monitor(pings: DataFrame, gap_s: int = P.EPISODE_GAP_S, every_s: int = P.HEARTBEAT_EVERY_S,
-                  latching=P.LATCHING_CODES) -> DataFrame:
+                  latching=P.LATCHING_CODES, watermark: str = "1 day", retention_s: int = 7 * 86400) -> DataFrame:
     """Onset, heartbeat and clear rows from a (streaming) DataFrame of pings."""
     slim = pings.select("vehicle_id", "ts", F.col("alert_codes").cast(T.ArrayType(T.StringType())).alias("alert_codes"))
-    return slim.groupBy("vehicle_id").applyInPandasWithState(
-        _monitor(gap_s, every_s, tuple(latching)), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    return slim.withWatermark("ts", watermark).groupBy("vehicle_id").applyInPandasWithState(
+        _monitor(gap_s, every_s, tuple(latching), retention_s), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
+        GroupStateTimeout.EventTimeTimeout)
 
 
 def stream_fault_monitor(spark, pings_path: str, out_dir: str, max_files_per_trigger: int | None = 1,
