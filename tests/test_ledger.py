@@ -66,3 +66,19 @@ def test_deadhead_total_row(spark, data_dir):
     assert d["ALL"].legs == cur.count()
     assert d["ALL"].total_km == sum(r.total_km for k, r in d.items() if k != "ALL")
     assert cur.where(F.col("is_deadhead")).count() >= 0
+
+
+def test_ndjson_export_round_trip(spark, data_dir, tmp_path):
+    import json
+
+    inp = Inputs(spark, f"{data_dir}/sf0.1")
+    cur = ledger.current_ledger(inp.table("shipment_ledger"), inp.table("shipment_changes"))
+    lines = ledger.ndjson_lines(cur)
+    first = lines.first().line
+    assert list(json.loads(first)) == list(ledger.LEDGER_COLUMNS) and ": " not in first and ", " not in first
+    path = str(tmp_path / "ledger")
+    lines.select("line").write.text(path)
+    back = spark.read.schema(cur.schema).json(path)
+    cols = list(ledger.LEDGER_COLUMNS)
+    assert back.select(*cols).exceptAll(cur.select(*cols)).count() == 0
+    assert cur.select(*cols).exceptAll(back.select(*cols)).count() == 0

@@ -72,8 +72,9 @@ def topup(vehicles: DataFrame) -> DataFrame:
     """Fill missing chemistry and payload without overwriting known values (idempotent)."""
     chem_missing = F.col("battery_chemistry").isNull()
     pay_missing = F.col("payload_capacity_kg").isNull()
+    extra = ["registry"] if "registry" in vehicles.columns else []
     return vehicles.select(
-        "vehicle_id", "vehicle_type", "battery_capacity_kwh",
+        *extra, "vehicle_id", "vehicle_type", "battery_capacity_kwh",
         F.when(chem_missing, _chemistry_pick(F.col("oem"), F.col("vehicle_id")))
         .otherwise(F.col("battery_chemistry")).alias("battery_chemistry"),
         chem_missing.alias("chemistry_filled"),

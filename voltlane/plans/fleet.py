@@ -173,9 +173,12 @@ def vehicle_dimension_job(spark: SparkSession, root: str) -> DataFrame:
 def dimension_topup(spark: SparkSession, root: str) -> DataFrame:
     """Registries with missing chemistry and payload filled, written as new tables."""
     inp = Inputs(spark, root)
-    out = write_table(dimensions.topup(_vehicles(inp)), "vehicles_topped_up", ["vehicle_type"])
-    return out.select("vehicle_id", "vehicle_type", "battery_capacity_kwh", "battery_chemistry", "chemistry_filled",
-                      "payload_capacity_kg", "payload_filled")
+    cols = ["vehicle_id", "vehicle_type", "battery_capacity_kwh", "battery_chemistry", "chemistry_filled",
+            "payload_capacity_kg", "payload_filled"]
+    filled = dimensions.topup(_vehicles(inp))
+    trucks = write_table(filled.where(F.col("registry") == "trucks").select(*cols), "trucks_topped_up")
+    pods = write_table(filled.where(F.col("registry") == "pods").select(*cols), "pods_topped_up")
+    return trucks.unionByName(pods)
 
 
 def drivers_dimension(spark: SparkSession, root: str) -> DataFrame:
