@@ -4,16 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-FACT_TABLES = (
-    "telemetry_raw",
-    "shipment_ledger",
-    "shipment_changes",
-    "daily_rollup",
-    "delivery_log",
-)
-REFERENCE_TABLES = ("weather_hourly", "grid_hourly", "trucks", "pods", "mapping_files")
-
-
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<root>/<name>.parquet``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
