@@ -31,7 +31,7 @@ def consumption_model(spark: SparkSession, root: str, cutoff: str = CUTOFF) -> D
     t = t.join(metrics.vehicle_profile(pings).select("vehicle_id", "oem"), "vehicle_id", "left") \
          .join(v.select("vehicle_id", "payload_capacity_kg"), "vehicle_id", "left")
     t = models.consumption_features(t).persist()
-    cut = F.lit(cutoff).cast("timestamp")
+    cut = F.to_timestamp(F.concat(F.lit(cutoff), F.lit("T00:00:00Z")), "yyyy-MM-dd'T'HH:mm:ssX")
     coef = models.fit_consumption(t.where(F.col("start_ts") < cut))
     models.save_coefficients(spark, coef, models.CONSUMPTION_NUMERIC, new_version_path(spark, "models/consumption"))
     out = models.predict_consumption(coef, t.where(F.col("start_ts") >= cut))
@@ -59,7 +59,7 @@ def late_delivery_model(spark: SparkSession, root: str, cutoff: str = CUTOFF) ->
         .alias("promise_buffer"),
         "dispatch_condition")
     feats = models.late_features(feats).persist()
-    cut = F.lit(cutoff).cast("timestamp")
+    cut = F.to_timestamp(F.concat(F.lit(cutoff), F.lit("T00:00:00Z")), "yyyy-MM-dd'T'HH:mm:ssX")
     train = feats.where(F.col("dispatched_at") < cut)
     test = feats.where(F.col("dispatched_at") >= cut)
     classes = train.agg(F.count_distinct("late").alias("k"), F.avg(F.col("late").cast("double")).alias("share")).first()

@@ -4,7 +4,7 @@ WITH v AS (
     UNION ALL
     SELECT pod_id, vehicle_type, deployment_date, initial_state_of_health_pct, 'pod' FROM pods
 ), d AS (
-    SELECT *, greatest(0, DATE '2025-01-06' - CAST(since AS DATE)) AS days FROM v
+    SELECT *, greatest(0, DATE '2025-01-06' - CAST(timezone('UTC', since) AS DATE)) AS days FROM v
 ), b AS (
     SELECT *, CASE WHEN fam = 'pod' THEN least(100.0, greatest(92.0, 100.0 - 0.003 * days))
                    ELSE least(100.0, greatest(85.0, 100.0 - 0.005 * days)) END AS baseline_soh

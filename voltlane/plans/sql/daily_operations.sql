@@ -26,7 +26,7 @@ WITH ledger AS (
            actual_arrival_at, delivered_on_time, is_deadhead
     FROM ranked WHERE rn = 1
 )
-SELECT CAST(dispatched_at AS DATE) AS date,
+SELECT CAST(timezone('UTC', dispatched_at) AS DATE) AS date,
        count(*) AS legs,
        count(*) FILTER (WHERE NOT is_deadhead) AS loaded_legs,
        coalesce(sum(planned_distance_km), 0) AS total_km,

@@ -1,6 +1,6 @@
 -- Most frequent normalised condition per region and UTC day (ties: alphabetically first), and hours seen.
 WITH w AS (
-    SELECT region, CAST(observed_at AS DATE) AS date, observed_at,
+    SELECT region, CAST(timezone('UTC', observed_at) AS DATE) AS date, observed_at,
            lower(trim(weather_condition, E' \t\r\n')) AS condition
     FROM weather_hourly
 ), votes AS (
