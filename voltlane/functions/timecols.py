@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 ISO_SECONDS = "yyyy-MM-dd'T'HH:mm:ssX"
 
 
-def epoch_s(ts: Column) -> Column:
-    return F.unix_seconds(ts)
-
-
 def utc_date(ts: Column) -> Column:
     """Calendar date of an instant in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))

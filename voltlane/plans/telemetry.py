@@ -26,7 +26,7 @@ def telemetry_silver(spark: SparkSession, root: str) -> DataFrame:
     out = write_table(inp.silver().select(*silver.SILVER_COLUMNS, "event_date"), "telemetry_silver",
                       ["event_date", "vehicle_type"])
     # Point later jobs at this table with the session setting voltlane.silver.path.
-    return out.select(*silver.SILVER_COLUMNS)
+    return silver.silver_columns(out)
 
 
 def telemetry_quarantine(spark: SparkSession, root: str) -> DataFrame:

@@ -73,10 +73,3 @@ def live_telemetry_stream(spark: SparkSession, landing_path: str, mapping_files:
 
 def live_columns(silver_rows: DataFrame) -> DataFrame:
     return silver_rows.select(*LIVE_COLUMNS)
-
-
-def silver_stream(spark: SparkSession, silver_path: str) -> DataFrame:
-    """The written live silver read back as a stream (for chained windowed jobs)."""
-    schema = spark.read.parquet(silver_path).schema
-    return spark.readStream.schema(schema).parquet(silver_path)
-
