@@ -26,15 +26,15 @@ OUTPUT_SCHEMA = "vehicle_id string, code string, kind string, ts timestamp"
 STATE_SCHEMA = "episodes string, processed_us long, out_of_order long"
 
 
-def _empty() -> pd.DataFrame:
-    return pd.DataFrame({"vehicle_id": pd.Series(dtype=str), "code": pd.Series(dtype=str),
-                         "kind": pd.Series(dtype=str), "ts": pd.Series(dtype="datetime64[us, UTC]")})
-
-
 def _monitor(gap_s: int, every_s: int, latching: tuple[str, ...], retention_s: int):
+    """The per-vehicle state function; self-contained so executors need only pandas."""
     gap_us, every_us = gap_s * 1_000_000, every_s * 1_000_000
     lat = set(latching)
 
+    def _empty():
+        return pd.DataFrame({"vehicle_id": pd.Series(dtype=str), "code": pd.Series(dtype=str),
+                             "kind": pd.Series(dtype=str), "ts": pd.Series(dtype="datetime64[us, UTC]")})
+
     def step(key, frames, state):
         vid = key[0]
         if state.hasTimedOut:
