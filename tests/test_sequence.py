@@ -6,7 +6,7 @@ import random
 import pandas as pd
 from pyspark.sql import functions as F
 
-from voltlane.functions.timecols import utc_date
+from voltlane.functions.timecols import hour_floor, utc_date
 from voltlane.operators import sequence
 from voltlane.operators.numbering import dense_position
 
@@ -24,7 +24,7 @@ def _series(spark, n=400, seed=7):
     rows.append(("e9998", "A", t0, 1.0))
     rows.append(("e9999", "A", t0, 2.0))
     df = spark.createDataFrame(rows, "event_id string, vehicle_id string, ts timestamp, v double")
-    return df.withColumn("event_date", utc_date(F.col("ts"))).repartition(3), pd.DataFrame(
+    return df.withColumn("event_date", utc_date(F.col("ts"))).withColumn("event_hour", hour_floor(F.col("ts"))).repartition(3), pd.DataFrame(
         rows, columns=["event_id", "vehicle_id", "ts", "v"]).sort_values(["vehicle_id", "ts", "event_id"])
 
 
@@ -52,7 +52,7 @@ def test_runs_label_consecutive_values(spark):
     vals = ["S1", "S1", None, "S1", "S2", "S2", None]
     rows = [(f"e{i}", "V", t0 + dt.timedelta(minutes=30 * i), v) for i, v in enumerate(vals)]
     df = spark.createDataFrame(rows, "event_id string, vehicle_id string, ts timestamp, sid string") \
-        .withColumn("event_date", utc_date(F.col("ts")))
+        .withColumn("event_date", utc_date(F.col("ts"))).withColumn("event_hour", hour_floor(F.col("ts")))
     got = sequence.with_runs(df, "sid").orderBy("ts").collect()
     keys = [r.run_key.event_id if r.run_key else None for r in got]
     assert keys == ["e0", "e0", None, "e3", "e4", "e4", None]
@@ -84,7 +84,7 @@ def test_greedy_thin_example_and_random(spark):
         cur += rnd.choice([1, 2, 3, 5, 7, 60, 4000])
         rows.append((f"r{i:04d}", "W", t0 + dt.timedelta(seconds=cur)))
     df = spark.createDataFrame(rows, "event_id string, vehicle_id string, ts timestamp") \
-        .withColumn("event_date", utc_date(F.col("ts")))
+        .withColumn("event_date", utc_date(F.col("ts"))).withColumn("event_hour", hour_floor(F.col("ts")))
     kept = sequence.greedy_thin(df, ["vehicle_id"], "ts", "event_id", 900).toPandas()
     v = sorted((kept[kept.vehicle_id == "V"].ts - pd.Timestamp(t0.replace(tzinfo=None))).dt.total_seconds())
     assert v == [0, 1000, 1950]

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute
-from voltlane.functions.timecols import utc_date
+from voltlane.functions.timecols import hour_floor, utc_date
 from voltlane.operators import alerts, series, sessions
 from voltlane.operators.dimensions import vehicle_dimension
 from voltlane.plans.inputs import Inputs
@@ -18,7 +18,7 @@ T0 = dt.datetime(2025, 1, 6, 23, 58, tzinfo=dt.timezone.utc)
 def _pings(spark, values, col, extra=None):
     rows = [(f"e{i}", "V", T0 + dt.timedelta(minutes=i), None if v is None else float(v)) for i, v in enumerate(values)]
     df = spark.createDataFrame(rows, f"event_id string, vehicle_id string, ts timestamp, {col} double")
-    df = df.withColumn("event_date", utc_date(F.col("ts")))
+    df = df.withColumn("event_date", utc_date(F.col("ts"))).withColumn("event_hour", hour_floor(F.col("ts")))
     for name, value in (extra or {}).items():
         df = df.withColumn(name, value)
     return df

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltlane import params as P
-from voltlane.functions.timecols import utc_date
+from voltlane.functions.timecols import hour_floor
 from voltlane.operators.sequence import greedy_thin, with_carry_forward, with_previous
 
 
@@ -35,7 +35,7 @@ def threshold_alerts(pings: DataFrame, rules=P.THRESHOLD_RULES) -> DataFrame:
 def fault_episodes(events: DataFrame, gap_s: int = P.EPISODE_GAP_S) -> DataFrame:
     """Episodes of latching codes (a repeat within ``gap_s`` joins); each momentary alert is one."""
     key = ("vehicle_id", "code")
-    lat = events.where(F.col("alert_class") == "latching").withColumn("event_date", utc_date(F.col("ts")))
+    lat = events.where(F.col("alert_class") == "latching").withColumn("event_hour", hour_floor(F.col("ts")))
     lat = with_previous(lat, ["ts"], key=key, order=("ts",))
     start = F.col("prev_ts").isNull() | ((F.unix_seconds("ts") - F.unix_seconds("prev_ts")) > gap_s)
     lat = with_carry_forward(lat, F.when(start, F.col("ts")), "onset_ts", key=key, order=("ts",))
@@ -50,11 +50,11 @@ def fault_episodes(events: DataFrame, gap_s: int = P.EPISODE_GAP_S) -> DataFrame
 def latching_with_onset(events: DataFrame, gap_s: int = P.EPISODE_GAP_S) -> DataFrame:
     """Latching reports with the onset of the episode they belong to."""
     key = ("vehicle_id", "code")
-    lat = events.where(F.col("alert_class") == "latching").withColumn("event_date", utc_date(F.col("ts")))
+    lat = events.where(F.col("alert_class") == "latching").withColumn("event_hour", hour_floor(F.col("ts")))
     lat = with_previous(lat, ["ts"], key=key, order=("ts",))
     start = F.col("prev_ts").isNull() | ((F.unix_seconds("ts") - F.unix_seconds("prev_ts")) > gap_s)
     lat = with_carry_forward(lat, F.when(start, F.col("ts")), "episode_onset_ts", key=key, order=("ts",))
-    return lat.select("vehicle_id", "code", "ts", "episode_onset_ts", "event_date")
+    return lat.select("vehicle_id", "code", "ts", "episode_onset_ts", "event_hour")
 
 
 def heartbeat_suppress(events: DataFrame, every_s: int = P.HEARTBEAT_EVERY_S,

@@ -3,8 +3,8 @@
 A window over a whole vehicle's series puts that vehicle in one task; a vehicle
 sending a large share of all pings would then stall the job. These helpers
 partition by ``(key..., bucket)`` instead, where the bucket is the ping's UTC
-day, and repair the first row of each bucket from a small per-bucket summary
-table (one row per key and day with data). The per-row window and the repair
+hour, and repair the first row of each bucket from a small per-bucket summary
+table (one row per key and hour with data). The per-row window and the repair
 join both reuse the ``(key, bucket)`` hash partitioning of the input, so only
 the summary table is shuffled.
 
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 KEY = ("vehicle_id",)
-BUCKET = "event_date"
+BUCKET = "event_hour"
 ORDER = ("ts", "event_id")
 
 

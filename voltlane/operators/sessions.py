@@ -21,7 +21,7 @@ def charge_sessions(pings: DataFrame, vehicles: DataFrame, efficiency: float = P
     The run ends at the first ping after it (the stop message carries no
     session id), else at its last ping.
     """
-    df = pings.select("vehicle_id", "event_date", "ts", "event_id", "charge_session_id", "charge_power_kw",
+    df = pings.select("vehicle_id", "event_hour", "ts", "event_id", "charge_session_id", "charge_power_kw",
                       "soc_pct", "state_of_health_pct")
     df = with_next(df, ["ts", "soc_pct"])
     df = with_runs(df, "charge_session_id").where(F.col("run_key").isNotNull())
@@ -59,7 +59,7 @@ def trip_segments(pings: DataFrame) -> DataFrame:
     else at its last ping. ``first_event_id`` names the run's first ping and
     ``arrival_soc_pct`` is the charge at the run's end ping.
     """
-    df = pings.select("vehicle_id", "event_date", "ts", "event_id", "route_id", "driver_id",
+    df = pings.select("vehicle_id", "event_hour", "ts", "event_id", "route_id", "driver_id",
                       "cargo_weight_kg", "cumulative_distance_km", "energy_kwh", "soc_pct")
     df = with_next(df, ["ts", "cumulative_distance_km", "energy_kwh", "soc_pct"])
     df = with_runs(df, "route_id").where(F.col("run_key").isNotNull())

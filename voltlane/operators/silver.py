@@ -11,11 +11,10 @@ and two makers' speed keys differ only in case, so a line is parsed once into a
 with per-row paths found through a broadcast join on the normalised maker name.
 
 Valid lines are deduplicated on ``event_id`` (the earliest landing wins). The
-deduplication is partitioned by ``(vehicle_id, event_date)``: lines of one event
-share one content and therefore one vehicle and day, and every later
-per-vehicle window reuses that partitioning, so silver costs one shuffle. A day
-bounds each partition key even when one vehicle sends a large share of all
-lines.
+deduplication is partitioned by ``(vehicle_id, event_hour)``: lines of one event
+share one content and therefore one vehicle and hour, and the per-vehicle
+windows use the same key. An hour bounds each partition key even when one
+vehicle sends a large share of all lines.
 """
 
 from __future__ import annotations
@@ -24,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from voltlane.functions.timecols import parse_iso_utc, utc_date
+from voltlane.functions.timecols import hour_floor, parse_iso_utc, utc_date
 from voltlane.sources import mapping
 
 WHITE_SPACE = " \t\r\n"
@@ -175,22 +174,23 @@ def parsed_pings(raw: DataFrame, mapping_files: DataFrame) -> DataFrame:
     ]
     cols += [field(v, c).alias(c) for c in _STRING_FIELDS]
     cols += [field(v, c, "double").alias(c) for c in _DOUBLE_FIELDS]
-    return df.select(*cols).withColumn("event_date", utc_date(F.col("ts")))
+    return df.select(*cols).withColumn("event_date", utc_date(F.col("ts"))).withColumn(
+        "event_hour", hour_floor(F.col("ts")))
 
 
 def dedupe_pings(pings: DataFrame) -> DataFrame:
     """One row per event_id, the earliest landing (then source, then line hash) winning.
 
-    Rows are first hash-partitioned by ``(vehicle_id, event_date)``; the
+    Rows are first hash-partitioned by ``(vehicle_id, event_hour)``; the
     deduplication window and every later per-vehicle window need no further
     exchange.
     """
-    w = Window.partitionBy("vehicle_id", "event_date", "event_id").orderBy("received_at", "source", "_line_hash")
+    w = Window.partitionBy("vehicle_id", "event_hour", "event_id").orderBy("received_at", "source", "_line_hash")
     # The tie-break hash is computed before the exchange, so the raw line is
     # only shuffled when a caller keeps it.
     return (
         pings.withColumn("_line_hash", F.xxhash64("body"))
-        .repartition("vehicle_id", "event_date")
+        .repartition("vehicle_id", "event_hour")
         .withColumn("_rank", F.row_number().over(w))
         .where(F.col("_rank") == 1)
         .drop("_rank", "_line_hash")
@@ -198,7 +198,7 @@ def dedupe_pings(pings: DataFrame) -> DataFrame:
 
 
 def silver_pings(raw: DataFrame, mapping_files: DataFrame) -> DataFrame:
-    """Deduplicated silver pings with the working columns ``event_date`` and ``body``."""
+    """Deduplicated silver pings with the working columns ``event_date``, ``event_hour`` and ``body``."""
     return dedupe_pings(parsed_pings(raw, mapping_files))
 
 

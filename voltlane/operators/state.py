@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltlane import params as P
-from voltlane.functions.timecols import utc_date, utc_hour
+from voltlane.functions.timecols import hour_floor, utc_date, utc_hour
 from voltlane.operators.sequence import with_carry_forward
 
 def _order():
@@ -105,7 +105,7 @@ def attach_leg(pings: DataFrame, ledger: DataFrame) -> DataFrame:
     closed = closed.select(
         "vehicle_id", *[F.col(c).alias("_l_" + c) for c in leg_cols], F.col("actual_arrival_at").alias("_l_end"),
         F.explode(F.sequence(utc_date(F.col("dispatched_at")), utc_date(F.col("actual_arrival_at")))).alias("event_date"))
-    p = pings.select("event_id", "vehicle_id", "event_date", "ts")
+    p = pings.select("event_id", "vehicle_id", "event_date", "event_hour", "ts")
     hits = p.join(closed, ["vehicle_id", "event_date"]).where(
         (F.col("_l_dispatched_at") <= F.col("ts")) & (F.col("ts") <= F.col("_l_end")))
     best_closed = hits.groupBy("event_id").agg(F.max_by(
@@ -114,9 +114,11 @@ def attach_leg(pings: DataFrame, ledger: DataFrame) -> DataFrame:
 
     open_legs = ledger.where(F.col("actual_arrival_at").isNull()).select(
         "vehicle_id", F.col("dispatched_at").alias("ts"), utc_date(F.col("dispatched_at")).alias("event_date"),
+        hour_floor(F.col("dispatched_at")).alias("event_hour"),
         F.lit(0).alias("_kind"), F.col("dispatch_id").alias("_tie"),
         F.struct(*leg_cols).alias("_open_leg"), F.lit(None).cast("string").alias("event_id"))
-    marks = p.select("vehicle_id", "ts", "event_date", F.lit(1).alias("_kind"), F.col("event_id").alias("_tie"),
+    marks = p.select("vehicle_id", "ts", "event_date", "event_hour", F.lit(1).alias("_kind"),
+                     F.col("event_id").alias("_tie"),
                      F.lit(None).cast(open_legs.schema["_open_leg"].dataType).alias("_open_leg"), "event_id")
     both = with_carry_forward(open_legs.unionByName(marks), F.col("_open_leg"), "_open",
                               order=("ts", "_kind", "_tie"))

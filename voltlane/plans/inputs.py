@@ -6,6 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltlane.functions.timecols import hour_floor
 from voltlane.operators import silver
 from voltlane.session import new_version_path
 from voltlane.sources.tables import table
@@ -64,7 +65,8 @@ class Inputs:
         stored = self.spark.conf.get("voltlane.silver.path", None)
         if stored and not with_body:
             df = self.spark.read.parquet(stored)
-            self._cache[key] = df.withColumn("event_date", F.col("event_date").cast("date"))
+            self._cache[key] = df.withColumn("event_date", F.col("event_date").cast("date")).withColumn(
+                "event_hour", hour_floor(F.col("ts")))
             return self._cache[key]
         shared = (self.spark.sparkContext.applicationId, self.root, with_body, self.fingerprint())
         path = _SILVER_TABLES.get(shared)
