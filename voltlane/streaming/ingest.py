@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltlane.operators import silver
-from voltlane.streaming.common import landed_stream, read_or_none, run_available, write_batch
+from voltlane.streaming.common import hub_stream, landed_stream, read_or_none, run_available, write_batch
 
 LIVE_COLUMNS = ("event_id", "vehicle_id", "vehicle_type", "oem", "ts", "soc_pct", "speed_kmh", "energy_kwh",
                 "cumulative_distance_km", "received_at")
@@ -51,15 +51,21 @@ def ingest_batch(batch: DataFrame, batch_id: int, mapping_files: DataFrame, silv
         landed.unpersist()
 
 
-def live_telemetry_stream(spark: SparkSession, landing_path: str, mapping_files: DataFrame, out_dir: str,
+def live_telemetry_stream(spark: SparkSession, landing_path: str | None, mapping_files: DataFrame, out_dir: str,
                           source: str | None = "event_hub/telemetry",
-                          max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Run the live ingest over everything landed at ``landing_path``; return the silver written.
-
-    ``out_dir`` holds ``silver/``, ``quarantine/`` and ``checkpoint/``; running
-    again after a stop resumes from the checkpoint.
+                          max_files_per_trigger: int | None = 1,
+                          kafka_options: dict[str, str] | None = None) -> DataFrame:
+    """Run the live ingest over everything landed; return the silver written.
+
+    Lines come from Parquet files at ``landing_path`` or, with
+    ``kafka_options``, from a Kafka-compatible hub. ``out_dir`` holds
+    ``silver/``, ``quarantine/`` and ``checkpoint/``; running again after a
+    stop resumes from the checkpoint.
     """
-    stream = landed_stream(spark, landing_path, max_files_per_trigger)
+    if kafka_options is not None:
+        stream = hub_stream(spark, kafka_options)
+    else:
+        stream = landed_stream(spark, landing_path, max_files_per_trigger)
     if source is not None:
         stream = stream.where(F.col("source") == source)
     mf = mapping_files.persist()

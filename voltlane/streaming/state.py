@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltlane.operators import silver
-from voltlane.streaming.common import landed_stream, latest_per_key, read_or_none, run_available, write_batch
+from voltlane.streaming.common import hub_stream, landed_stream, latest_per_key, read_or_none, run_available, write_batch
 from voltlane.streaming.ingest import earliest_landing, unseen
 
 STATE_COLUMNS = ("vehicle_id", "last_ts", "last_event_id", "soc_pct", "cumulative_distance_km", "events",
@@ -99,12 +99,18 @@ def state_batch(batch: DataFrame, batch_id: int, mapping_files: DataFrame, out_d
         new.unpersist()
 
 
-def stream_vehicle_state(spark: SparkSession, landing_path: str, mapping_files: DataFrame, out_dir: str,
-                         snapshot: DataFrame | None = None, max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Run the per-vehicle state stream over everything landed; return the latest state per vehicle."""
+def stream_vehicle_state(spark: SparkSession, landing_path: str | None, mapping_files: DataFrame, out_dir: str,
+                         snapshot: DataFrame | None = None, max_files_per_trigger: int | None = 1,
+                         kafka_options: dict[str, str] | None = None) -> DataFrame:
+    """Run the per-vehicle state stream over everything landed; return the latest state per vehicle.
+
+    Lines come from Parquet files at ``landing_path`` or, with ``kafka_options``, from a hub.
+    """
     seed = seed_from_snapshot(snapshot) if snapshot is not None else None
     mf = mapping_files.persist()
-    q = (landed_stream(spark, landing_path, max_files_per_trigger).writeStream
+    lines = hub_stream(spark, kafka_options) if kafka_options is not None else \
+        landed_stream(spark, landing_path, max_files_per_trigger)
+    q = (lines.writeStream
          .foreachBatch(lambda df, bid: state_batch(df, bid, mf, out_dir, seed))
          .option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start())
     run_available(q)
