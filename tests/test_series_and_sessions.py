@@ -111,3 +111,23 @@ def test_hour_split_conserves_session_energy(spark, sf):
     assert abs(total - expected) < 1e-6 * max(1.0, expected)
     cost = grid.charging_cost(s, v, mapping.depots(inp.mapping), mapping.tariffs(inp.mapping), inp.table("grid_hourly"))
     assert cost.count() == s.count()
+
+
+def test_cadence_downsample_brute(spark, sf):
+    from voltlane.operators import activity
+    from voltlane.sources import mapping
+
+    root, p = sf
+    p = p[~p.is_legacy]
+    interval = {"human_driven": 60, "autonomous_pod": 5}
+    kept = set(p[p.trigger_type != "TIMER"].event_id)
+    for vid, g in p[p.trigger_type == "TIMER"].sort_values(["ts", "event_id"]).groupby("vehicle_id"):
+        last = None
+        every = interval.get(g.vehicle_type.iloc[0], 0)
+        for eid, t in zip(g.event_id, g.ts):
+            if last is None or (t - last).total_seconds() >= every:
+                kept.add(eid)
+                last = t
+    inp = Inputs(spark, root)
+    got = {r.event_id for r in activity.cadence_downsample(inp.pings(), mapping.vehicle_types(inp.mapping)).collect()}
+    assert got == kept

@@ -163,13 +163,21 @@ def greedy_thin(df: DataFrame, key: Sequence[str], ts: str, tiebreak: str, inter
                 bucket: str = BUCKET) -> DataFrame:
     """Keep the first row of each key, then each row at least ``interval_s`` after the last kept one.
 
-    The recurrence restarts at every gap of at least the interval (such a row is
-    always kept), so rows are cut into segments at those gaps. Single-row
-    segments are kept without further work; longer segments are hash-partitioned
-    by segment and folded in order by a vectorised pass over each partition.
+    The recurrence restarts at every gap of at least the interval (such a row
+    is always kept), so rows are cut into segments at those gaps; single-row
+    segments are kept without further work. Inside a longer segment every gap
+    is shorter than the interval, so consecutive kept rows are between one and
+    two intervals apart. Each bucket (hour) of a segment therefore has few
+    possible first kept rows: those in its first two intervals. Three passes
+    keep the work parallel and bounded by one bucket:
+
+    1. per bucket, the last kept time for each possible first kept row;
+    2. per segment, a fold over its buckets' small summaries picks the actual
+       first kept row of each bucket;
+    3. per bucket, the kept rows from that first kept row.
+
     Returns the kept rows of ``df``.
     """
-    import numpy as np
     import pandas as pd
 
     order = (ts, tiebreak)
@@ -182,33 +190,76 @@ def greedy_thin(df: DataFrame, key: Sequence[str], ts: str, tiebreak: str, inter
                            bucket=bucket, order=order)
     d = with_next(d, ["_gt_start"], prefix="_gtnext_", key=key, bucket=bucket, order=order)
     single = F.col("_gt_start") & F.coalesce(F.col("_gtnext_" + "_gt_start"), F.lit(True))
-    d = d.drop("_gtprev_" + ts).withColumn("_gt_single", single)
-    kept_single = d.where(F.col("_gt_single")).drop("_gt_single", "_gt_seg", "_gt_start", "_gtnext__gt_start", "_gt_iv")
-
-    multi = d.where(~F.col("_gt_single"))
-    seg_id = F.xxhash64(*[F.col(k) for k in key], F.col("_gt_seg"))
-    work = multi.select(
-        "*", seg_id.alias("_gt_sid"), F.unix_micros(F.col(ts)).alias("_gt_us"),
-    )
-    work = work.repartition("_gt_sid").sortWithinPartitions("_gt_sid", ts, tiebreak)
-    slim = work.select("_gt_sid", "_gt_us", "_gt_iv", F.col(tiebreak).alias("_gt_tb"), F.col(ts).alias("_gt_ts"),
-                       *[F.col(k).alias("_gt_k" + str(i)) for i, k in enumerate(key)])
-
-    def fold(batches):
-        last_sid, last_kept = None, None
-        for pdf in batches:
-            sid = pdf["_gt_sid"].to_numpy()
-            us = pdf["_gt_us"].to_numpy()
-            iv_us = pdf["_gt_iv"].to_numpy() * 1_000_000
-            keep = np.zeros(len(pdf), dtype=bool)
-            for i in range(len(pdf)):
-                if sid[i] != last_sid:
-                    last_sid, last_kept, keep[i] = sid[i], us[i], True
-                elif us[i] - last_kept >= iv_us[i]:
-                    last_kept, keep[i] = us[i], True
-            yield pd.DataFrame({"_gt_sid": sid[keep], "_gt_tb": pdf["_gt_tb"].to_numpy()[keep]})
-
-    kept_ids = slim.mapInPandas(fold, f"_gt_sid long, _gt_tb {dict(df.dtypes)[tiebreak]}")
-    kept_multi = work.join(kept_ids, (work["_gt_sid"] == kept_ids["_gt_sid"]) & (work[tiebreak] == kept_ids["_gt_tb"]), "left_semi")
-    kept_multi = kept_multi.drop("_gt_single", "_gt_seg", "_gt_start", "_gtnext__gt_start", "_gt_iv", "_gt_sid", "_gt_us")
+    helper = ["_gt_single", "_gt_seg", "_gt_start", "_gtnext__gt_start", "_gt_iv", "_gtprev_" + ts]
+    d = d.withColumn("_gt_single", single)
+    kept_single = d.where(F.col("_gt_single")).drop(*helper)
+
+    multi = d.where(~F.col("_gt_single")).withColumn(
+        "_gt_sid", F.xxhash64(*[F.col(k) for k in key], F.col("_gt_seg"))).withColumn(
+        "_gt_us", F.unix_micros(F.col(ts))).withColumn(
+        "_gt_chunk", F.floor(F.col("_gt_us") / 3_600_000_000).cast("long"))
+    tb_type = dict(df.dtypes)[tiebreak]
+    slim = multi.select("_gt_sid", "_gt_chunk", "_gt_us", (F.col("_gt_iv") * 1_000_000).alias("_gt_ivus"),
+                        F.col(tiebreak).alias("_gt_tb"))
+
+    def chain(us, iv, start):
+        """Indices kept by the greedy fold from row ``start`` of a sorted array."""
+        kept, last = [start], us[start]
+        for i in range(start + 1, len(us)):
+            if us[i] - last >= iv:
+                kept.append(i)
+                last = us[i]
+        return kept
+
+    def candidates(pdf):
+        pdf = pdf.sort_values(["_gt_us", "_gt_tb"], kind="stable")
+        us = pdf["_gt_us"].to_numpy()
+        iv = int(pdf["_gt_ivus"].iloc[0])
+        c0 = int(pdf["_gt_chunk"].iloc[0]) * 3_600_000_000
+        rows, exit_of = [], {}
+        for j in range(len(us)):
+            if j > 0 and (us[j] >= c0 + 2 * iv or us[j] == us[j - 1]):
+                if us[j] >= c0 + 2 * iv:
+                    break
+                continue
+            exit_of[j] = us[chain(us, iv, j)[-1]]
+            rows.append((int(pdf["_gt_sid"].iloc[0]), int(pdf["_gt_chunk"].iloc[0]), int(us[j]), int(exit_of[j]),
+                         int(us[0])))
+        return pd.DataFrame(rows, columns=["_gt_sid", "_gt_chunk", "cand_us", "exit_us", "first_us"])
+
+    cand = slim.groupBy("_gt_sid", "_gt_chunk").applyInPandas(
+        candidates, "_gt_sid long, _gt_chunk long, cand_us long, exit_us long, first_us long")
+    cand = cand.join(slim.groupBy("_gt_sid").agg(F.first("_gt_ivus").alias("_gt_ivus")), "_gt_sid")
+
+    def pick(pdf):
+        pdf = pdf.sort_values(["_gt_chunk", "cand_us"], kind="stable")
+        iv = int(pdf["_gt_ivus"].iloc[0])
+        out, last = [], None
+        for chunk, g in pdf.groupby("_gt_chunk", sort=True):
+            cands = g["cand_us"].to_numpy()
+            exits = g["exit_us"].to_numpy()
+            if last is None or last + iv <= int(g["first_us"].iloc[0]):
+                k = 0
+            else:
+                hits = [i for i, c in enumerate(cands) if c >= last + iv]
+                k = hits[0] if hits else None
+            if k is not None:
+                out.append((int(g["_gt_sid"].iloc[0]), int(chunk), int(cands[k])))
+                last = int(exits[k])
+        return pd.DataFrame(out, columns=["_gt_sid", "_gt_chunk", "chosen_us"])
+
+    chosen = cand.groupBy("_gt_sid").applyInPandas(pick, "_gt_sid long, _gt_chunk long, chosen_us long")
+    work = slim.join(chosen, ["_gt_sid", "_gt_chunk"])
+
+    def emit(pdf):
+        pdf = pdf.sort_values(["_gt_us", "_gt_tb"], kind="stable")
+        us = pdf["_gt_us"].to_numpy()
+        start = int((us == int(pdf["chosen_us"].iloc[0])).argmax())
+        idx = chain(us, int(pdf["_gt_ivus"].iloc[0]), start)
+        return pd.DataFrame({"_gt_sid": pdf["_gt_sid"].to_numpy()[idx], "_gt_tb": pdf["_gt_tb"].to_numpy()[idx]})
+
+    kept_ids = work.groupBy("_gt_sid", "_gt_chunk").applyInPandas(emit, f"_gt_sid long, _gt_tb {tb_type}")
+    kept_multi = multi.join(kept_ids, (multi["_gt_sid"] == kept_ids["_gt_sid"]) & (multi[tiebreak] == kept_ids["_gt_tb"]),
+                            "left_semi")
+    kept_multi = kept_multi.drop(*helper, "_gt_sid", "_gt_us", "_gt_chunk")
     return kept_single.unionByName(kept_multi)
