@@ -57,5 +57,6 @@ def test_empty_table_and_job(table, tmp_path, spark):
 
 
 def test_lengths_double():
-    assert passages.lengths(35) == [9, 18, 35]
+    assert passages.lengths(35) == [18, 35]
+    assert passages.lengths(100) == [13, 25, 50, 100]
     assert passages.lengths(8) == [8]

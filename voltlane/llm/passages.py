@@ -17,21 +17,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltlane.llm import repeats
-from voltlane.llm.rows import row_key
+from voltlane.llm.rows import broadcast_if_small, kept, row_key
 from voltlane.llm.words import Words, hash_words, join_hashes, small_batches
 
 #: Words a repeated passage has at least.
 WINDOW = 35
-#: The first round's windows are no longer than this.
-FIRST = 10
+#: The first round's windows are no longer than this: shorter ones match too often in text full of set phrases.
+FIRST = 20
 #: Bytes of text that a task compares at a time.
 CHUNK_BYTES = 16 << 20
-#: Key bits in the first round, where a rare false match only lets a window reach the next round, and after it.
-FIRST_BITS, BITS = 48, 64
+#: Key bits after the first round, in which a rare false match only lets a window reach the next one.
+BITS = 64
 
 
 def lengths(window: int, first: int = FIRST) -> list[int]:
-    """Window lengths by round, each at most twice the one before: 9, 18, 35."""
+    """Window lengths by round, each at most twice the one before: 18, 35."""
     found = [window]
     while found[0] > first:
         found.insert(0, -(-found[0] // 2))
@@ -43,7 +43,7 @@ def _texts_block(chunk: int, owners: int, keys: np.ndarray, counts: np.ndarray)
     return chunk % owners, chunk, True, 0, keys.astype(np.int64).tobytes(), repeats.pack(counts)
 
 
-def _first_round(owners: int, length: int):
+def _first_round(owners: int, length: int, bits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk = TaskContext.get().partitionId() << 24
         for batch in small_batches(batches, "text", CHUNK_BYTES):
@@ -51,28 +51,29 @@ def _first_round(owners: int, length: int):
             hashes, inside = words.windows(length)
             at = np.flatnonzero(inside)
             if len(at):
-                keys = hashes[at] & np.uint64((1 << FIRST_BITS) - 1)
-                rows = list(repeats.deal(chunk, keys, at, owners, FIRST_BITS))
+                keys = hashes[at] & np.uint64((1 << bits) - 1)
+                rows = list(repeats.deal(chunk, keys, at, owners, bits))
                 yield repeats.blocks([_texts_block(chunk, owners, batch.column("row_key").to_numpy(), np.diff(words.firsts)), *rows])
             chunk += 1
 
     return run
 
 
-def _survivors(table: pa.Table) -> tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _survivors(table: pa.Table, with_hashes: bool = True) -> tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """A chunk, the keys and word counts of its texts, and position and hash of each window that survived."""
     texts, counts, at, hashes = np.empty(0, np.int64), np.empty(0, np.int64), [], []
     chunk = table["chunk"][0].as_py()
     for bits, keys, items in zip(*(table[c].to_pylist() for c in ("bits", "keys", "items")), strict=True):
         if bits:
             at.append(repeats.unpack(items))
-            hashes.append(repeats.golomb_decode(keys))
+            if with_hashes:
+                hashes.append(repeats.golomb_decode(keys))
         else:
             texts, counts = np.frombuffer(keys, np.int64), repeats.unpack(items).astype(np.int64)
     if not at:
         return chunk, texts, counts, np.empty(0, np.int64), np.empty(0, np.uint64)
     found, order = np.unique(np.concatenate(at).astype(np.int64), return_index=True)
-    return chunk, texts, counts, found, np.concatenate(hashes)[order]
+    return chunk, texts, counts, found, np.concatenate(hashes)[order] if with_hashes else np.empty(0, np.uint64)
 
 
 def _next_round(owners: int, length: int, longer: int):
@@ -98,7 +99,7 @@ _SPANS = pa.schema([("row_key", pa.int64()), ("spans", pa.list_(pa.int64()))])
 
 def _merge_spans(table: pa.Table, length: int) -> pa.Table:
     """For each text with repeated windows, the covered words as begin, end, begin, end, ..."""
-    _, texts, counts, at, _ = _survivors(table)
+    _, texts, counts, at, _ = _survivors(table, with_hashes=False)
     firsts = np.cumsum(counts) - counts
     text = np.searchsorted(firsts, at, "right") - 1
     opens = np.ones(len(at), bool)
@@ -115,10 +116,11 @@ def _merge_spans(table: pa.Table, length: int) -> pa.Table:
 def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """``row_key`` and ``spans`` (begin, end, ... in words) of every text with words in repeated windows."""
     owners, rounds = repeats.owner_count(docs), lengths(window)
-    found = repeats.repeated(docs.mapInArrow(_first_round(owners, rounds[0]), repeats.BLOCKS), owners)
+    bits = repeats.key_bits(owners) if len(rounds) > 1 else BITS
+    found = repeats.repeated(docs.mapInArrow(_first_round(owners, rounds[0], bits), repeats.BLOCKS), owners, len(rounds) > 1)
     for length, longer in zip(rounds, rounds[1:]):
         dealt = found.groupBy("chunk").applyInArrow(_next_round(owners, length, longer), repeats.BLOCKS)
-        found = repeats.repeated(dealt, owners)
+        found = repeats.repeated(dealt, owners, longer < window)
     spans = found.groupBy("chunk").applyInArrow(
         lambda table: _merge_spans(table, window), "row_key long, spans array<long>")
     return spans.dropDuplicates(["row_key"])
@@ -150,7 +152,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, id_col: str
     shorter than the window are never touched; rows repeated in full are repeats of each other; other columns are ignored.
     """
     rows = docs.select(row_key(docs, id_col, text_col).alias("row_key"), F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    spans = repeated_spans(rows.select("row_key", "text"), window)
+    spans = kept(repeated_spans(rows.select("row_key", "text"), window))
+    spans = broadcast_if_small(spans, 16 + 8 * F.size("spans"))
     kind = dict(rows.dtypes)["doc_id"]
     return rows.join(spans, "row_key", "left").select("doc_id", "text", "spans").mapInArrow(
         _keep_words, f"doc_id {kind}, kept_text string, n_words long, n_removed long, spans array<long>")

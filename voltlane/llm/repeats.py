@@ -26,6 +26,11 @@ def owner_count(df: DataFrame) -> int:
     return OWNERS_PER_PARTITION * max(1, df.rdd.getNumPartitions())
 
 
+def key_bits(owners: int) -> int:
+    """Bits that keep false matches at about one key in 2**14, for up to 2**24 keys in each input partition."""
+    return min(64, 38 + max(1, owners // OWNERS_PER_PARTITION).bit_length())
+
+
 def golomb_encode(keys: np.ndarray) -> bytes:
     """Code sorted keys by their differences: quotients in unary, remainders as whole bytes.
 
@@ -101,22 +106,23 @@ def occur_again(parts: list[np.ndarray]) -> list[np.ndarray]:
     return np.split(found, np.cumsum([len(p) for p in parts])[:-1]) if parts else []
 
 
-def keep_repeated(table: pa.Table, owners: int) -> pa.Table:
-    """An owner's work: of each block, the keys that occur again, sent back to the block's chunk."""
+def keep_repeated(table: pa.Table, owners: int, with_keys: bool) -> pa.Table:
+    """An owner's work: of each block, what occurs again, sent back to the block's chunk."""
     rows, asked, parts = [], [], []
     for row in table.to_pylist():
         if row["known"]:
-            rows.append(tuple(row.values()))
+            rows.append(tuple((row if with_keys or not row["bits"] else row | {"keys": b""}).values()))
         else:
             asked.append(row)
             parts.append(golomb_decode(row["keys"]))
     for row, keys, found in zip(asked, parts, occur_again(parts), strict=True):
         if found.any():
             low = np.uint64(row["owner"] * ((1 << row["bits"]) // owners + 1))
-            rows.append((row["owner"], row["chunk"], True, row["bits"], golomb_encode(keys[found] + low), pack(unpack(row["items"])[found])))
+            code = golomb_encode(keys[found] + low) if with_keys else b""
+            rows.append((row["owner"], row["chunk"], True, row["bits"], code, pack(unpack(row["items"])[found])))
     return pa.Table.from_batches([blocks(rows)])
 
 
-def repeated(dealt: DataFrame, owners: int) -> DataFrame:
-    """Of dealt blocks, what occurs more than once, as blocks addressed to their chunks."""
-    return dealt.groupBy("owner").applyInArrow(lambda table: keep_repeated(table, owners), BLOCKS)
+def repeated(dealt: DataFrame, owners: int, with_keys: bool = True) -> DataFrame:
+    """Of dealt blocks, the items (and keys) that occur more than once, as blocks addressed to their chunks."""
+    return dealt.groupBy("owner").applyInArrow(lambda table: keep_repeated(table, owners, with_keys), BLOCKS)
