@@ -40,7 +40,7 @@ def lengths(window: int, first: int = FIRST) -> list[int]:
 
 def _texts_block(chunk: int, owners: int, keys: np.ndarray, counts: np.ndarray) -> tuple:
     """The list of a chunk's texts, which travels along with its windows; 0 bits tell it from them."""
-    return chunk % owners, chunk, True, 0, keys.astype(np.int64).tobytes(), repeats.pack(counts)
+    return repeats.passing_owner(chunk, owners), chunk, True, 0, keys.astype(np.int64).tobytes(), repeats.pack(counts)
 
 
 def _first_round(owners: int, length: int, bits: int):

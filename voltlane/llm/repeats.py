@@ -31,6 +31,11 @@ def key_bits(owners: int) -> int:
     return min(64, 38 + max(1, owners // OWNERS_PER_PARTITION).bit_length())
 
 
+def passing_owner(chunk: int, owners: int) -> int:
+    """The owner through which a chunk's own notes pass on their way back to it."""
+    return int((chunk >> 24) + (chunk & 0xFFFFFF)) % owners
+
+
 def golomb_encode(keys: np.ndarray) -> bytes:
     """Code sorted keys by their differences: quotients in unary, remainders as whole bytes.
 
@@ -85,7 +90,7 @@ def deal(chunk: int, keys: np.ndarray, items: np.ndarray, owners: int, bits: int
     again = ~first
     again[:-1] |= ~first[1:]
     if again.any():
-        yield int(chunk % owners), chunk, True, bits, golomb_encode(keys[again]), pack(items[again])
+        yield passing_owner(chunk, owners), chunk, True, bits, golomb_encode(keys[again]), pack(items[again])
     keys, items = keys[first], items[first]
     width = (1 << bits) // owners + 1
     lows = np.array([i * width for i in range(owners)], np.uint64)
