@@ -97,8 +97,8 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Returns one row for each row of ``docs``: ``doc_id``, ``row_key`` (see :func:`voltlane.llm.rows.row_key`),
     ``text_sha256`` (of the text without white space), ``keep_id``, ``group_size`` and ``kept``. The row with the most
     characters stays, of those the one with the smallest id; rows without id come last. Null counts as empty, and all
-    texts without a visible character form one group. Rows repeated in full are copies that share the id that stays, so
-    each of them has ``kept``. Other columns are ignored.
+    texts without a visible character form one group. Rows repeated in full are copies that cannot be told apart: if one
+    of them stays, all have ``kept``. Other columns are ignored.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), row_key(docs, id_col, text_col).alias("row_key"), F.col(text_col).alias("text"))
     digests = kept(rows.select("doc_id", "row_key", F.unhex(F.sha2(normalised(F.col("text")), 256)).alias("digest")))
@@ -108,16 +108,15 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     groups = (
         rows.join(broadcast_if_small(marked, F.lit(16)), "row_key", "left_semi")
         .groupBy(normalised(F.col("text")).alias("same"), F.length(F.coalesce("text", F.lit(""))).alias("chars"))
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-        .select(F.unhex(F.sha2("same", 256)).alias("digest"), "chars", "doc_id", "copies")
+        .agg(F.min("doc_id").alias("doc_id"), F.coalesce(F.min_by("row_key", "doc_id"), F.min("row_key")).alias("keep_key"), F.count("*").alias("copies"))
+        .select(F.unhex(F.sha2("same", 256)).alias("digest"), "chars", "doc_id", "keep_key", "copies")
         .groupBy("digest")
-        .agg(F.min(F.struct(-F.col("chars"), F.col("doc_id").isNull(), "doc_id"))["doc_id"].alias("keep_id"), F.sum("copies").alias("group_size"))
+        .agg(F.min(F.struct(-F.col("chars"), F.col("doc_id").isNull(), "doc_id", "keep_key")).alias("keep"), F.sum("copies").alias("group_size"))
     )
-    found = F.col("group_size").isNotNull()
-    keep_id = F.when(found, F.col("keep_id")).otherwise(F.col("doc_id"))
+    alone = F.col("group_size").isNull()
     return digests.join(groups, "digest", "left").select(
-        "doc_id", "row_key", F.lower(F.hex("digest")).alias("text_sha256"), keep_id.alias("keep_id"),
-        F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"), keep_id.eqNullSafe(F.col("doc_id")).alias("kept"))
+        "doc_id", "row_key", F.lower(F.hex("digest")).alias("text_sha256"), F.when(alone, F.col("doc_id")).otherwise(F.col("keep.doc_id")).alias("keep_id"),
+        F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"), (alone | (F.col("row_key") == F.col("keep.keep_key"))).alias("kept"))
 
 
 def exact_copy_groups(spark: SparkSession, root: str) -> DataFrame:

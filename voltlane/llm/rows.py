@@ -32,3 +32,14 @@ def broadcast_if_small(df: DataFrame, row_bytes: Column) -> DataFrame:
     """A stored ``df``, marked for broadcasting if its rows add up to less than ``BROADCAST_BYTES``; else Spark joins by shuffling."""
     size = df.agg(F.sum(row_bytes)).first()[0] or 0
     return F.broadcast(df) if size < BROADCAST_BYTES else df
+
+
+def only_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose :func:`row_key` is in ``keys`` (``row_key``), of rows repeated in full just one."""
+    wanted = kept(keys.groupBy(F.col("row_key").alias("_wanted_key")).agg((F.count("*") > 1).alias("_repeated")))
+    found = docs.join(broadcast_if_small(wanted, F.lit(17)), row_key(docs) == F.col("_wanted_key"))
+    columns = [docs[c] for c in docs.columns]
+    if wanted.where("_repeated").isEmpty():
+        return found.select(*columns)
+    once = found.where("_repeated").dropDuplicates(["_wanted_key"])
+    return found.where("not _repeated").select(*columns).union(once.select(*columns))
