@@ -33,7 +33,7 @@ def test_ids_equal_merging_by_rank(encoder, library):
     for text in odd_texts():
         ids = np.frombuffer(encoder.encode(text), "<u4").tolist()
         assert ids == library.encode_ordinary(text), text
-        assert encoder.decode(ids) == text.encode()
+        assert b"".join(encoder.tokens[i] for i in ids) == text.encode()
 
 
 def test_documents_keep_their_text(spark, data_dir, library):

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
@@ -25,16 +25,21 @@ from voltlane.llm.words import small_batches
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Pieces and token pairs remembered by a task before it starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 #: Bytes of text that a task encodes at a time.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
+
+
+def read_ranks(vocabulary: bytes) -> dict[bytes, int]:
+    """Tokens and ranks of a vocabulary in ``.tiktoken`` form: a line for each token with its bytes in base 64 and its rank."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
 
 
 class Encoder:
-    """Encodes with a vocabulary in ``.tiktoken`` form: a line for each token with its bytes in base 64 and its rank."""
+    """Encodes with a vocabulary in ``.tiktoken`` form."""
 
     def __init__(self, vocabulary: bytes, pattern: str = SPLIT_PATTERN):
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
+        self.ranks = read_ranks(vocabulary)
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.pieces = regex.compile(pattern).findall
         self.automaton = ahocorasick.Automaton()
@@ -141,9 +146,6 @@ class Encoder:
         known = self.known_pieces.get
         return b"".join([known(p) or self._piece_ids(p) for p in pieces])
 
-    def decode(self, ids: Iterable[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
-
 
 _encoders: dict[int, Encoder] = {}
 
@@ -189,9 +191,9 @@ def decode_ids(encoded: DataFrame, vocabulary: bytes) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shared.value, SPLIT_PATTERN)
+        tokens = {rank: token for token, rank in read_ranks(shared.value).items()}
         for batch in small_batches(batches, "ids", BATCH_BYTES):
-            texts = [encoder.decode(np.frombuffer(i or b"", "<u4").tolist()) for i in batch.column("ids").to_pylist()]
+            texts = [b"".join(map(tokens.__getitem__, np.frombuffer(i or b"", "<u4").tolist())) for i in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names=[*batch.schema.names, "decoded"])
 
     rows = encoded.select("doc_id", "n_tokens", "ids")
