@@ -25,7 +25,7 @@ from voltlane.llm.words import small_batches
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Pieces and token pairs remembered by a task before it starts anew.
-REMEMBERED = 250_000
+REMEMBERED = 150_000
 #: Bytes of text that a task encodes at a time.
 BATCH_BYTES = 2 << 20
 
@@ -147,17 +147,6 @@ class Encoder:
         return b"".join([known(p) or self._piece_ids(p) for p in pieces])
 
 
-_encoders: dict[int, Encoder] = {}
-
-
-def _encoder(vocabulary: bytes, pattern: str) -> Encoder:
-    """The task's encoder, built once for each vocabulary and worker process."""
-    key = hash((vocabulary, pattern))
-    if key not in _encoders:
-        _encoders[key] = Encoder(vocabulary, pattern)
-    return _encoders[key]
-
-
 def read_vocabulary(path: str | None = None) -> bytes:
     """A vocabulary file; without ``path``, the multilingual one in the folder that TOKENIZER_DIR names."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE), "rb") as file:
@@ -175,7 +164,7 @@ def encode_texts(docs: DataFrame, vocabulary: bytes, pattern: str = SPLIT_PATTER
     shared = session.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shared.value, pattern)
+        encoder = Encoder(shared.value, pattern)  # ends with the task, so that idle workers hold no memory
         for batch in small_batches(batches, "text", BATCH_BYTES):
             ids = [encoder.encode(text) if text else b"" for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(

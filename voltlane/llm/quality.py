@@ -29,7 +29,7 @@ PASSES, BOUND = 12, 1.0
 #: Least score of texts that are good enough.
 GOOD = 0.3
 #: Bytes of text that a task reads at a time.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 
 
 def indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
