@@ -68,6 +68,7 @@ def test_charge_sessions_brute(spark, sf):
     assert len(exp) == len(got) > 0
     assert list(exp.session_id) == list(got.session_id)
     assert (exp.end_ts.dt.tz_localize(None) == got.end_ts).all()
+    assert (exp.pack_kwh.isna() == got.pack_kwh.isna()).all()
     assert ((exp.pack_kwh.astype(float) - got.pack_kwh).abs().fillna(0) < 1e-6).all()
 
 

@@ -52,13 +52,14 @@ def format_iso_utc(ts: Column) -> Column:
     secs = F.unix_seconds(ts)
     date = F.date_from_unix_date(F.floor(secs / 86400).cast("int"))
     sod = F.pmod(secs, F.lit(86400))
-    return F.format_string(
+    text = F.format_string(
         "%sT%02d:%02d:%02dZ",
         date.cast("string"),
         (sod / 3600).cast("int"),
         (F.pmod(sod, F.lit(3600)) / 60).cast("int"),
         F.pmod(sod, F.lit(60)).cast("int"),
     )
+    return F.when(ts.isNotNull(), text)  # format_string would print a null as text
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltlane import params as P
+from voltlane.functions.nulls import greatest_known, least_known
 from voltlane.functions.timecols import utc_date
 from voltlane.operators.dimensions import with_chemistry
 from voltlane.operators.sequence import with_previous
@@ -101,8 +102,7 @@ def soh_trend(history: DataFrame, vehicles: DataFrame) -> DataFrame:
         F.max("_x").alias("_last_x"),
     )
     fitted = F.col("_icpt") + F.col("slope_per_day") * F.col("_last_x")
-    days = (F.when((F.col("slope_per_day") < 0) & (fitted > 80), (80 - fitted) / F.col("slope_per_day"))
-            .when((F.col("slope_per_day") < 0) & (fitted <= 80), F.lit(0.0)))
+    days = F.when(fitted <= 80, F.lit(0.0)).when(F.col("slope_per_day") < 0, (80 - fitted) / F.col("slope_per_day"))
     return out.select("vehicle_id", "n_days", "slope_per_day", "slope_per_cycle", days.alias("days_to_80"))
 
 
@@ -142,9 +142,9 @@ def soc_balance(states_deltas: DataFrame, vehicles: DataFrame, efficiency=P.CHAR
     prev = F.col("p_soc_pct")
     expected = (
         F.when(F.col("activity") == "en_route",
-               F.when(usable != 0, F.greatest(F.lit(0.0), prev - 100.0 * F.col("d_kwh") / usable)))
+               F.when(usable != 0, greatest_known(F.lit(0.0), prev - 100.0 * F.col("d_kwh") / usable)))
         .when(F.col("activity") == "charging",
-              F.when(usable != 0, F.least(F.lit(100.0), prev + 100.0 * F.col("charge_power_kw") * hours * tp
+              F.when(usable != 0, least_known(F.lit(100.0), prev + 100.0 * F.col("charge_power_kw") * hours * tp
                                           * efficiency / usable)))
         .otherwise(prev)
     )
@@ -159,9 +159,9 @@ def thermal_residual(states_deltas: DataFrame, taper_above=P.TAPER_ABOVE_PCT, ta
     hours = F.col("elapsed_s") / 3600.0
     tp = F.when(F.col("p_soc_pct") >= taper_above, F.lit(taper)).when(F.col("p_soc_pct").isNotNull(), F.lit(1.0))
     expected = (
-        F.when(F.col("activity") == "charging", F.least(F.lit(P.CHARGE_TEMP_CAP_C), t + P.CHARGE_HEAT_C_PER_H * hours * tp))
-        .when(F.col("activity") == "idle", t + (P.IDLE_TARGET_C - t) * F.least(hours, F.lit(1.0)) * P.IDLE_RELAX_PER_H)
-        .otherwise(F.least(F.lit(P.DRIVE_TEMP_CAP_C), t + P.DRIVE_HEAT_C_PER_KWH * F.col("d_kwh")))
+        F.when(F.col("activity") == "charging", least_known(F.lit(P.CHARGE_TEMP_CAP_C), t + P.CHARGE_HEAT_C_PER_H * hours * tp))
+        .when(F.col("activity") == "idle", t + (P.IDLE_TARGET_C - t) * least_known(hours, F.lit(1.0)) * P.IDLE_RELAX_PER_H)
+        .otherwise(least_known(F.lit(P.DRIVE_TEMP_CAP_C), t + P.DRIVE_HEAT_C_PER_KWH * F.col("d_kwh")))
     )
     return df.select("event_id", "vehicle_id", "ts", "activity", expected.alias("expected_temp_c"),
                      (F.col("battery_temp_c") - expected).alias("residual"))
@@ -177,10 +177,10 @@ def charge_time_estimate(latest: DataFrame, vehicles: DataFrame, chargers: DataF
     s = F.col("soc_pct")
     usable = F.col("battery_capacity_kwh") * F.col("state_of_health_pct") / 100.0
     p = F.col("power_kw")
-    pack = usable * F.greatest(target - s, F.lit(0.0)) / 100.0
+    pack = usable * greatest_known(target - s, F.lit(0.0)) / 100.0
     hours = F.when(s < target,
-                   usable * F.greatest(taper_above - s, F.lit(0.0)) / 100.0 / (p * efficiency)
-                   + usable * (target - F.greatest(s, F.lit(taper_above))) / 100.0 / (p * efficiency * taper)
+                   usable * greatest_known(taper_above - s, F.lit(0.0)) / 100.0 / (p * efficiency)
+                   + usable * (target - greatest_known(s, F.lit(taper_above))) / 100.0 / (p * efficiency * taper)
                    ).when(s.isNotNull(), F.lit(0.0))
     return df.select("vehicle_id", "soc_pct", "power_kw", pack.alias("pack_kwh"),
                      F.when(usable.isNotNull() & p.isNotNull(), hours).alias("hours"))

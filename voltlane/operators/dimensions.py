@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from voltlane import params as P
 from voltlane.functions.geo import haversine_km
 from voltlane.functions.hashing import md5_bucket
+from voltlane.functions.nulls import greatest_known, least_known
 from voltlane.functions.timecols import utc_date
 from voltlane.operators.silver import keyed_field
 from voltlane.sources import mapping
@@ -189,9 +190,9 @@ def charger_selection(vehicles: DataFrame, depots: DataFrame, specs: DataFrame,
 
 def age_baseline(vehicles: DataFrame, as_of: str = "2025-01-06") -> DataFrame:
     """Days in service at ``as_of`` and the age-based baseline health."""
-    days = F.greatest(F.lit(0), F.datediff(F.lit(as_of).cast("date"), utc_date(F.col("in_service_at"))))
-    truck = F.least(F.lit(100.0), F.greatest(F.lit(85.0), 100.0 - 0.005 * days))
-    pod = F.least(F.lit(100.0), F.greatest(F.lit(92.0), 100.0 - 0.003 * days))
+    days = greatest_known(F.lit(0), F.datediff(F.lit(as_of).cast("date"), utc_date(F.col("in_service_at"))))
+    truck = least_known(F.lit(100.0), greatest_known(F.lit(85.0), 100.0 - 0.005 * days))
+    pod = least_known(F.lit(100.0), greatest_known(F.lit(92.0), 100.0 - 0.003 * days))
     base = F.when(F.col("registry") == "pods", pod).otherwise(truck)
     return vehicles.select(
         "vehicle_id", "vehicle_type", days.cast("long").alias("days_in_service"),

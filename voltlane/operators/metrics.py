@@ -150,18 +150,17 @@ def volume_completeness(pings: DataFrame, vehicles: DataFrame, vehicle_types: Da
     observed = pings.where(F.col("trigger_type") == "TIMER").select("vehicle_type", "vehicle_id", "ts", "event_date") \
                     .distinct().groupBy("vehicle_type", F.col("event_date").alias("date")).agg(
         F.count(F.lit(1)).alias("observed"))
-    # Families (configuration) and observed days share one small table; a
-    # window over it spreads the overall first and last day to every family.
-    fam = vehicle_types.select("vehicle_type", "ping_interval_seconds", F.lit(None).cast("date").alias("date"))
-    days = observed.select("vehicle_type", F.lit(None).cast("long").alias("ping_interval_seconds"), "date")
-    everyone = Window.partitionBy(F.lit(1))
-    both = fam.unionByName(days).select(
-        "*", F.min("date").over(everyone).alias("_lo"), F.max("date").over(everyone).alias("_hi"))
-    grid = both.where(F.col("ping_interval_seconds").isNotNull()).select(
+    # The range of days comes from all pings, also on days without a timer message. It is one row.
+    days = F.broadcast(pings.agg(F.min("event_date").alias("_lo"), F.max("event_date").alias("_hi")))
+    grid = vehicle_types.select("vehicle_type", "ping_interval_seconds").join(days, F.lit(True)).select(
         "vehicle_type", "ping_interval_seconds", F.explode(F.sequence("_lo", "_hi")).alias("date"))
-    reg = vehicles.select("vehicle_type", utc_date(F.col("in_service_at")).alias("_since"))
-    fleet = grid.select("vehicle_type", "date").join(reg, "vehicle_type").where(F.col("_since") <= F.col("date")) \
-                .groupBy("vehicle_type", "date").agg(F.count(F.lit(1)).alias("fleet"))
+    # Fleet size is a running total over the days on which vehicles entered service.
+    entered = vehicles.groupBy("vehicle_type", utc_date(F.col("in_service_at")).alias("date")).agg(
+        F.count(F.lit(1)).alias("_new")).where(F.col("date").isNotNull())
+    so_far = Window.partitionBy("vehicle_type").orderBy("date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    fleet = entered.withColumn("_day", F.lit(False)).unionByName(
+        grid.select("vehicle_type", "date", F.lit(0).cast("long").alias("_new"), F.lit(True).alias("_day"))).select(
+        "vehicle_type", "date", "_day", F.sum("_new").over(so_far).alias("fleet")).where("_day").drop("_day")
     df = grid.join(fleet, ["vehicle_type", "date"], "left").join(observed, ["vehicle_type", "date"], "left")
     fleet_n = F.coalesce("fleet", F.lit(0)).cast("long")
     expected = F.when(F.col("ping_interval_seconds") > 0,

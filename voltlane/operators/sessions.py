@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltlane import params as P
+from voltlane.functions.nulls import greatest_known
 from voltlane.functions.timecols import seconds_between, utc_date
 from voltlane.operators.numbering import dense_position
 from voltlane.operators.sequence import with_next, with_previous, with_runs
@@ -44,7 +45,7 @@ def charge_sessions(pings: DataFrame, vehicles: DataFrame, efficiency: float = P
     cap = vehicles.select("vehicle_id", "battery_capacity_kwh")
     runs = runs.join(cap, "vehicle_id", "left")
     usable = F.col("battery_capacity_kwh") * F.col("_soh") / 100.0
-    pack = F.greatest(F.col("soc_gain"), F.lit(0.0)) * usable / 100.0
+    pack = greatest_known(F.col("soc_gain"), F.lit(0.0)) * usable / 100.0
     return runs.select(
         "vehicle_id", "session_id", "start_ts", "end_ts", "power_kw", "soc_gain",
         pack.alias("pack_kwh"), (pack / efficiency).alias("grid_kwh"),

@@ -81,25 +81,21 @@ def invalid_reason(text: Column, v: Column, ts: Column) -> Column:
     )
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin an input read as fewer splits than the cluster has cores.
+def parse_line(text: Column) -> Column:
+    """The one JSON value that ``text`` holds, or null. More text after the value, such as a second event, is an error.
 
-    JSON parsing is the costly per-line step; a large input arrives as many
-    splits and is left as it is, a single big file is spread first.
+    The parser alone stops after the first value; inside brackets, anything else is either invalid or a second element.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(F.try_variant_get(wrapped, "$[1]", "variant").isNull(), F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def parse_landed(raw: DataFrame) -> DataFrame:
     """Every landed row with its cleaned text, parsed value ``_v``, timestamp and ``reason``."""
-    df = spread(raw.select("body", "source", "received_at"))
-    df = df.select("*", clean_line(F.col("body")).alias("_text"))
+    df = raw.select("body", "source", "received_at").select("*", clean_line(F.col("body")).alias("_text"))
     # A one-element explode keeps the parsed value a computed column: filters
     # on it are not rewritten into repeated parse calls.
-    df = df.select("*", F.explode(F.array(F.try_parse_json("_text"))).alias("_v"))
+    df = df.select("*", F.explode(F.array(parse_line(F.col("_text")))).alias("_v"))
     df = df.withColumn("_ts", parse_iso_utc(field(F.col("_v"), "timestamp")))
     return df.withColumn("reason", invalid_reason(F.col("_text"), F.col("_v"), F.col("_ts")))
 

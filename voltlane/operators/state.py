@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltlane import params as P
+from voltlane.functions.nulls import greatest_known, least_known
 from voltlane.functions.timecols import hour_floor, utc_date, utc_hour
 from voltlane.operators.sequence import with_carry_forward
 
@@ -150,7 +151,7 @@ def route_position(attributed: DataFrame, pings: DataFrame, ledger: DataFrame, d
           .join(o, "origin_depot_id", "left").join(t, "dest_depot_id", "left")
     done = F.col("cumulative_distance_km") - F.col("_start_km")
     planned = F.col("planned_distance_km")
-    progress = F.when(planned != 0, F.least(F.greatest(done / planned, F.lit(0.0)), F.lit(1.0)))
+    progress = F.when(planned != 0, least_known(greatest_known(done / planned, F.lit(0.0)), F.lit(1.0)))
     elat = F.col("_olat") + (F.col("_dlat") - F.col("_olat")) * progress
     elon = F.col("_olon") + (F.col("_dlon") - F.col("_olon")) * progress
     zero = (F.col("latitude") == 0) & (F.col("longitude") == 0)

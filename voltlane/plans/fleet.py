@@ -176,9 +176,14 @@ def dimension_topup(spark: SparkSession, root: str) -> DataFrame:
     cols = ["vehicle_id", "vehicle_type", "battery_capacity_kwh", "battery_chemistry", "chemistry_filled",
             "payload_capacity_kg", "payload_filled"]
     filled = dimensions.topup(_vehicles(inp))
-    trucks = write_table(filled.where(F.col("registry") == "trucks").select(*cols), "trucks_topped_up")
-    pods = write_table(filled.where(F.col("registry") == "pods").select(*cols), "pods_topped_up")
-    return trucks.unionByName(pods)
+    for name, key in (("trucks", "truck_id"), ("pods", "pod_id")):
+        registry = inp.table(name)
+        values = filled.where(F.col("registry") == name).select(
+            F.col("vehicle_id").alias(key), F.col("battery_chemistry").alias("_chemistry"), F.col("payload_capacity_kg").alias("_payload"))
+        # The written registry has the columns of the one read, so the job can run on its own output.
+        full = registry.join(values, key).withColumns({"battery_chemistry": F.col("_chemistry"), "payload_capacity_kg": F.col("_payload")})
+        write_table(full.select(*registry.columns), f"{name}_topped_up")
+    return filled.select(*cols)
 
 
 def drivers_dimension(spark: SparkSession, root: str) -> DataFrame:

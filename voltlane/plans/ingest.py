@@ -65,6 +65,10 @@ def manifest_ingest(spark: SparkSession, root: str) -> DataFrame:
     write_table(inp.mapping.join(found, inp.mapping["file_name"] == found["file"], "left_semi"), "bronze_mapping_files")
     write_table(raw.withColumn("file", F.substring_index("source", "/", -1))
                 .join(found, "file", "left_semi"), "bronze_landed_lines", ["file"])
+    listed = {row.file for row in found.collect()}  # as many as the manifest has entries
+    stored = REGISTRY_TABLES | {f"{stem}.ndjson": name for stem, name in DATA_TABLES.items()}
+    for name in sorted({name for file, name in stored.items() if file in listed}):
+        write_table(inp.table(name), f"bronze_{name}")
     return report
 
 

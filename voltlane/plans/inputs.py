@@ -35,18 +35,18 @@ class Inputs:
     def fingerprint(self) -> tuple:
         """Cheap fingerprint of the landed lines and mapping files.
 
-        Row counts and hash sums over the small columns (landing time, source,
-        message key): the raw lines themselves are not read.
+        For the landed lines, path, size and modification time of every file
+        that holds rows: the raw lines themselves are not read.
         """
         if "_fp" not in self._cache:
             raw = self.table("telemetry_raw").agg(
                 F.count(F.lit(1)),
-                F.sum(F.xxhash64("source", "received_at", "hub_key").cast("decimal(38,0)")))
+                F.sum(F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").cast("decimal(38,0)")))
             mf = self.mapping.agg(F.count(F.lit(1)), F.sum(F.xxhash64("file_name", "content").cast("decimal(38,0)")))
             self._cache["_fp"] = tuple(raw.first()) + tuple(mf.first())
         return self._cache["_fp"]
 
-    def silver(self, with_body: bool = False) -> DataFrame:
+    def silver(self, with_body: bool = False, from_landed: bool = False) -> DataFrame:
         """All silver pings (legacy included) with ``event_date`` (and ``body`` on request).
 
         A deployment that maintains silver with :func:`voltlane.plans.telemetry.telemetry_silver`
@@ -57,13 +57,14 @@ class Inputs:
         shared folder and read back. The JSON is parsed once, branches read only
         the columns they need, and the lineage is cut so a lost executor does
         not send the job back to the raw lines. The written table is reused by
-        later jobs of the application over the same landed content.
+        later jobs of the application over the same landed content. ``from_landed``
+        passes over a configured table, for the job that maintains it.
         """
         key = "_silver_body" if with_body else "_silver"
         if key in self._cache:
             return self._cache[key]
         stored = self.spark.conf.get("voltlane.silver.path", None)
-        if stored and not with_body:
+        if stored and not with_body and not from_landed:
             df = self.spark.read.parquet(stored)
             self._cache[key] = df.withColumn("event_date", F.col("event_date").cast("date")).withColumn(
                 "event_hour", hour_floor(F.col("ts")))

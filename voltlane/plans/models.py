@@ -66,6 +66,7 @@ def late_delivery_model(spark: SparkSession, root: str, cutoff: str = CUTOFF) ->
     if classes["k"] is None or classes["k"] < 2:
         # One class only (or no training legs): the training share is the whole model.
         share = min(max(classes["share"] if classes["share"] is not None else 0.5, 0.01), 0.99)
+        models.save_coefficients(spark, [share], [], new_version_path(spark, "models/late_delivery"))
         return test.select("dispatch_id", "late", F.lit(share).alias("p_late"))
     model = models.fit_late(train)
     models.save_model(model, models.LATE_NUMERIC + models.LATE_CATEGORICAL, new_version_path(spark, "models/late_delivery"))

@@ -23,7 +23,7 @@ def telemetry_silver(spark: SparkSession, root: str) -> DataFrame:
     raw = inp.table("telemetry_raw")
     write_table(raw.withColumn("landed_date", utc_date(F.col("received_at"))), "telemetry_bronze", ["landed_date"])
     write_table(silver.quarantine(raw), "telemetry_quarantine")
-    out = write_table(inp.silver().select(*silver.SILVER_COLUMNS, "event_date"), "telemetry_silver",
+    out = write_table(inp.silver(from_landed=True).select(*silver.SILVER_COLUMNS, "event_date"), "telemetry_silver",
                       ["event_date", "vehicle_type"])
     # Point later jobs at this table with the session setting voltlane.silver.path.
     return silver.silver_columns(out)
@@ -209,7 +209,8 @@ def byte_budget_export(spark: SparkSession, root: str, budget: int = P.FILE_BYTE
     pings = inp.pings(with_body=True).select(
         "vehicle_type", "ts", "event_id", "body", (F.octet_length("body") + 1).alias("_bytes"))
     kept = budget_prefix(pings, "vehicle_type", "_bytes", budget)
-    write_lines(kept.select(F.col("body").alias("line"), "vehicle_type").repartition("vehicle_type"),
+    in_order = kept.repartition("vehicle_type").sortWithinPartitions("vehicle_type", "ts", "event_id")
+    write_lines(in_order.select(F.col("body").alias("line"), "vehicle_type"),
                 "byte_budget_export", partition_by=["vehicle_type"])
     totals = pings.groupBy("vehicle_type").agg(F.count(F.lit(1)).alias("rows_total"))
     k = kept.groupBy("vehicle_type").agg(F.count(F.lit(1)).alias("rows_kept"), F.sum("_bytes").alias("bytes_kept"),
