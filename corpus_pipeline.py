@@ -37,8 +37,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of every document, and the digest of the text that they decode to."""
-    vocabulary = encoding.read_vocabulary()
-    decoded = encoding.decode_ids(encoding.encode_texts(docs, vocabulary), vocabulary)
+    decoded = encoding.encode_texts(docs, encoding.read_vocabulary(), decode=True)
     return decoded.select("doc_id", "n_tokens", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

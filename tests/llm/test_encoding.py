@@ -52,4 +52,6 @@ def test_null_empty_and_extra_columns(table):
     rows = encoding.encode_texts(docs, encoding.read_vocabulary()).collect()
     assert sorted((r.doc_id or 0, r.n_tokens > 0, len(r.ids) // 4 == r.n_tokens) for r in rows) == [
         (0, False, True), (2, False, True), (2, False, True), (3, True, True)]
+    both = encoding.encode_texts(docs, encoding.read_vocabulary(), decode=True)
+    assert sorted(bytes(r.decoded) for r in both.collect()) == [b"", b"", b"", b"two words"]
     assert encoding.encode_texts(docs.limit(0), encoding.read_vocabulary()).count() == 0

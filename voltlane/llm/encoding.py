@@ -154,25 +154,31 @@ def read_vocabulary(path: str | None = None) -> bytes:
 
 
 def encode_texts(docs: DataFrame, vocabulary: bytes, pattern: str = SPLIT_PATTERN, id_col: str = "doc_id",
-                 text_col: str = "text") -> DataFrame:
+                 text_col: str = "text", decode: bool = False) -> DataFrame:
     """Token ids of every document: ``doc_id``, ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit integers).
 
     One row for each row of ``docs``, in whole texts. Null and empty texts have no ids. Strings that look like special
-    tokens are ordinary text. Other columns are ignored.
+    tokens are ordinary text. Other columns are ignored. With ``decode``, the same task turns the ids back into bytes, as
+    :func:`decode_ids` does, and returns them as ``decoded``.
     """
-    session = docs.sparkSession
-    shared = session.sparkContext.broadcast(vocabulary)
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(shared.value, pattern)  # ends with the task, so that idle workers hold no memory
         for batch in small_batches(batches, "text", BATCH_BYTES):
             ids = [encoder.encode(text) if text else b"" for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary())],
-                names=["doc_id", "n_tokens", "ids"])
+            columns = {"doc_id": batch.column("doc_id"), "n_tokens": pa.array([len(i) // 4 for i in ids], pa.int64()), "ids": pa.array(ids, pa.binary())}
+            if decode:
+                columns["decoded"] = pa.array([_decode(encoder.tokens, i) for i in ids], pa.binary())
+            yield pa.RecordBatch.from_pydict(columns)
+        pa.default_memory_pool().release_unused()
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_tokens long, ids binary")
+    return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_tokens long, ids binary" + ", decoded binary" * decode)
+
+
+def _decode(tokens: dict[int, bytes], ids: bytes | None) -> bytes:
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
 
 
 def decode_ids(encoded: DataFrame, vocabulary: bytes) -> DataFrame:
@@ -182,7 +188,7 @@ def decode_ids(encoded: DataFrame, vocabulary: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = {rank: token for token, rank in read_ranks(shared.value).items()}
         for batch in small_batches(batches, "ids", BATCH_BYTES):
-            texts = [b"".join(map(tokens.__getitem__, np.frombuffer(i or b"", "<u4").tolist())) for i in batch.column("ids").to_pylist()]
+            texts = [_decode(tokens, i) for i in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names=[*batch.schema.names, "decoded"])
 
     rows = encoded.select("doc_id", "n_tokens", "ids")
@@ -191,6 +197,5 @@ def decode_ids(encoded: DataFrame, vocabulary: bytes) -> DataFrame:
 
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Encode every document and decode it again: number of tokens and digests of ids and decoded bytes."""
-    vocabulary = read_vocabulary()
-    decoded = decode_ids(encode_texts(spark.read.parquet(f"{root}/documents.parquet"), vocabulary), vocabulary)
+    decoded = encode_texts(spark.read.parquet(f"{root}/documents.parquet"), read_vocabulary(), decode=True)
     return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -177,6 +177,7 @@ def keep_good(docs: DataFrame, model: Model, least: float = GOOD, text_col: str
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, text_col, BATCH_BYTES):
             yield batch.filter(pa.array(shared.value.scores(batch.column(text_col)) >= least))
+        pa.default_memory_pool().release_unused()
 
     return docs.mapInArrow(run, docs.schema)
 

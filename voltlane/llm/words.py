@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes hashed at once; a single longer word is still hashed whole.
-PIECE = 1 << 21
+PIECE = 1 << 18
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _powers: dict[str, np.ndarray] = {}
 
