@@ -30,7 +30,7 @@ from voltlane.llm.words import hash_words, mix, small_batches
 #: Words in a shingle, and the least similarity of linked documents in percent.
 SHINGLE_WORDS, MIN_PERCENT = 5, 80
 #: Bytes of text that a task compares at a time.
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 4 << 20
 #: Fragments in which two documents' overlap is counted.
 FRAGMENTS = 4
 #: Stands for a missing document id while documents are compared.
@@ -75,6 +75,7 @@ def _text_sets(owners: int, bits: int, length: int):
             ids = batch.column("id").to_numpy()
             yield _deal_sets(chunk, owners, bits, keys, items, [ids, n, *(s.view(np.int64) for s in sums)])
             chunk += 1
+        pa.default_memory_pool().release_unused()
 
     return run
 
