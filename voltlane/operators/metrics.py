@@ -150,9 +150,13 @@ def volume_completeness(pings: DataFrame, vehicles: DataFrame, vehicle_types: Da
     observed = pings.where(F.col("trigger_type") == "TIMER").select("vehicle_type", "vehicle_id", "ts", "event_date") \
                     .distinct().groupBy("vehicle_type", F.col("event_date").alias("date")).agg(
         F.count(F.lit(1)).alias("observed"))
-    # The range of days comes from all pings, also on days without a timer message. It is one row.
-    days = F.broadcast(pings.agg(F.min("event_date").alias("_lo"), F.max("event_date").alias("_hi")))
-    grid = vehicle_types.select("vehicle_type", "ping_interval_seconds").join(days, F.lit(True)).select(
+    # The range of days comes from all pings, also on days without a timer message. It is one row beside those of the
+    # families (configuration), and a window over this small table spreads it to every family.
+    days = pings.agg(F.min("event_date").alias("_lo"), F.max("event_date").alias("_hi"))
+    families = vehicle_types.select("vehicle_type", "ping_interval_seconds", F.lit(True).alias("_family"))
+    everyone = Window.partitionBy(F.lit(1))
+    grid = families.unionByName(days, allowMissingColumns=True).withColumns(
+        {c: F.max(c).over(everyone) for c in ("_lo", "_hi")}).where("_family").select(
         "vehicle_type", "ping_interval_seconds", F.explode(F.sequence("_lo", "_hi")).alias("date"))
     # Fleet size is a running total over the days on which vehicles entered service.
     entered = vehicles.groupBy("vehicle_type", utc_date(F.col("in_service_at")).alias("date")).agg(
