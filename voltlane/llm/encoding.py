@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltlane.llm.words import small_batches
+from voltlane.llm.words import free_unused_memory, small_batches
 
 #: Cuts a text into the pieces that are encoded one by one.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -164,14 +164,15 @@ def encode_texts(docs: DataFrame, vocabulary: bytes, pattern: str = SPLIT_PATTER
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value, pattern)  # ends with the task, so that idle workers hold no memory
+        encoder = Encoder(shared.value, pattern)
         for batch in small_batches(batches, "text", BATCH_BYTES):
             ids = [encoder.encode(text) if text else b"" for text in batch.column("text").to_pylist()]
             columns = {"doc_id": batch.column("doc_id"), "n_tokens": pa.array([len(i) // 4 for i in ids], pa.int64()), "ids": pa.array(ids, pa.binary())}
             if decode:
                 columns["decoded"] = pa.array([_decode(encoder.tokens, i) for i in ids], pa.binary())
             yield pa.RecordBatch.from_pydict(columns)
-        pa.default_memory_pool().release_unused()
+        del encoder  # idle workers hold no memory
+        free_unused_memory()
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_tokens long, ids binary" + ", decoded binary" * decode)

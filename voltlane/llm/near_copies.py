@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from voltlane.llm import repeats
 from voltlane.llm.groups import connected
 from voltlane.llm.rows import kept
-from voltlane.llm.words import hash_words, mix, small_batches
+from voltlane.llm.words import free_unused_memory, hash_words, mix, small_batches
 
 #: Words in a shingle, and the least similarity of linked documents in percent.
 SHINGLE_WORDS, MIN_PERCENT = 5, 80
@@ -75,7 +75,7 @@ def _text_sets(owners: int, bits: int, length: int):
             ids = batch.column("id").to_numpy()
             yield _deal_sets(chunk, owners, bits, keys, items, [ids, n, *(s.view(np.int64) for s in sums)])
             chunk += 1
-        pa.default_memory_pool().release_unused()
+        free_unused_memory()
 
     return run
 
@@ -120,6 +120,7 @@ def _sum_fragments(percent: int):
         listed &= linkable
         ends = np.append(0, np.cumsum(np.where(listed, shared, 0)))
         lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys[listed[items]].view(np.int64)), mask=pa.array(~listed))
+        free_unused_memory()
         return pa.table([*(pa.array(column) for column in sets), pa.array(linkable), lists],
                         names=["id", "n", "set_a", "set_b", "linkable", "shared"])
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltlane.llm.rows import BROADCAST_BYTES
-from voltlane.llm.words import hash_words, mix, small_batches
+from voltlane.llm.words import free_unused_memory, hash_words, mix, small_batches
 
 #: Indicators; n-grams share them by hash.
 FEATURES = 1 << 16
@@ -90,6 +90,7 @@ def _count_indicators(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         counts[0] += np.bincount(found[~good], minlength=FEATURES)
     used = np.flatnonzero(counts.sum(0))
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[0, used]), pa.array(counts[1, used])], names=["feature", "bad", "good"])
+    free_unused_memory()
 
 
 def _list_indicators(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,6 +98,7 @@ def _list_indicators(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         found, firsts = indicators(batch.column("text"))
         lists = [found[a:b].tobytes() for a, b in zip(firsts, firsts[1:])]
         yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(lists, pa.binary())], names=["label", "found"])
+    free_unused_memory()
 
 
 def _descend(rows: list[np.ndarray], signs: np.ndarray, ratios: np.ndarray) -> tuple[np.ndarray, float]:
@@ -165,6 +167,7 @@ def score_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", BATCH_BYTES):
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(shared.value.scores(batch.column("text")))], names=["doc_id", "score"])
+        free_unused_memory()
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, score double")
@@ -177,7 +180,7 @@ def keep_good(docs: DataFrame, model: Model, least: float = GOOD, text_col: str
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, text_col, BATCH_BYTES):
             yield batch.filter(pa.array(shared.value.scores(batch.column(text_col)) >= least))
-        pa.default_memory_pool().release_unused()
+        free_unused_memory()
 
     return docs.mapInArrow(run, docs.schema)
 

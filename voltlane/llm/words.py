@@ -6,6 +6,7 @@ uses those bytes inside a longer character, so splitting bytes equals splitting
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -125,3 +126,11 @@ def small_batches(batches: Iterator[pa.RecordBatch], column: str, limit: int) ->
             to = max(at + 1, int(np.searchsorted(ends, ends[at] + limit, "right")) - 1)
             yield batch.slice(at, to - at)
             at = to
+
+
+def free_unused_memory() -> None:
+    """Return freed memory to the system at the end of a task, since Spark keeps the idle worker process for later ones."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)
