@@ -1,121 +1,134 @@
 """Live fault monitor: onsets, suppressed heartbeats and clears per vehicle and latching code.
 
-State is kept per vehicle by ``applyInPandasWithState``: the open episode of
-each latching code (onset, last report, last kept heartbeat) and the latest
-processed ping time. Pings are expected in event-time order per vehicle, as
-the keyed publisher delivers them; a ping older than the vehicle's processed
-time is counted as out of order and not applied. An episode clears at its last
-report + ``gap_s`` once the vehicle sends a ping at or after that instant.
-An event-time timeout (watermark on ``ts``) expires the state of a vehicle
-silent for ``retention_s`` with no open episode.
+Pings may land days after they were sent, so a new report can lengthen a past
+episode, split its heartbeats anew or join two episodes. Each micro-batch
+therefore rebuilds just the episodes that its reports touch, with the batch
+operators, and writes them under its batch id. An episode clears ``gap_s``
+after its last report, once the vehicle has sent a ping at or after that
+instant. No ping is dropped for lateness, and a replayed batch rewrites its
+own output.
+
+``out_dir`` holds ``reports/`` (latching reports by event date), ``episodes/``
+(each episode's latest batch counts; one without ``last_ts`` was merged into
+another), ``last_pings/`` and ``checkpoint/``.
 """
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
 from voltlane import params as P
+from voltlane.functions.timecols import utc_date
+from voltlane.operators.alerts import alert_events, fault_episodes, latching_with_onset
+from voltlane.session import shared_dir
+from voltlane.streaming.common import latest_per_key, read_or_none, run_available, write_batch
 
 OUTPUT_SCHEMA = "vehicle_id string, code string, kind string, ts timestamp"
-STATE_SCHEMA = "episodes string, processed_us long, out_of_order long"
-
-
-def _monitor(gap_s: int, every_s: int, latching: tuple[str, ...], retention_s: int):
-    """The per-vehicle state function; self-contained so executors need only pandas."""
-    gap_us, every_us = gap_s * 1_000_000, every_s * 1_000_000
-    lat = set(latching)
-
-    def _empty():
-        return pd.DataFrame({"vehicle_id": pd.Series(dtype=str), "code": pd.Series(dtype=str),
-                             "kind": pd.Series(dtype=str), "ts": pd.Series(dtype="datetime64[us, UTC]")})
-
-    def step(key, frames, state):
-        vid = key[0]
-        if state.hasTimedOut:
-            episodes_json, processed, ooo = state.get
-            if not json.loads(episodes_json):
-                state.remove()
-            else:
-                state.setTimeoutTimestamp(state.getCurrentWatermarkMs() + retention_s * 1000)
-            yield _empty()
-            return
-        if state.exists:
-            episodes_json, processed, ooo = state.get
-            episodes = json.loads(episodes_json)
-        else:
-            episodes, processed, ooo = {}, None, 0
-        pdf = pd.concat(list(frames), ignore_index=True)
-        out = []
-        if len(pdf):
-            pdf["_us"] = pdf["ts"].astype("datetime64[us, UTC]").astype("int64") if hasattr(pdf["ts"].dtype, "tz") \
-                else pdf["ts"].astype("datetime64[us]").astype("int64")
-            for us, grp in pdf.sort_values("_us").groupby("_us", sort=True):
-                us = int(us)
-                if processed is not None and us < processed:
-                    ooo += len(grp)
-                    continue
-                codes = set()
-                for arr in grp["alert_codes"]:
-                    if arr is not None:
-                        codes.update(c for c in arr if c in lat)
-                for code in sorted(codes):
-                    ep = episodes.get(code)
-                    if ep is not None and us - ep[1] <= gap_us:
-                        if us != ep[1]:
-                            ep[1] = us
-                            if us - ep[2] >= every_us:
-                                ep[2] = us
-                                out.append((vid, code, "heartbeat", us))
-                    else:
-                        if ep is not None:
-                            out.append((vid, code, "clear", ep[1] + gap_us))
-                        episodes[code] = [us, us, us]
-                        out.append((vid, code, "onset", us))
-                for code in sorted(list(episodes)):
-                    ep = episodes[code]
-                    if code not in codes and ep[1] + gap_us <= us:
-                        out.append((vid, code, "clear", ep[1] + gap_us))
-                        del episodes[code]
-                processed = us
-        state.update((json.dumps(episodes), processed, ooo))
-        if processed is not None:
-            state.setTimeoutTimestamp(max(processed // 1000 + retention_s * 1000, state.getCurrentWatermarkMs() + 1))
-        if out:
-            df = pd.DataFrame(out, columns=["vehicle_id", "code", "kind", "ts"])
-            df["ts"] = pd.to_datetime(df["ts"], unit="us", utc=True)
-            yield df
-        else:
-            yield _empty()
-
-    return step
-
-
-def fault_monitor(pings: DataFrame, gap_s: int = P.EPISODE_GAP_S, every_s: int = P.HEARTBEAT_EVERY_S,
-                  latching=P.LATCHING_CODES, watermark: str = "1 day", retention_s: int = 7 * 86400) -> DataFrame:
-    """Onset, heartbeat and clear rows from a (streaming) DataFrame of pings."""
-    slim = pings.select("vehicle_id", "ts", F.col("alert_codes").cast(T.ArrayType(T.StringType())).alias("alert_codes"))
-    return slim.withWatermark("ts", watermark).groupBy("vehicle_id").applyInPandasWithState(
-        _monitor(gap_s, every_s, tuple(latching), retention_s), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout)
-
-
-def stream_fault_monitor(spark, pings_path: str, out_dir: str, max_files_per_trigger: int | None = 1,
-                         **kwargs) -> DataFrame:
-    """Run the monitor over ping files at ``pings_path`` into ``out_dir/sink``; return all emitted rows."""
-    from voltlane.streaming.common import run_available
-
-    schema = spark.read.parquet(pings_path).schema
-    reader = spark.readStream.schema(schema)
+EPISODE_KEY = ["vehicle_id", "code", "onset_ts"]
+
+
+def _seconds_after(ts: str, seconds: int):
+    return F.timestamp_micros(F.unix_micros(ts) + seconds * 1_000_000)
+
+
+def current_episodes(spark: SparkSession, out_dir: str, before_batch: int | None = None) -> DataFrame | None:
+    """Episodes as of the last batch, or as of the one before ``before_batch``; None before the first report."""
+    rows = read_or_none(spark, f"{out_dir}/episodes")
+    if rows is None:
+        return None
+    if before_batch is not None:
+        rows = rows.where(F.col("batch_id") < before_batch)
+    return latest_per_key(rows, EPISODE_KEY).where("last_ts is not null")
+
+
+def touched_episodes(episodes: DataFrame, fresh: DataFrame, gap_s: int) -> DataFrame:
+    """Those of ``episodes`` that one of the ``fresh`` ones overlaps or follows within ``gap_s``."""
+    e, f = episodes.alias("e"), fresh.alias("f")
+    near = (F.col("f.onset_ts") <= _seconds_after("e.last_ts", gap_s)) & (F.col("e.onset_ts") <= _seconds_after("f.last_ts", gap_s))
+    same = (F.col("e.vehicle_id") == F.col("f.vehicle_id")) & (F.col("e.code") == F.col("f.code"))
+    return e.join(f, same & near, "left_semi")
+
+
+def _reports_within(reports: DataFrame, episodes: DataFrame) -> DataFrame:
+    """The reports that make up ``episodes``, read from the event dates that these span."""
+    first, last = episodes.agg(F.min(utc_date(F.col("onset_ts"))), F.max(utc_date(F.col("last_ts")))).first()
+    r, e = reports.where(F.col("event_date").between(F.lit(first), F.lit(last))).alias("r"), episodes.alias("e")
+    return r.join(e, (F.col("r.vehicle_id") == F.col("e.vehicle_id")) & (F.col("r.code") == F.col("e.code"))
+                  & F.col("r.ts").between(F.col("e.onset_ts"), F.col("e.last_ts")), "left_semi")
+
+
+def _episodes_with_heartbeats(reports: DataFrame, gap_s: int, every_s: int) -> DataFrame:
+    """Episodes of ``reports`` with the ones kept after the onset, each at least ``every_s`` after the last kept one.
+
+    A row holds the report times of one episode, 8 bytes each; an episode ends with the first ``gap_s`` without a report.
+    """
+    episodes = latching_with_onset(reports, gap_s).groupBy("vehicle_id", "code", F.col("episode_onset_ts").alias("onset_ts")).agg(
+        F.max("ts").alias("last_ts"), F.sort_array(F.collect_set(F.unix_micros("ts"))).alias("times"))
+    kept = F.aggregate("times", F.slice("times", 1, 1), lambda kept, t: F.when(
+        t - F.element_at(kept, -1) >= every_s * 1_000_000, F.array_append(kept, t)).otherwise(kept))
+    return episodes.withColumn("kept", kept).select(
+        *EPISODE_KEY, "last_ts", F.transform(F.slice("kept", 2, F.size("kept")), F.timestamp_micros).alias("heartbeats"))
+
+
+def monitor_batch(pings: DataFrame, batch_id: int, out_dir: str, gap_s: int = P.EPISODE_GAP_S,
+                  every_s: int = P.HEARTBEAT_EVERY_S) -> None:
+    """Add one batch of pings: store its latching reports and rebuild the episodes that they touch."""
+    spark = pings.sparkSession
+    shared_dir(spark)  # a local session has no checkpoint folder until asked for one
+    columns = ["vehicle_id", "code", "ts", "alert_class"]
+    pings = pings.where("ts is not null").persist()
+    try:
+        write_batch(pings.groupBy("vehicle_id").agg(F.max("ts").alias("last_ping_ts")), f"{out_dir}/last_pings", batch_id)
+        new = alert_events(pings).where("alert_class = 'latching'").withColumn("event_date", utc_date(F.col("ts")))
+        write_batch(new, f"{out_dir}/reports", batch_id, ("event_date",))
+    finally:
+        pings.unpersist()
+    stored = read_or_none(spark, f"{out_dir}/reports")
+    if stored is None:
+        return
+    reports = stored.where(F.col("batch_id") == batch_id).select(*columns)
+    before = current_episodes(spark, out_dir, batch_id)
+    touched = None
+    if before is not None:
+        touched = touched_episodes(before, fault_episodes(reports, gap_s), gap_s).checkpoint()
+        if not touched.isEmpty():
+            past = _reports_within(stored.where(F.col("batch_id") < batch_id), touched)
+            reports = reports.union(past.select(*columns)).distinct()
+    reports = reports.checkpoint()
+    rebuilt = _episodes_with_heartbeats(reports, gap_s, every_s)
+    if touched is not None:
+        rebuilt = touched.select(*EPISODE_KEY).join(rebuilt, EPISODE_KEY, "full")
+    write_batch(rebuilt, f"{out_dir}/episodes", batch_id)
+
+
+def fault_signals(spark: SparkSession, out_dir: str, gap_s: int = P.EPISODE_GAP_S) -> DataFrame:
+    """Onset, heartbeat and clear rows of all episodes as the monitor knows them now."""
+    episodes = current_episodes(spark, out_dir)
+    if episodes is None:
+        return spark.createDataFrame([], OUTPUT_SCHEMA)
+    last = spark.read.parquet(f"{out_dir}/last_pings").groupBy("vehicle_id").agg(F.max("last_ping_ts").alias("last_ping_ts"))
+    clear = _seconds_after("last_ts", gap_s)
+    signal = [F.struct(F.lit("onset").alias("kind"), F.col("onset_ts").alias("ts")),
+              F.when(clear <= F.col("last_ping_ts"), F.struct(F.lit("clear").alias("kind"), clear.alias("ts")))]
+    beats = F.transform(F.coalesce("heartbeats", F.array().cast("array<timestamp>")),
+                        lambda t: F.struct(F.lit("heartbeat").alias("kind"), t.alias("ts")))
+    return episodes.join(last, "vehicle_id").select("vehicle_id", "code", F.inline(F.concat(F.array_compact(F.array(*signal)), beats)))
+
+
+def start_fault_monitor(pings: DataFrame, out_dir: str, gap_s: int = P.EPISODE_GAP_S, every_s: int = P.HEARTBEAT_EVERY_S,
+                        **trigger) -> StreamingQuery:
+    """Start the monitor over a stream of pings; ``trigger`` is Spark's, such as ``processingTime="1 minute"``."""
+    return (pings.select("vehicle_id", "ts", "alert_codes").writeStream
+            .foreachBatch(lambda df, batch_id: monitor_batch(df, batch_id, out_dir, gap_s, every_s))
+            .option("checkpointLocation", f"{out_dir}/checkpoint").trigger(**trigger or {"availableNow": True}).start())
+
+
+def stream_fault_monitor(spark: SparkSession, pings_path: str, out_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+    """Run the monitor over all ping files at ``pings_path``; return the signals known then."""
+    reader = spark.readStream.schema(spark.read.parquet(pings_path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    rows = fault_monitor(reader.parquet(pings_path), **kwargs)
-    q = (rows.writeStream.format("parquet").option("path", f"{out_dir}/sink")
-         .option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start())
-    run_available(q)
-    return spark.read.parquet(f"{out_dir}/sink")
+    run_available(start_fault_monitor(reader.parquet(pings_path), out_dir))
+    return fault_signals(spark, out_dir)
