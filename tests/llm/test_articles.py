@@ -26,6 +26,30 @@ def test_articles_without_their_surroundings(body, text):
     assert articles.article_text(read_page(source), None) == text
 
 
+LONG = "A sentence of the article. " * 40
+
+
+@pytest.mark.parametrize("body", [
+    "<div class='no-sidebar'><p>{}</p></div>",
+    "<div class='page has-sidebar'><div><p>{}</p></div><div class='sidebar'>Side</div></div>",
+    "<form id='aspnetForm'><div class='menu'>Menu</div><div><p>{}</p></div></form>",
+    "<form><div><article><p>{}</p></article></div></form>",
+    "<article><div class='elementor-widget elementor-widget-text'><p>{}</p></div></article>",
+    "<article><div class='widget'><p>{}</p></div><div class='share-buttons'>Tweet</div></article>",
+    "<div class='search'><p>{}</p></div><div id='comments'><p>" + "I disagree. " * 200 + "</p></div>",
+    "<main><article><p>{}</p></article><div class='related-posts'>" + "Another story. " * 200 + "</div></main>",
+])
+def test_names_and_forms_do_not_hide_an_article(body):
+    source = f"<html><body>{NOISE}{body.format(LONG)}{END}</body></html>"
+    assert articles.article_text(read_page(source), None) == LONG.strip()
+
+
+def test_article_in_several_blocks_with_a_listed_name():
+    parts = [f"Part {i} of the article." for i in range(9)]
+    body = "".join(f"<div class='widget'><p>{part}</p></div>" for part in parts)
+    assert articles.article_text(read_page(f"<body>{NOISE}<article>{body}</article>{END}</body>"), None) == "\n".join(parts)
+
+
 def test_odd_markup():
     for source, text in [("", ""), ("plain", "plain"), ("a < b & c", "a < b & c"), ("<p title='>'>x", "x"), ("<p class=\"open>x</p>", "x"),
                          ("</div></p>x<", "x<"), ("<div>" * 3000 + "deep", "deep"), ("<script>never closed", "")]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 #: One piece of markup: comment, tag with quoted attributes, tag with a broken quote, or declaration.
@@ -21,24 +22,30 @@ BLOCK = frozenset("""address article aside blockquote body caption center dd det
 #: An element of the first kind ends an open one of the others, up to the nearest container.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 CONTAINERS = frozenset("article aside body div dl footer form header html main nav ol section table ul".split())
-#: Elements, roles and words in class or id that mark what is not part of an article.
-ASIDE_TAGS = frozenset("aside button dialog footer form menu nav select".split())
-ASIDE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split())
-ASIDE_WORDS = frozenset("""ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments consent cookie
-    cookies disqus footer login masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo
-    promoted promotion related replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+#: Elements and roles that by their meaning are not part of an article.
+ASIDE_TAGS = frozenset("aside button dialog footer menu nav select".split())
+ASIDE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu menubar navigation search toolbar".split())
+#: Names for what readers or the law add to a page. It can be longer than the article.
+ADDED_WORDS = frozenset("comment comments consent cookie cookies disqus replies".split())
+#: Names for other things beside an article, and words that can go with a name without changing what it says.
+ASIDE_WORDS = ADDED_WORDS | frozenset("""ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs footer login
+    masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted promotion related search
+    share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+NEUTRAL_WORDS = frozenset("area articles bar box button buttons container form icons links list main posts section site stories wrap wrapper".split())
+#: Why something is set aside: a name or form, which may be wrong, the name of something added, or its meaning.
+NAMED, ADDED, MEANT = 1, 2, 3
 #: Elements and roles that hold the article by their meaning.
 MAIN = frozenset("article main".split())
 
 
 @dataclass
 class Node:
-    """An element: its place in the page, whether it is set aside or within an article, and how much text it holds."""
+    """An element: its place in the page, why it is set aside (0 if not), whether it is within an article, and how much text it holds."""
 
     tag: str
     label: str
     parent: int
-    aside: bool
+    aside: int
     main: bool
     within_main: bool = False
     chars: int = 0
@@ -64,13 +71,24 @@ def _label(tag: str, names: str) -> str:
     return ".".join([tag, *sorted({re.sub(r"\d+", "", name) for name in names.split()} - {""})])
 
 
+def _named(names: str, within_main: bool) -> int:
+    """Why names of class and id set an element aside. Each name counts as a whole: ``no-sidebar`` is no sidebar."""
+    listed = ASIDE_WORDS if within_main else ASIDE_WORDS | {"header"}
+    reason = 0
+    for name in names.lower().split():
+        words = set(re.findall(r"[^\W\d_]+", name))
+        if words & listed and words <= listed | NEUTRAL_WORDS:
+            reason = max(reason, ADDED if words & ADDED_WORDS else NAMED)
+    return reason
+
+
 def _text(raw: str) -> str:
     return " ".join((html.unescape(raw) if "&" in raw else raw).split())
 
 
 def read_page(source: str) -> Page:
     """Containers and text blocks of a page. White space inside a block is one space; blocks without text are left out."""
-    page = Page([Node("", "", -1, False, False)])
+    page = Page([Node("", "", -1, 0, False)])
     nodes, stack, parts, at = page.nodes, [0], [], 0
     linked = 0
 
@@ -133,9 +151,14 @@ def read_page(source: str) -> Page:
         found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)} if "=" in attributes else {}
         above, role = nodes[stack[-1]], found.get("role", "").lower()
         main = tag in MAIN or role in MAIN
-        words = set(re.findall("[a-z]+", f"{found.get('class', '')} {found.get('id', '')}".lower())) if found else set()
-        aside = tag in ASIDE_TAGS or role in ASIDE_ROLES or bool(words & ASIDE_WORDS) or not above.within_main and (tag == "header" or "header" in words)
-        aside = aside and not main and tag not in ("html", "body")
+        if main or tag in ("html", "body"):
+            aside = 0
+        elif tag in ASIDE_TAGS or role in ASIDE_ROLES:
+            aside = MEANT
+        else:
+            aside = _named(f"{found.get('class', '')} {found.get('id', '')}", above.within_main) if found else 0
+            if tag == "form" or role == "form" or tag == "header" and not above.within_main:
+                aside = aside or NAMED
         label = _label(tag, found.get("class", "")) if tag in BLOCK else ""
         nodes.append(Node(tag, label, stack[-1], aside, main, main or above.within_main))
         stack.append(len(nodes) - 1)
@@ -145,16 +168,53 @@ def read_page(source: str) -> Page:
     return page
 
 
+def _unlinked(nodes: list[Node], reason: int) -> list[int]:
+    """Characters outside links within each element, without those set aside for the given reason or a stronger one."""
+    text = [node.chars - node.linked for node in nodes]
+    for i in range(len(nodes) - 1, 0, -1):
+        if nodes[i].aside < reason:
+            text[nodes[i].parent] += text[i]
+    return text
+
+
+def _restore(nodes: list[Node]) -> None:
+    """Bring in again what was set aside although it holds the article, or most text of the page or article around it.
+
+    Added things count only on pages without other text. A page or ``main`` element with an article element in it has its
+    article, so long texts beside that stay out.
+    """
+    reason = ADDED
+    text = _unlinked(nodes, reason)
+    if not text[0]:
+        reason = MEANT
+        text = _unlinked(nodes, reason)
+    holds = [node.main and text[i] * 4 >= max(text[0], 1) for i, node in enumerate(nodes)]
+    for i in range(len(nodes) - 1, 0, -1):
+        if holds[i]:
+            nodes[i].aside, holds[nodes[i].parent] = 0, True
+    # The innermost article or main element around each element's content, or the page.
+    around, hidden, known = [0] * len(nodes), [False] * len(nodes), set()
+    alike: Counter[tuple[int, str]] = Counter()
+    for i, node in enumerate(nodes[1:], 1):
+        outer = around[node.parent]
+        around[i] = i if node.main else outer
+        hidden[i] = hidden[node.parent] or node.aside > 0
+        if node.main and not hidden[i] and text[i] * 10 >= max(text[outer], 1):
+            known.add(outer)
+        if 0 < node.aside < reason:
+            alike[node.parent, node.label or node.tag] += text[i]
+    for node in nodes[1:]:
+        outer = around[node.parent]
+        if 0 < node.aside < reason and outer not in known and alike[node.parent, node.label or node.tag] * 2 > text[outer]:
+            node.aside = 0
+
+
 def _settle(nodes: list[Node]) -> None:
-    """Bring in again what was set aside although it holds the article, pass the mark down, and add up texts."""
-    for node in reversed(nodes[1:]):
-        if node.main:
-            above = nodes[node.parent]
-            while above.parent >= 0 and above.aside:
-                above.aside = False
-                above = nodes[above.parent]
+    """Decide what stays set aside, pass the mark down, and add up texts."""
+    if any(node.aside for node in nodes):
+        _restore(nodes)
     for node in nodes[1:]:
-        node.aside |= nodes[node.parent].aside
+        node.aside = node.aside or nodes[node.parent].aside
     for node in reversed(nodes[1:]):
         if not node.aside:
             nodes[node.parent].chars += node.chars
