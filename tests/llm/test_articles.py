@@ -68,6 +68,19 @@ def test_host_consensus_overrides_a_misleading_page(table):
     assert texts[9] == "short article" and texts[10] == "" and texts[11] == "own"
 
 
+def test_articles_of_several_sections_are_whole(table):
+    def page(*sections: str) -> str:
+        return f"<body>{NOISE}<div class='post'>{'<h2>Next</h2>'.join(f'<div class=section><p>{s}</p></div>' for s in sections)}</div>{END}</body>"
+
+    rows = [(i, f"https://site.example/{i}", page(LONG)) for i in range(5)]
+    rows += [(5, "https://site.example/5", page("First part.", LONG, "Last part."))]
+    rows += [(6, "https://site.example/6", f"<body><div class=post><div class=section>One</div></div>{NOISE}<div class=post><div class=section>Two</div></div>{END}")]
+    texts = {r.page_id: r.text for r in articles.extract_articles(table(rows, "page_id long, url string, html string")).collect()}
+    assert texts[0] == LONG.strip()
+    assert texts[5] == f"First part.\nNext\n{LONG.strip()}\nNext\nLast part."
+    assert texts[6] == "One\nTwo"
+
+
 def test_stored_pages_equal_their_article_elements(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     texts = {r.page_id: r for r in articles.page_articles(spark, root).collect()}

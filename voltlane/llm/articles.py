@@ -1,7 +1,7 @@
 """The main text of web pages, by consensus among the pages of each host.
 
 Every page proposes the container that seems to hold its article, named by its generalised path of tags and classes. The
-pages of a host vote, and each page's text is then taken from the container at the winning path. So a page whose own
+pages of a host vote, and each page's text is then taken from the containers at the winning path. So a page whose own
 structure misleads is read like its neighbours.
 """
 
@@ -47,10 +47,10 @@ def host_paths(pages: DataFrame) -> DataFrame:
 
 
 def article_text(page: Page, path: str | None) -> str:
-    """Text at the path, from the container with the most text if several match, or from the page's own best one."""
+    """Text from the first to the last container at the path, or from the page's own best one if none matches."""
     label = (path or "").rpartition(">")[2]
     found = [i for i, node in enumerate(page.nodes) if label and node.label == label and node.chars and not node.aside and page.path(i) == path]
-    return text_within(page, max(found, key=lambda i: (page.nodes[i].chars, -i)) if found else best_container(page))
+    return text_within(page, found or [best_container(page)])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -235,10 +235,12 @@ def best_container(page: Page) -> int:
     return best
 
 
-def text_within(page: Page, container: int) -> str:
-    """The container's blocks that are not set aside, in page order."""
-    nodes, inside = page.nodes, {container}
-    for i in range(container + 1, len(nodes)):
+def text_within(page: Page, containers: list[int]) -> str:
+    """The containers' blocks that are not set aside, in page order, with what stands between the containers."""
+    nodes, inside = page.nodes, set(containers)
+    for i in range(min(containers) + 1, len(nodes)):
         if nodes[i].parent in inside and not nodes[i].aside:
             inside.add(i)
-    return "\n".join(text for node, text in page.blocks if node in inside)
+    places = [at for at, (node, _) in enumerate(page.blocks) if node in inside]
+    between = page.blocks[places[0] : places[-1] + 1] if places else []
+    return "\n".join(text for node, text in between if not nodes[node].aside)
