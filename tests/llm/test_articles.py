@@ -68,6 +68,20 @@ def test_host_consensus_overrides_a_misleading_page(table):
     assert texts[9] == "short article" and texts[10] == "" and texts[11] == "own"
 
 
+@pytest.mark.parametrize(("body", "around"), [
+    ("<div class=post><h1>Title</h1><div class=body><p>{}</p></div></div>", "Title\n{}"),
+    ("<div class=post><div class=title>Title</div><div class=body><p>{}</p></div><div class=end>The end</div></div>", "Title\n{}\nThe end"),
+    ("<h1>Title</h1><div class=body><p>{}</p></div>", "Title\n{}"),
+    ("<div class=body><p>{}</p></div><div class=more><p>It ends here.</p></div>", "{}\nIt ends here."),
+    ("<div class=page><p><a href=/><b>Home</b></a> &raquo; <a href=/n>News</a></p><div class=body><p>{}</p></div></div>", "{}"),
+])
+def test_short_parts_of_long_articles(table, body, around):
+    source = f"<html><body>{NOISE}{body.format(LONG)}{END}</body></html>"
+    rows = [(i, f"https://site.example/{i}", source) for i in range(3)]
+    texts = {r.text for r in articles.extract_articles(table(rows, "page_id long, url string, html string")).collect()}
+    assert texts == {around.format(LONG.strip())}
+
+
 def test_articles_of_several_sections_are_whole(table):
     def page(*sections: str) -> str:
         return f"<body>{NOISE}<div class='post'>{'<h2>Next</h2>'.join(f'<div class=section><p>{s}</p></div>' for s in sections)}</div>{END}</body>"

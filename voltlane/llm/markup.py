@@ -34,13 +34,15 @@ ASIDE_WORDS = ADDED_WORDS | frozenset("""ad ads advert advertisement adverts ale
 NEUTRAL_WORDS = frozenset("area articles bar box button buttons container form icons links list main posts section site stories wrap wrapper".split())
 #: Why something is set aside: a name or form, which may be wrong, the name of something added, or its meaning.
 NAMED, ADDED, MEANT = 1, 2, 3
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+SENTENCE_END = re.compile(r"[.!?…。！？।؟۔]\W*$")
 #: Elements and roles that hold the article by their meaning.
 MAIN = frozenset("article main".split())
 
 
 @dataclass
 class Node:
-    """An element: its place in the page, why it is set aside (0 if not), whether it is within an article, and how much text it holds."""
+    """An element: its place in the page, why it is set aside (0 if not), whether it is within an article or link, and how much text it holds."""
 
     tag: str
     label: str
@@ -48,6 +50,7 @@ class Node:
     aside: int
     main: bool
     within_main: bool = False
+    link: bool = False
     chars: int = 0
     linked: int = 0
 
@@ -90,17 +93,25 @@ def read_page(source: str) -> Page:
     """Containers and text blocks of a page. White space inside a block is one space; blocks without text are left out."""
     page = Page([Node("", "", -1, 0, False)])
     nodes, stack, parts, at = page.nodes, [0], [], 0
-    linked = 0
+    linked, worded = 0, False  # characters in links, and whether there are words outside them
+
+    def add_text(text: str) -> None:
+        nonlocal linked, worded
+        parts.append(text)
+        if nodes[stack[-1]].link:
+            linked += len(text)
+        elif not worded:
+            worded = re.search(r"\w", html.unescape(text) if "&" in text else text) is not None
 
     def end_block() -> None:
-        nonlocal linked
+        nonlocal linked, worded
         if parts:
             if text := _text("".join(parts)):
                 page.blocks.append((stack[-1], text))
                 nodes[stack[-1]].chars += len(text)
-                nodes[stack[-1]].linked += min(linked, len(text))
+                nodes[stack[-1]].linked += min(linked, len(text) - 1) if worded else len(text)
             parts.clear()
-        linked = 0
+        linked, worded = 0, False
 
     def close(tags: set[str] | frozenset[str], within: frozenset[str]) -> None:
         for depth in range(len(stack) - 1, 0, -1):
@@ -115,9 +126,7 @@ def read_page(source: str) -> Page:
 
     while match := MARKUP.search(source, at):
         if match.start() > at:
-            parts.append(source[at : match.start()])
-            if nodes[stack[-1]].tag == "a":
-                linked += match.start() - at
+            add_text(source[at : match.start()])
         at = match.end()
         tag = (match[2] or match[5] or "").lower()
         if not tag:
@@ -160,9 +169,9 @@ def read_page(source: str) -> Page:
             if tag == "form" or role == "form" or tag == "header" and not above.within_main:
                 aside = aside or NAMED
         label = _label(tag, found.get("class", "")) if tag in BLOCK else ""
-        nodes.append(Node(tag, label, stack[-1], aside, main, main or above.within_main))
+        nodes.append(Node(tag, label, stack[-1], aside, main, main or above.within_main, tag == "a" or above.link and tag not in BLOCK))
         stack.append(len(nodes) - 1)
-    parts.append(source[at:])
+    add_text(source[at:])
     end_block()
     _settle(nodes)
     return page
@@ -222,19 +231,39 @@ def _settle(nodes: list[Node]) -> None:
 
 
 def best_container(page: Page) -> int:
-    """The container most likely to hold the article: by meaning if one does, else the smallest with nearly all own text."""
+    """The container most likely to hold the article: by meaning if one does, else the smallest with all own text outside links.
+
+    Directly under the page's body, one part with nearly all text is enough if only captions follow it.
+    """
     nodes = page.nodes
     score = [0 if node.aside else node.chars - node.linked for node in nodes]
     meant = [i for i, node in enumerate(nodes) if node.main and score[i] * 4 >= score[0] > 0]
     if meant:
         return max(meant, key=lambda i: (score[i], i))
-    holds = [i for i, node in enumerate(nodes) if (node.tag in BLOCK or i == 0) and score[i] * 10 >= score[0] * 9 and not node.aside]
-    best = holds[-1] if holds else 0
+    if not score[0]:
+        return 0
+
+    def innermost(top: int) -> int:
+        return max(i for i, node in enumerate(nodes) if i == top or i > top and node.tag in BLOCK and score[i] == score[top])
+
+    best = innermost(0)
+    if nodes[best].tag in ("", "html", "body"):
+        part = next((i for i, node in enumerate(nodes) if node.parent == best and node.tag in CONTAINERS and score[i] * 10 >= score[best] * 9), 0)
+        if part and _only_captions_follow(page, part, score):
+            best = innermost(part)
     while best and nodes[best].tag not in CONTAINERS:
         best = nodes[best].parent
     return best
 
 
+def _only_captions_follow(page: Page, part: int, score: list[int]) -> bool:
+    """Whether all text outside a part of the page comes after it, in other parts, without headings and sentences."""
+    nodes = page.nodes
+    end = next((i for i in range(part + 1, len(nodes)) if nodes[i].parent < part), len(nodes))
+    return all(node >= end and nodes[node].tag not in HEADINGS and not SENTENCE_END.search(text)
+               for node, text in page.blocks if score[node] and not part <= node < end)
+
+
 def text_within(page: Page, containers: list[int]) -> str:
     """The containers' blocks that are not set aside, in page order, with what stands between the containers."""
     nodes, inside = page.nodes, set(containers)
