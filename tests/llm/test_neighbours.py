@@ -46,3 +46,24 @@ def test_ties_copies_and_unusable_vectors(table, monkeypatch):
     assert [v for _, v, _ in got[299]] == [0, 1, 2, 3, 4] and [v for _, v, _ in got[301]] == [0, 1, 2, 3, 4]
     assert got.keys() == {2, 299, 301}
     assert neighbours.nearest(vectors.limit(0), asked).collect() == [] == neighbours.nearest(vectors, asked.limit(0)).collect()
+
+
+def test_equal_cosines_of_different_vectors_go_by_id(table, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_ROWS", 400)
+    random = np.random.default_rng(5)
+    coarse = random.integers(-1, 2, (600, 8)) + np.eye(8)[random.integers(0, 8, 600)] * 3
+    scaled = np.outer(random.integers(1, 1000, 200) / 7, [3.0, 1, 4, 1, 5, 9, 2, 6])
+    for vectors in (np.eye(300), np.concatenate([coarse, scaled])):
+        ids = random.permutation(len(vectors)).tolist()
+        rows = table(list(zip(ids, vectors.tolist(), strict=True)), "vec_id long, embedding array<double>")
+        got = {}
+        for r in neighbours.nearest(rows, rows.where("vec_id % 7 = 0"), relax=1.0).orderBy("query_id", "rank").collect():
+            got.setdefault(r.query_id, []).append(r.vec_id)
+        assert got == brute(ids, vectors, {i for i in ids if i % 7 == 0}, 5)
+
+
+def test_rows_with_the_id_of_the_query_take_no_places(table):
+    rows = [(1, [1.0, 0.0])] * 20 + [(1, [1.0, i / 1000]) for i in range(1, 20)] + [(i, [1.0, float(i > 4)]) for i in range(2, 9)]
+    vectors = table(rows, "vec_id long, embedding array<double>")
+    got = neighbours.nearest(vectors, vectors.where("vec_id = 1").limit(1), relax=1.0).orderBy("rank").collect()
+    assert [r.vec_id for r in got] == [2, 3, 4, 5, 6]

@@ -21,8 +21,11 @@ from voltlane.llm.rows import kept
 SHARD_ROWS, LEAF_ROWS, TASK_QUERIES = 8192, 128, 4096
 #: Scale of the skipping bound in production; see the tests for what it finds.
 RELAX = 1.1
-#: Rounding errors of distances between unit vectors stay below this.
-ROUNDING = 1e-7
+#: Cosines count as equal if they round to the same multiple of 1 / STEPS; rounding errors are far smaller.
+STEPS = 1e12
+#: A candidate is one number, steps below cosine 1 and then its row, so that of equal cosines the lower row comes first.
+ROW_BITS = 22
+NONE = np.iinfo(np.int64).max
 
 
 def usable(vector: Column) -> Column:
@@ -32,23 +35,39 @@ def usable(vector: Column) -> Column:
 
 
 def _matrix(column: pa.ChunkedArray, size: int) -> np.ndarray:
-    """Vectors as rows, each scaled by a power of 2 so that squares neither overflow nor vanish; cosines stay the same."""
+    """Vectors as rows, each divided by its largest component: multiples of a vector become equal, and squares cannot overflow."""
     values = column.combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
-    return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1))[1][:, None])
+    return values / np.abs(values).max(axis=1)[:, None]
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.sqrt(np.square(rows).sum(axis=1))[:, None]
 
 
-def build_tree(ids: np.ndarray, vectors: np.ndarray, copies: int) -> dict:
-    """A tree over the distinct ``vectors``; of equal ones, the ``copies`` smallest ids are enough for any answer."""
+def _steps(cosines: np.ndarray) -> np.ndarray:
+    return np.rint((1 - cosines) * STEPS).astype(np.int64)
+
+
+def build_tree(ids: np.ndarray, vectors: np.ndarray, k: int) -> dict:
+    """A tree over the distinct ``vectors``; of equal ones, the smallest ids are enough for any answer of ``k``.
+
+    Rows of the tree are in the order of their smallest ids.
+    """
     vectors = vectors + 0.0  # no negative zeros
     order = np.lexsort((ids, *vectors.T[::-1]))
     ids, vectors = ids[order], vectors[order]
     new = np.append(True, (vectors[1:] != vectors[:-1]).any(axis=1))
+    # An id repeated with the same vector takes at most k places, also where it is the query's own and is left out.
+    places = np.arange(len(ids))
+    starts = new | np.append(True, ids[1:] != ids[:-1])
+    needed = places - np.maximum.accumulate(np.where(starts, places, 0)) < k
+    ids, vectors, new = ids[needed], vectors[needed], new[needed]
     first = np.flatnonzero(new)
-    sizes = np.minimum(np.diff(np.append(first, len(ids))), copies)
+    sizes = np.diff(np.append(first, len(ids)))
+    by_id = np.argsort(ids[first], kind="stable")
+    first, sizes = first[by_id], sizes[by_id]
+    single = ids[first] == ids[first + sizes - 1]
+    sizes = np.minimum(sizes, 2 * k)
     units, nodes, leaves = _unit(vectors[first]), [], []
     waiting = [(np.random.default_rng(0).permutation(len(first)), -1, 0.0, 2.0)]
     while waiting:
@@ -63,15 +82,14 @@ def build_tree(ids: np.ndarray, vectors: np.ndarray, copies: int) -> dict:
         nodes.append((parent, low, high, rows[0], -1))
         for part in (near, ~near):
             waiting.append((rows[part], len(nodes) - 1, apart[part].min(), apart[part].max()))
-    return {"ids": ids, "vectors": vectors[first], "first": first, "sizes": sizes, "units": units, "nodes": nodes, "leaves": leaves}
+    return {"ids": ids, "vectors": vectors[first], "first": first, "sizes": sizes, "single": single, "units": units, "nodes": nodes, "leaves": leaves}
 
 
 def search_tree(tree: dict, query_ids: np.ndarray, queries: np.ndarray, k: int, relax: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query, vector id and cosine of the ``k`` nearest vectors in the tree for each query, other than the query itself."""
     units, nodes = _unit(queries), tree["nodes"]
-    slots = k + 1 + 8  # one for the query itself, some for equal distances
-    best = np.full((len(queries), slots), np.inf)
-    found = np.full((len(queries), slots), -1)
+    best = np.full((len(queries), k + 1), NONE)  # one more for copies of the query, whose smallest id can be its own
+    smallest = tree["ids"][tree["first"]]
     children: dict[int, list[int]] = {}
     for number, node in enumerate(nodes):
         children.setdefault(node[0], []).append(number)
@@ -80,11 +98,9 @@ def search_tree(tree: dict, query_ids: np.ndarray, queries: np.ndarray, k: int,
         *_, vantage, leaf = nodes[number]
         if leaf >= 0:
             rows = tree["leaves"][leaf]
-            apart = np.sqrt(np.maximum(0, 2 - 2 * (units[asking] @ tree["units"][rows].T)))
-            both = np.concatenate([best[asking], apart], axis=1)
-            names = np.concatenate([found[asking], np.broadcast_to(rows, apart.shape)], axis=1)
-            order = np.argpartition(both, slots - 1, axis=1)[:, :slots]
-            best[asking], found[asking] = np.take_along_axis(both, order, 1), np.take_along_axis(names, order, 1)
+            keys = (_steps(units[asking] @ tree["units"][rows].T) << ROW_BITS) + rows
+            keys[(smallest[rows] == query_ids[asking, None]) & tree["single"][rows]] = NONE
+            best[asking] = np.partition(np.concatenate([best[asking], keys], axis=1), k, axis=1)[:, : k + 1]
             return
         apart = np.sqrt(np.square(units[asking] - tree["units"][vantage]).sum(axis=1))
         one, two = children[number]
@@ -92,13 +108,15 @@ def search_tree(tree: dict, query_ids: np.ndarray, queries: np.ndarray, k: int,
         first = bounds[one] <= bounds[two]
         for chosen, ways in ((first, (one, two)), (~first, (two, one))):
             for child in ways:
-                near = chosen & (bounds[child] * relax <= np.partition(best[asking], k, axis=1)[:, k] + ROUNDING)
+                last = best[asking].max(axis=1)
+                reach = np.where(last == NONE, np.inf, np.sqrt(2 * ((last >> ROW_BITS) + 2) / STEPS))
+                near = chosen & (bounds[child] * relax <= reach)
                 if near.any():
                     visit(child, asking[near])
 
     visit(0, np.arange(len(queries)))
-    query, slot = np.nonzero(found >= 0)
-    row = found[query, slot]
+    query, slot = np.nonzero(best < NONE)
+    row = best[query, slot] & ((1 << ROW_BITS) - 1)
     one, two = tree["vectors"][row], queries[query]
     scores = (one * two).sum(axis=1) / np.sqrt(np.square(one).sum(axis=1) * np.square(two).sum(axis=1))
     sizes = tree["sizes"][row]
@@ -106,7 +124,7 @@ def search_tree(tree: dict, query_ids: np.ndarray, queries: np.ndarray, k: int,
     query, scores, ids = np.repeat(query, sizes), np.repeat(scores, sizes), tree["ids"][at]
     other = ids != query_ids[query]
     query, scores, ids = query[other], scores[other], ids[other]
-    order = np.lexsort((ids, -scores, query))
+    order = np.lexsort((ids, _steps(scores), query))
     query, scores, ids = query[order], scores[order], ids[order]
     place = np.arange(len(query)) - np.searchsorted(query, query)
     return query_ids[query[place < k]], ids[place < k], scores[place < k]
@@ -115,8 +133,8 @@ def search_tree(tree: dict, query_ids: np.ndarray, queries: np.ndarray, k: int,
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, relax: float = RELAX, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """The ``k`` vectors with the largest cosine for each row of ``queries``, itself excepted.
 
-    Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the cosine in double precision; equal scores go by
-    the smaller id. Every vector is indexed. Rows without id and vectors that are null, zero or hold null or non-finite
+    Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the cosine in double precision; scores that are
+    equal to 12 decimals go by the smaller id. Every vector is indexed. Rows without id and vectors that are null, zero or hold null or non-finite
     components take no part; only vectors of the same length are compared; other columns are ignored. Rows repeated in
     full count once for each repeat. Fewer than ``k`` candidates are all returned.
     """
@@ -130,7 +148,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, relax: float = R
 
     def build(table: pa.Table) -> pa.Table:
         size = table["length"][0].as_py()
-        tree = build_tree(table["id"].to_numpy(), _matrix(table["vector"], size), k + 1)
+        tree = build_tree(table["id"].to_numpy(), _matrix(table["vector"], size), k)
         return pa.table({"length": pa.array([size], pa.int32()), "shard": table["shard"][:1], "tree": pa.array([pickle.dumps(tree)], pa.binary())})
 
     def search(trees: pa.Table, block: pa.Table) -> pa.Table:
@@ -146,7 +164,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, relax: float = R
     blocks = asked.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int")).withColumn(
         "shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))))
     found = placed.groupBy(*key).cogroup(blocks.groupBy(*key)).applyInArrow(search, "query_id long, vec_id long, score double")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    order = Window.partitionBy("query_id").orderBy(F.rint((1 - F.col("score")) * STEPS), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
