@@ -3,6 +3,7 @@
 All addresses and numbers are made up for the tests.
 """
 
+import hashlib
 import itertools
 import random
 import re
@@ -86,11 +87,23 @@ def test_repeats_take_the_label_of_full_mentions(table, letters):
     rows = find_personal(docs, fit_personal(docs)).collect()
     assert len(rows) == len(letters)
     texts = dict(letters)
-    further = {r.doc_id: [(s.kind, texts[r.doc_id][s.start : s.end]) for s in r.further] for r in rows}
+    further = {r.doc_id: [(s.kind, texts[r.doc_id][s.start : s.end]) for s in r.mentions if not s.full] for r in rows}
     assert further == {1: [("phone", "020 555-0134")], 2: [("card", CARD.replace(" ", "."))], 3: [("email", "jo.doe7")],
                        4: [], 5: [], 6: [], 7: [], None: []}
     for r in rows:
-        assert [(s.kind, s.start, s.end) for s in r.full] == [(KINDS[s.label - 1], s.start, s.end) for s in plain_version(texts[r.doc_id] or "")]
+        assert [(s.kind, s.start, s.end) for s in r.mentions if s.full] == [(KINDS[s.label - 1], s.start, s.end) for s in plain_version(texts[r.doc_id] or "")]
+
+
+def test_stored_documents(spark, data_dir):
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").collect()}
+    rows = personal.personal_data(spark, f"{data_dir}/sf0.01").collect()
+    assert len(rows) == len(texts) and sum(r.n_email for r in rows) > 0
+    for r in rows:
+        spans = plain_version(texts[r.doc_id] or "")
+        assert (r.n_email, r.n_ip, r.n_card, r.n_phone) == tuple(sum(s.label == i for s in spans) for i in (1, 2, 3, 4))
+        text = [f"{KINDS[s.label - 1]}:{s.start}:{s.end}" for s in spans]
+        assert r.base_sha256 == hashlib.sha256(",".join(text).encode()).hexdigest()
+        assert set(text) <= set(r.spans.split(",")) if text else r.spans == ""
 
 
 def test_empty_table(table):

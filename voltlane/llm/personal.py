@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltlane.llm.words import free_unused_memory, small_batches
@@ -297,40 +297,41 @@ def fit_personal(docs: DataFrame, text_col: str = "text") -> Field:
 
 
 def find_personal(docs: DataFrame, field: Field, threshold: float = THRESHOLD, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Personal data of every text: ``doc_id`` and the lists ``full`` and ``further`` of (``kind``, ``start``, ``end``).
+    """Personal data of every text: ``doc_id`` and ``mentions``, a list of (``kind``, ``start``, ``end``, ``full``).
 
-    One row for each row of ``docs``, in code points, by kind in the order of :data:`KINDS` and then by place. Null and empty
-    texts have none. ``full`` holds what the patterns find and does not depend on the model. Other columns are ignored.
+    One row for each row of ``docs``. Mentions are in code points, by kind in the order of :data:`KINDS` and then by place. The
+    ``full`` ones are what the patterns find and don't depend on the model. Null and empty texts have none. Other columns
+    are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(field)
-    span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
+    mention = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("full", pa.bool_())])
 
-    def as_rows(spans: list[Span]) -> list[dict]:
-        return [{"kind": KINDS[s.label - 1], "start": s.start, "end": s.end} for s in sorted(spans)]
+    def mentions(text: str) -> list[dict]:
+        full = full_mentions(text)
+        found = sorted([(s, True) for s in full] + [(s, False) for s in further_mentions(text, full, shared.value, threshold)])
+        return [{"kind": KINDS[s.label - 1], "start": s.start, "end": s.end, "full": is_full} for s, is_full in found]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", BATCH_BYTES):
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            full = [full_mentions(t) for t in texts]
-            further = [further_mentions(t, spans, shared.value, threshold) for t, spans in zip(texts, full)]
-            lists = [pa.array(map(as_rows, found), pa.list_(span)) for found in (full, further)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *lists], ["doc_id", "full", "further"])
+            found = pa.array([mentions(t or "") for t in batch.column("text").to_pylist()], pa.list_(mention))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), found], ["doc_id", "mentions"])
         free_unused_memory()
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    spans = "array<struct<kind: string, start: bigint, end: bigint>>"
-    return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, full {spans}, further {spans}")
+    return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, "
+                                "mentions array<struct<kind: string, start: bigint, end: bigint, full: boolean>>")
+
+
+def written(mentions: Column) -> Column:
+    """Mentions as ``kind:start:end``, with commas between them."""
+    return F.array_join(F.transform(mentions, lambda m: F.concat_ws(":", m.kind, m.start, m.end)), ",")
 
 
 def personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Personal data of every document: full mentions by kind, their digest, and all mentions as ``kind:start:end``."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
-    found = find_personal(docs, fit_personal(docs))
-
-    def written(spans):
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
-
-    order = F.create_map(*[F.lit(v) for pair in ((k, i) for i, k in enumerate(KINDS)) for v in pair])
-    ordered = F.array_sort(F.transform(F.concat("full", "further"), lambda s: F.struct(order[s.kind].alias("order"), s.start.alias("start"), s.end.alias("end"), s.kind.alias("kind"))))
-    counts = [F.size(F.filter("full", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in KINDS]
-    return found.select("doc_id", *counts, F.sha2(written(F.col("full")), 256).alias("base_sha256"), written(ordered).alias("spans"))
+    found = find_personal(docs, fit_personal(docs)).withColumn("full", F.filter("mentions", lambda m: m.full))
+    kinds = F.transform("full", lambda m: m.kind)
+    counts = [(F.size("full") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(written(F.col("full")), 256).alias("base_sha256"),
+                        written(F.col("mentions")).alias("spans"))
