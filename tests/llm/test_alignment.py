@@ -72,16 +72,30 @@ def test_equals_plain_version(table, vocabularies):
             assert row.groups_sha256 == hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_both_encoders_of_a_side_agree(vocabularies, monkeypatch):
+    aligner = Aligner(*vocabularies)
+    texts = [f" {t}" for t in odd_texts(500) if t]
+    texts += [" " + "x ".join(map(chr, range(first, first + 500))) for first in range(1, 0xD000, 500)]
+    fast = list(map(aligner.byte_level_ids, texts))
+    monkeypatch.setattr(alignment, "RANKED_CHARS", 0)
+    assert fast == list(map(aligner.byte_level_ids, texts))
+
+
+def test_very_long_white_space(vocabularies):
+    [row] = Aligner(*vocabularies).align(["\n" * 1_500_000])
+    assert row[0] and row[1] and row[2]
+
+
 def test_gallop_finds_what_a_full_search_finds():
     rng = np.random.default_rng(1)
     for size in [1, 2, 3, 10, 500] * 20:
         longer = np.unique(rng.integers(0, 4 * size, size))
         shorter = np.append(np.unique(rng.integers(0, longer[-1] + 1, max(1, size // 3))), longer[-1])
         shorter = np.unique(shorter)
-        assert gallop(shorter, longer).tolist() == np.searchsorted(longer, shorter).tolist()
-    skewed = np.append(np.arange(1000), 10**6)  # all but one value lie at the start
-    assert gallop(np.array([5, 999, 10**6]), skewed).tolist() == [5, 999, 1000]
-    assert [r.tolist() for r in common_ends(np.array([2, 4, 9]), np.array([1, 4, 6, 8, 9]))] == [[1, 2], [1, 4]]
+        for expected in (rng.integers(0, len(longer), len(shorter)), np.full(len(shorter), 10 * size)):
+            assert gallop(shorter, longer, expected).tolist() == np.searchsorted(longer, shorter).tolist()
+    found = common_ends(np.array([2, 4, 9]), np.array([1, 4, 6, 8, 9]), np.array([0, 3]), np.array([0, 5]))
+    assert [ranks.tolist() for ranks in found] == [[1, 2], [1, 4]]
 
 
 def test_repeated_rows_empty_tables_and_clashing_columns(table, vocabularies):

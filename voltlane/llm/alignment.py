@@ -16,11 +16,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from voltlane.llm.encoding import SPLIT_PATTERN
 from voltlane.llm.rows import broadcast_if_small
 from voltlane.llm.words import free_unused_memory, small_batches
 from voltlane.session import new_version_path
@@ -29,16 +31,21 @@ BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
 #: Bytes of text that a task aligns at a time.
 BATCH_BYTES = 1 << 20
+#: Characters from which on a text may hold more white space in a row than the faster encoder can split.
+RANKED_CHARS = 500_000
 #: Memory that a pair of ids with its count takes in a joined table.
 PAIR_BYTES = 64
 
 COLUMNS = "doc_id {}, n_a long, n_b long, n_groups long, groups_sha256 string, a array<int>, b array<int>"
 
 
-def gallop(shorter: np.ndarray, longer: np.ndarray) -> np.ndarray:
-    """For each value of ``shorter``, the first place in ``longer`` that is not less. Both rise and end with the same value."""
+def gallop(shorter: np.ndarray, longer: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """For each value of ``shorter``, the first place in ``longer`` that is not less, searched from the ``expected`` place.
+
+    Both rise and end with the same value.
+    """
     last = len(longer) - 1
-    high = np.arange(len(shorter)) * len(longer) // max(len(shorter), 1)
+    high = np.clip(expected, 0, last)
     low = high.copy()  # everything before low is less, high is not
     step, behind = 1, np.flatnonzero(longer[high] < shorter)
     while len(behind):
@@ -62,11 +69,14 @@ def gallop(shorter: np.ndarray, longer: np.ndarray) -> np.ndarray:
     return high
 
 
-def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Ranks in ``a`` and in ``b`` of the ends that both have."""
+def common_ends(a: np.ndarray, b: np.ndarray, a_from: np.ndarray, b_from: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ranks in ``a`` and in ``b`` of the ends that both have.
+
+    ``a_from`` and ``b_from`` are the ranks at which texts begin; within a text, ends are expected at the same share of both lists.
+    """
     if len(a) > len(b):
-        return common_ends(b, a)[::-1]
-    found = gallop(a, b)
+        return common_ends(b, a, b_from, a_from)[::-1]
+    found = gallop(a, b, np.interp(np.arange(len(a)), a_from, b_from).astype(np.int64))
     same = np.flatnonzero(b[found] == a)
     return same, found[same]
 
@@ -109,13 +119,23 @@ class Aligner:
         self.tokenizer = Tokenizer.from_str(byte_level)
         self.tokenizer.encode_special_tokens = True
         self.pieces = SentencePieceProcessor(model_proto=piece_model)
-        self.a, self.b = Side(byte_level_tokens(byte_level), "|"), Side(piece_tokens(self.pieces), ";")
+        tokens = byte_level_tokens(byte_level)
+        # Ids follow the order of merges, so they serve as ranks, with which the same ids take a quarter of the time.
+        self.ranked = tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, special_tokens={},
+                                        mergeable_ranks={token: i for i, token in enumerate(tokens)})
+        self.a, self.b = Side(tokens, "|"), Side(piece_tokens(self.pieces), ";")
         self.texts = self.a.texts + self.b.texts
 
+    def byte_level_ids(self, text: str) -> list[int]:
+        """Ids of a text on side A."""
+        if len(text) < RANKED_CHARS:
+            return self.ranked.encode_ordinary(text)
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
     def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
         """Ids of both sides; none for a text whose tokens don't spell it, or that is empty."""
         spaced = [f" {t}" for t in texts]
-        a = [e.ids for e in self.tokenizer.encode_batch_fast(spaced, add_special_tokens=False)]
+        a = list(map(self.byte_level_ids, spaced))
         b = self.pieces.encode(texts, num_threads=1)
         for i, text in enumerate(spaced):
             spelled = text.encode()
@@ -128,8 +148,8 @@ class Aligner:
         a_lists, b_lists = self.encode(texts)
         a, b = (np.array([i for ids in lists for i in ids], np.int64) for lists in (a_lists, b_lists))
         # Laid end to end, the texts of a batch form two rising lists of ends; no group crosses from one text to the next.
-        a_last, b_last = common_ends(np.cumsum(self.a.sizes[a]), np.cumsum(self.b.sizes[b]))
         a_from, b_from = (np.cumsum([0, *map(len, lists)]) for lists in (a_lists, b_lists))
+        a_last, b_last = common_ends(np.cumsum(self.a.sizes[a]), np.cumsum(self.b.sizes[b]), a_from, b_from)
         links_from = np.searchsorted(a_last, a_from)
         # A group's A tokens come first, then its B tokens: each token moves back by the other side's tokens before it.
         order = np.empty(len(a) + len(b), np.int64)
