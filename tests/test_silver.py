@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute
-from voltlane.operators import silver
+from voltlane.operators import quality, silver
 from voltlane.plans.inputs import Inputs
+from voltlane.streaming import feeds
 
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
@@ -78,6 +79,37 @@ def test_dialects_and_reasons(spark):
     assert reasons == ["bad_timestamp", "empty", "missing_field", "not_json", "not_object"]
 
 
+BROKEN = ["]", "] junk", '],{"event_id":"y"}', ",", ",1", ' {"event_id":"y"}', "}", ", 1]"]
+
+
+def test_lines_with_more_than_one_value_are_rejected(spark, tmp_path):
+    # Made-up lines: a valid event, and the same with something after it, as the last line of a split array has.
+    line = '{"event_id":"x","timestamp":"2025-01-06T10:00:00Z","truck_id":"T1","firmware_trace":"],[1] ]"}'
+    raw = spark.createDataFrame([(line + end, "s", T0) for end in ["", " ", *BROKEN]], "body string, source string, received_at timestamp")
+    assert sorted(r.body for r in silver.quarantine(raw).collect()) == sorted(line + end for end in BROKEN)
+    assert {r.reason for r in silver.quarantine(raw).collect()} == {"not_json"}
+    mp = spark.createDataFrame(MAPPING, "file_name string, folder string, content string")
+    assert [r.vehicle_id for r in silver.silver_pings(raw, mp).collect()] == ["T1"]
+    kinds = raw.select(feeds.feed_kind(F.col("body")).alias("kind")).groupBy("kind").count().collect()
+    assert {r.kind: r["count"] for r in kinds} == {"truck": 2, "unknown": len(BROKEN)}
+
+
+def test_one_parse_gives_silver_and_quarantine(spark, data_dir):
+    inp = Inputs(spark, f"{data_dir}/odd")
+    expected = silver.quarantine(inp.table("telemetry_raw"))
+    assert inp.rejected().exceptAll(expected).count() == 0 and inp.rejected().count() == expected.count() > 0
+
+
+def test_landing_audit_counts(spark):
+    rows = [("event_hub/telemetry", None, "a", 10), ("event_hub/telemetry", None, "a", 4000), ("event_hub/telemetry", "empty", None, 0),
+            ("files", None, "a", 4000), ("files", "not_json", None, 5), ("files", "not_json", None, 5), ("broken", "empty", None, 1)]
+    landed = spark.createDataFrame([(s, r, e, T0, T0 + dt.timedelta(seconds=lag)) for s, r, e, lag in rows],
+                                   "source string, reason string, event_id string, ts timestamp, received_at timestamp")
+    found = {r.source: tuple(r)[1:] for r in quality.landing_quality_audit(landed).collect()}
+    # landed, invalid, valid, events, repeats, late, max_lag_s
+    assert found == {"event_hub/telemetry": (3, 1, 2, 1, 1, 1, 4000), "files": (3, 2, 1, 1, 0, 0, 4000), "broken": (1, 1, 0, 0, 0, 0, None)}
+
+
 def test_configured_silver_table_gives_same_results(spark, data_dir, tmp_path):
     from voltlane.plans import telemetry
 

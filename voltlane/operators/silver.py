@@ -11,10 +11,10 @@ and two makers' speed keys differ only in case, so a line is parsed once into a
 with per-row paths found through a broadcast join on the normalised maker name.
 
 Valid lines are deduplicated on ``event_id`` (the earliest landing wins). The
-deduplication is partitioned by ``(vehicle_id, event_hour)``: lines of one event
-share one content and therefore one vehicle and hour, and the per-vehicle
-windows use the same key. An hour bounds each partition key even when one
-vehicle sends a large share of all lines.
+deduplication is partitioned by vehicle and hour: lines of one event share one
+content and therefore both. An hour bounds each partition key even when one
+vehicle sends a large share of all lines. Invalid lines pass through the same
+job, so that silver and quarantine come from one parse of the landed lines.
 """
 
 from __future__ import annotations
@@ -84,10 +84,14 @@ def invalid_reason(text: Column, v: Column, ts: Column) -> Column:
 def parse_line(text: Column) -> Column:
     """The one JSON value that ``text`` holds, or null. More text after the value, such as a second event, is an error.
 
-    The parser alone stops after the first value; inside brackets, anything else is either invalid or a second element.
+    The parser alone stops after the first value. It therefore reads an array of the text and an end mark, which must come
+    second: a bracket or comma of the text's own would close the array early or put something else there. The mark is a hash
+    of the text, so no text can hold its own. The array is a lambda variable and so is parsed once.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return F.when(F.try_variant_get(wrapped, "$[1]", "variant").isNull(), F.try_variant_get(wrapped, "$[0]", "variant"))
+    mark = F.xxhash64(text)
+    array = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.transform(F.array(array), lambda a: F.when(
+        F.try_variant_get(a, "$[1]", "long") == mark, F.try_variant_get(a, "$[0]", "variant")))[0]
 
 
 def parse_landed(raw: DataFrame) -> DataFrame:
@@ -100,11 +104,14 @@ def parse_landed(raw: DataFrame) -> DataFrame:
     return df.withColumn("reason", invalid_reason(F.col("_text"), F.col("_v"), F.col("_ts")))
 
 
+def rejected(landed: DataFrame) -> DataFrame:
+    """The rows of parsed lines (:func:`parse_landed` or :func:`landed_pings`) that cannot become pings, with the reason."""
+    return landed.where(F.col("reason").isNotNull()).select("body", "source", "received_at", "reason")
+
+
 def quarantine(raw: DataFrame) -> DataFrame:
     """Landed rows that cannot become pings, with the reason; repeats kept."""
-    return parse_landed(raw).where(F.col("reason").isNotNull()).select(
-        "body", "source", "received_at", "reason"
-    )
+    return rejected(parse_landed(raw))
 
 
 def alert_code_list(v: Column) -> Column:
@@ -145,10 +152,9 @@ def normalize_oem(parsed: DataFrame, aliases: DataFrame) -> DataFrame:
     ).drop("_oem_norm", "oem_name", "soc_key", "speed_key", "energy_key")
 
 
-def parsed_pings(raw: DataFrame, mapping_files: DataFrame) -> DataFrame:
-    """Valid landed rows as typed pings, before deduplication (one row per landing)."""
-    landed = parse_landed(raw).where(F.col("reason").isNull())
-    df = normalize_oem(landed, mapping.oem_aliases(mapping_files))
+def landed_pings(raw: DataFrame, mapping_files: DataFrame) -> DataFrame:
+    """Every landed row as a typed ping, parsed once; ``reason`` is null for valid ones."""
+    df = normalize_oem(parse_landed(raw), mapping.oem_aliases(mapping_files))
     v = F.col("_v")
     cols = [
         field(v, "event_id").alias("event_id"),
@@ -167,6 +173,7 @@ def parsed_pings(raw: DataFrame, mapping_files: DataFrame) -> DataFrame:
         "source",
         "received_at",
         "body",
+        "reason",
     ]
     cols += [field(v, c).alias(c) for c in _STRING_FIELDS]
     cols += [field(v, c, "double").alias(c) for c in _DOUBLE_FIELDS]
@@ -174,28 +181,30 @@ def parsed_pings(raw: DataFrame, mapping_files: DataFrame) -> DataFrame:
         "event_hour", hour_floor(F.col("ts")))
 
 
-def dedupe_pings(pings: DataFrame) -> DataFrame:
-    """One row per event_id, the earliest landing (then source, then line hash) winning.
+def parsed_pings(raw: DataFrame, mapping_files: DataFrame) -> DataFrame:
+    """Valid landed rows as typed pings, before deduplication (one row per landing)."""
+    return landed_pings(raw, mapping_files).where(F.col("reason").isNull()).drop("reason")
+
+
+def deduped_landings(landed: DataFrame, with_body: bool = True) -> DataFrame:
+    """:func:`landed_pings` with one row per valid event_id: the earliest landing (then source, then line hash).
 
-    Rows are first hash-partitioned by ``(vehicle_id, event_hour)``; the
-    deduplication window and every later per-vehicle window need no further
-    exchange.
+    Invalid rows all stay. One exchange by vehicle and hour serves the window; invalid rows, which may have neither, are
+    spread by a hash. Without ``with_body`` only invalid rows take their line along.
     """
-    w = Window.partitionBy("vehicle_id", "event_hour", "event_id").orderBy("received_at", "source", "_line_hash")
-    # The tie-break hash is computed before the exchange, so the raw line is
-    # only shuffled when a caller keeps it.
-    return (
-        pings.withColumn("_line_hash", F.xxhash64("body"))
-        .repartition("vehicle_id", "event_hour")
-        .withColumn("_rank", F.row_number().over(w))
-        .where(F.col("_rank") == 1)
-        .drop("_rank", "_line_hash")
-    )
+    invalid = F.col("reason").isNotNull()
+    spread = F.when(invalid, F.xxhash64("body", "source", "received_at").cast("string")).otherwise(F.col("vehicle_id"))
+    w = Window.partitionBy("_spread", "event_hour", "event_id").orderBy("received_at", "source", "_line_hash")
+    rows = landed.withColumn("_line_hash", F.xxhash64("body")).withColumn("_spread", spread)
+    if not with_body:
+        rows = rows.withColumn("body", F.when(invalid, F.col("body")))
+    return (rows.repartition("_spread", "event_hour").withColumn("_rank", F.row_number().over(w))
+            .where((F.col("_rank") == 1) | invalid).drop("_rank", "_line_hash", "_spread"))
 
 
 def silver_pings(raw: DataFrame, mapping_files: DataFrame) -> DataFrame:
     """Deduplicated silver pings with the working columns ``event_date``, ``event_hour`` and ``body``."""
-    return dedupe_pings(parsed_pings(raw, mapping_files))
+    return deduped_landings(landed_pings(raw, mapping_files)).where(F.col("reason").isNull()).drop("reason")
 
 
 def silver_columns(pings: DataFrame) -> DataFrame:

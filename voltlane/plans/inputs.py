@@ -69,18 +69,24 @@ class Inputs:
             self._cache[key] = df.withColumn("event_date", F.col("event_date").cast("date")).withColumn(
                 "event_hour", hour_floor(F.col("ts")))
             return self._cache[key]
+        self._cache[key] = self._landed(with_body).where("valid = 1").drop("valid", "reason", *[] if with_body else ["body"])
+        return self._cache[key]
+
+    def rejected(self) -> DataFrame:
+        """Landed rows that cannot become pings, from the same parse as :meth:`silver`."""
+        return silver.rejected(self._landed(False).where("valid = 0"))
+
+    def _landed(self, with_body: bool) -> DataFrame:
+        """The table of all landed lines, typed and deduplicated, with valid and invalid ones in separate folders."""
         shared = (self.spark.sparkContext.applicationId, self.root, with_body, self.fingerprint())
         path = _SILVER_TABLES.get(shared)
         df = read_or_none(self.spark, path) if path else None
         if df is None:
-            built = silver.silver_pings(self.table("telemetry_raw"), self.mapping)
-            if not with_body:
-                built = built.drop("body")
+            landed = silver.deduped_landings(silver.landed_pings(self.table("telemetry_raw"), self.mapping), with_body)
             path = new_version_path(self.spark, "work/silver")
-            built.write.parquet(path)
+            landed.withColumn("valid", F.col("reason").isNull().cast("int")).write.partitionBy("valid").parquet(path)
             _SILVER_TABLES[shared] = path
             df = self.spark.read.parquet(path)
-        self._cache[key] = df
         return df
 
     def pings(self, with_body: bool = False) -> DataFrame:

@@ -22,7 +22,7 @@ def telemetry_silver(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
     raw = inp.table("telemetry_raw")
     write_table(raw.withColumn("landed_date", utc_date(F.col("received_at"))), "telemetry_bronze", ["landed_date"])
-    write_table(silver.quarantine(raw), "telemetry_quarantine")
+    write_table(inp.rejected(), "telemetry_quarantine")
     out = write_table(inp.silver(from_landed=True).select(*silver.SILVER_COLUMNS, "event_date"), "telemetry_silver",
                       ["event_date", "vehicle_type"])
     # Point later jobs at this table with the session setting voltlane.silver.path.
@@ -149,13 +149,9 @@ def volume_completeness(spark: SparkSession, root: str) -> DataFrame:
 
 def landing_quality_audit(spark: SparkSession, root: str) -> DataFrame:
     """Invalid, redelivered and late lines per landing source."""
-    inp = Inputs(spark, root)
-    raw = inp.table("telemetry_raw")
-    landed = silver.parse_landed(raw)
-    valid = landed.where(F.col("reason").isNull()).select(
-        "source", "received_at", F.col("_ts").alias("ts"), silver.field(F.col("_v"), "event_id").alias("event_id"))
-    bad = landed.where(F.col("reason").isNotNull()).select("source")
-    return quality.landing_quality_audit(valid, bad, raw)
+    landed = silver.parse_landed(Inputs(spark, root).table("telemetry_raw"))
+    return quality.landing_quality_audit(landed.select(
+        "source", "received_at", "reason", F.col("_ts").alias("ts"), silver.field(F.col("_v"), "event_id").alias("event_id")))
 
 
 def approx_distinct_vehicles(spark: SparkSession, root: str) -> DataFrame:

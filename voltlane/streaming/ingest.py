@@ -41,10 +41,10 @@ def unseen(batch: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
 def ingest_batch(batch: DataFrame, batch_id: int, mapping_files: DataFrame, silver_path: str,
                  quarantine_path: str) -> None:
     """Quarantine invalid lines and insert the batch's unseen events into silver."""
-    landed = batch.persist()
+    landed = silver.landed_pings(batch, mapping_files).persist()
     try:
-        write_batch(silver.quarantine(landed), quarantine_path, batch_id)
-        pings = earliest_landing(silver.parsed_pings(landed, mapping_files))
+        write_batch(silver.rejected(landed), quarantine_path, batch_id)
+        pings = earliest_landing(landed.where("reason is null"))
         new = unseen(pings, silver_path, batch_id)
         write_batch(new.select(*silver.SILVER_COLUMNS, "event_date"), silver_path, batch_id, ("event_date",))
     finally:
