@@ -49,8 +49,13 @@ def budget_prefix(df: DataFrame, group: str, size: str, budget: int) -> DataFram
     row that does not fit. The cut is found on day totals, then on hour totals
     inside the cut day, and only the rows of the cut hour are ordered one by
     one; the rest is aggregated. Adds ``prefix_bytes`` (running total) to the
-    kept rows.
+    kept rows. Rows without a ``group`` form a group of their own.
     """
+    known = df.withColumn("_group", F.struct(group))  # joins match a struct that holds a null, not a null itself
+    return _budget_prefix(known, "_group", size, budget).drop("_group")
+
+
+def _budget_prefix(df: DataFrame, group: str, size: str, budget: int) -> DataFrame:
     d = df.withColumn("_day", F.floor(F.unix_seconds("ts") / 86400)).withColumn(
         "_hour", F.floor(F.unix_seconds("ts") / 3600))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltlane import params as P
@@ -94,6 +94,34 @@ def trip_segments(pings: DataFrame) -> DataFrame:
     )
 
 
+def driver_hours(trips: DataFrame) -> DataFrame:
+    """Per driver and UTC day, the seconds covered by trips, and by trips of two or more vehicles at once.
+
+    Trips are split at midnight and turned into marks where driving begins (+1) and ends (-1). A first sweep joins the
+    overlapping trips of one vehicle, a second counts the vehicles driven at each time. Both run over one driver's day.
+    """
+    t = trips.where("driver_id is not null and end_ts > start_ts").select(
+        "driver_id", "vehicle_id", F.unix_seconds("start_ts").alias("_from"), F.unix_seconds("end_ts").alias("_to"))
+    t = t.where("_to > _from").withColumn("_day", F.explode(F.sequence(F.floor(F.col("_from") / 86400), F.floor((F.col("_to") - 1) / 86400))))
+    marks = t.select("driver_id", "vehicle_id", "_day", F.explode(F.array(
+        F.struct(F.greatest("_from", F.col("_day") * 86400).alias("_at"), F.lit(1).alias("_step")),
+        F.struct(F.least("_to", (F.col("_day") + 1) * 86400).alias("_at"), F.lit(-1).alias("_step")))).alias("_m")).select("*", "_m.*")
+    day = ["driver_id", "_day"]
+    by_vehicle = Window.partitionBy(*day, "vehicle_id").orderBy("_at")
+    driven = marks.groupBy(*day, "vehicle_id", "_at").agg(F.sum("_step").alias("_step")).withColumn(
+        "_on", (F.sum("_step").over(by_vehicle) > 0).cast("int"))
+    turns = driven.withColumn("_turn", F.col("_on") - F.coalesce(F.lag("_on").over(by_vehicle), F.lit(0)))
+    by_day = Window.partitionBy(*day).orderBy("_at")
+    spans = turns.groupBy(*day, "_at").agg(F.sum("_turn").alias("_turn"), F.collect_set("vehicle_id").alias("_seen")).select(
+        *day, "_seen", F.sum("_turn").over(by_day).alias("_vehicles"), (F.lead("_at").over(by_day) - F.col("_at")).alias("_s"))
+
+    def seconds(least):
+        return F.sum(F.when(F.col("_vehicles") >= least, F.col("_s")).otherwise(0)).cast("long")
+    return spans.groupBy(*day).agg(seconds(1).alias("driving_s"), seconds(2).alias("double_booked_s"),
+                                   F.size(F.array_distinct(F.flatten(F.collect_list("_seen")))).cast("long").alias("vehicles")).select(
+        "driver_id", F.date_from_unix_date(F.col("_day").cast("int")).alias("date"), "driving_s", "double_booked_s", "vehicles")
+
+
 def sequence_ids(sessions: DataFrame, start: int = 0, prefix: str = "CHG-") -> DataFrame:
     """Dense ids in (start_ts, vehicle_id, session_id) order, continuing after ``start``."""
     s = sessions.select("vehicle_id", "session_id", "start_ts")

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltlane import params as P
 from voltlane.functions.nulls import greatest_known, least_known
-from voltlane.functions.timecols import hour_floor, utc_date, utc_hour
+from voltlane.functions.timecols import hour_floor, utc_hour
 from voltlane.operators.sequence import with_carry_forward
 
+#: What a ping takes over from its ledger leg.
+LEG_FIELDS = ("dispatch_id", "shipment_id", "customer_id", "leg_dispatched_at")
+
+
 def _order():
     return F.struct("ts", "event_id")
 
@@ -92,55 +98,48 @@ def merge_saved_state(vehicles: DataFrame, saved: DataFrame, default_soc: float
     )
 
 
-def attach_leg(pings: DataFrame, ledger: DataFrame) -> DataFrame:
+def attach_leg(pings: DataFrame, ledger: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Give each ping the leg with dispatched_at <= ts <= actual_arrival_at (open legs unbounded).
 
-    Closed legs are exploded over the UTC days they span and joined on
-    (vehicle_id, day) with the interval condition: a bucketed range join whose
-    work is bounded by legs per vehicle-day. Open legs are carried forward along
-    the vehicle's series (legs before pings at equal times). The latest
-    dispatched_at, then the greatest dispatch_id, wins.
+    The latest dispatched_at, then the greatest dispatch_id, wins. Finished legs are listed under each UTC hour they span, a
+    few per vehicle and hour, and open legs are carried forward along the vehicle's series (legs before pings at equal
+    times). Both steps use (vehicle, hour), so the pings are shuffled once. ``keep`` names further columns to return.
     """
-    leg_cols = ["dispatch_id", "shipment_id", "customer_id", "dispatched_at"]
-    closed = ledger.where(F.col("actual_arrival_at").isNotNull() & (F.col("actual_arrival_at") >= F.col("dispatched_at")))
-    closed = closed.select(
-        "vehicle_id", *[F.col(c).alias("_l_" + c) for c in leg_cols], F.col("actual_arrival_at").alias("_l_end"),
-        F.explode(F.sequence(utc_date(F.col("dispatched_at")), utc_date(F.col("actual_arrival_at")))).alias("event_date"))
-    p = pings.select("event_id", "vehicle_id", "event_date", "event_hour", "ts")
-    hits = p.join(closed, ["vehicle_id", "event_date"]).where(
-        (F.col("_l_dispatched_at") <= F.col("ts")) & (F.col("ts") <= F.col("_l_end")))
-    best_closed = hits.groupBy("event_id").agg(F.max_by(
-        F.struct(*[F.col("_l_" + c).alias(c) for c in leg_cols]),
-        F.struct("_l_dispatched_at", "_l_dispatch_id")).alias("_closed"))
-
-    open_legs = ledger.where(F.col("actual_arrival_at").isNull()).select(
-        "vehicle_id", F.col("dispatched_at").alias("ts"), utc_date(F.col("dispatched_at")).alias("event_date"),
-        hour_floor(F.col("dispatched_at")).alias("event_hour"),
-        F.lit(0).alias("_kind"), F.col("dispatch_id").alias("_tie"),
-        F.struct(*leg_cols).alias("_open_leg"), F.lit(None).cast("string").alias("event_id"))
-    marks = p.select("vehicle_id", "ts", "event_date", "event_hour", F.lit(1).alias("_kind"),
-                     F.col("event_id").alias("_tie"),
-                     F.lit(None).cast(open_legs.schema["_open_leg"].dataType).alias("_open_leg"), "event_id")
-    both = with_carry_forward(open_legs.unionByName(marks), F.col("_open_leg"), "_open",
-                              order=("ts", "_kind", "_tie"))
-    best_open = both.where(F.col("_kind") == 1).select("event_id", "_open")
-    df = p.join(best_closed, "event_id", "left").join(best_open, "event_id", "left")
-    pick = F.when(F.col("_closed").isNull(), F.col("_open")).when(F.col("_open").isNull(), F.col("_closed")) \
-            .when(F.struct(F.col("_open.dispatched_at"), F.col("_open.dispatch_id"))
-                  > F.struct(F.col("_closed.dispatched_at"), F.col("_closed.dispatch_id")), F.col("_open")) \
-            .otherwise(F.col("_closed"))
-    return df.select("event_id", "vehicle_id", "event_date", "ts", pick.alias("_leg")).select(
-        "event_id", "vehicle_id", "event_date", "ts", F.col("_leg.dispatch_id").alias("dispatch_id"),
-        F.col("_leg.shipment_id").alias("shipment_id"), F.col("_leg.customer_id").alias("customer_id"),
-        F.col("_leg.dispatched_at").alias("leg_dispatched_at"))
-
-
-def route_position(attributed: DataFrame, pings: DataFrame, ledger: DataFrame, depots: DataFrame) -> DataFrame:
+    leg = F.struct(F.col("dispatched_at").alias("leg_dispatched_at"), "dispatch_id", "shipment_id", "customer_id")
+    hours = [F.floor(F.unix_seconds(c) / 3600) for c in ("dispatched_at", "actual_arrival_at")]
+    finished = ledger.where(F.col("actual_arrival_at") >= F.col("dispatched_at")).select(
+        "vehicle_id", F.struct(leg.alias("leg"), F.col("actual_arrival_at").alias("until")).alias("leg"), F.explode(F.sequence(*hours)).alias("_hour"))
+    finished = finished.groupBy("vehicle_id", F.timestamp_seconds(F.col("_hour") * 3600).alias("event_hour")).agg(F.collect_list("leg").alias("_finished"))
+    columns = list(dict.fromkeys(["event_id", "vehicle_id", "event_date", "event_hour", "ts", *keep]))
+    p = pings.select(*columns).join(finished, ["vehicle_id", "event_hour"], "left").withColumn("_finished", F.array_max(F.transform(
+        F.filter("_finished", lambda f: (f.leg.leg_dispatched_at <= F.col("ts")) & (F.col("ts") <= f.until)), lambda f: f.leg)))
+    started = ledger.where(F.col("actual_arrival_at").isNull()).select(
+        "vehicle_id", hour_floor(F.col("dispatched_at")).alias("event_hour"), F.col("dispatched_at").alias("ts"),
+        F.lit(0).alias("_kind"), F.col("dispatch_id").alias("_tie"), leg.alias("_started"))
+    both = p.withColumns({"_kind": F.lit(1), "_tie": F.col("event_id")}).unionByName(started, allowMissingColumns=True)
+    both = with_carry_forward(both, F.col("_started"), "_open", order=("ts", "_kind", "_tie")).where("_kind = 1")
+    both = both.withColumn("_leg", F.greatest("_finished", "_open"))
+    return both.select(*columns, *[F.col(f"_leg.{c}").alias(c) for c in LEG_FIELDS])
+
+
+def odometer_at_dispatch(pings: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per leg (``dispatch_id``), the odometer ``start_km`` of its vehicle's first ping at or after the dispatch.
+
+    Pings and legs are walked back in time, hour by hour, so that the value last seen is the next one in time.
+    """
+    at = -F.unix_micros("ts")
+    seen = pings.groupBy("vehicle_id", at.alias("_at")).agg(F.min_by(F.struct("cumulative_distance_km"), "event_id").alias("_seen"))
+    legs = ledger.select("vehicle_id", (-F.unix_micros("dispatched_at")).alias("_at"), "dispatch_id", F.lit(1).alias("_kind"))
+    both = seen.withColumn("_kind", F.lit(0)).unionByName(legs, allowMissingColumns=True)
+    both = both.withColumn("_hour", F.floor(F.col("_at") / 3_600_000_000))
+    both = with_carry_forward(both, F.col("_seen"), "_next", bucket="_hour", order=("_at", "_kind"))
+    return both.where("_kind = 1").select("dispatch_id", F.col("_next.cumulative_distance_km").alias("start_km"))
+
+
+def route_position(pings: DataFrame, ledger: DataFrame, depots: DataFrame) -> DataFrame:
     """Straight-line position between the leg's depots by distance done; repairs (0, 0) fixes."""
-    p = pings.select("event_id", "route_id", "cumulative_distance_km", "latitude", "longitude")
-    a = attributed.where(F.col("dispatch_id").isNotNull()).join(p, "event_id")
-    start_km = a.groupBy("dispatch_id").agg(
-        F.min_by("cumulative_distance_km", F.struct("ts", "event_id")).alias("_start_km"))
+    a = attach_leg(pings, ledger, ["route_id", "cumulative_distance_km", "latitude", "longitude"]).where("dispatch_id is not null")
+    start_km = odometer_at_dispatch(pings, ledger)
     legs = ledger.select("dispatch_id", "planned_distance_km", "origin_depot_id", "dest_depot_id")
     d = depots.select("depot_id", "latitude", "longitude")
     o = F.broadcast(d.select(F.col("depot_id").alias("origin_depot_id"), F.col("latitude").alias("_olat"),
@@ -149,7 +148,7 @@ def route_position(attributed: DataFrame, pings: DataFrame, ledger: DataFrame, d
                              F.col("longitude").alias("_dlon")))
     df = a.where(F.col("route_id").isNotNull()).join(start_km, "dispatch_id", "left").join(legs, "dispatch_id", "left") \
           .join(o, "origin_depot_id", "left").join(t, "dest_depot_id", "left")
-    done = F.col("cumulative_distance_km") - F.col("_start_km")
+    done = F.col("cumulative_distance_km") - F.col("start_km")
     planned = F.col("planned_distance_km")
     progress = F.when(planned != 0, least_known(greatest_known(done / planned, F.lit(0.0)), F.lit(1.0)))
     elat = F.col("_olat") + (F.col("_dlat") - F.col("_olat")) * progress

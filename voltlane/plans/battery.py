@@ -158,6 +158,19 @@ def route_weather_efficiency(spark: SparkSession, root: str) -> DataFrame:
 
 
 
+def charging_window_savings(spark: SparkSession, root: str) -> DataFrame:
+    """What each charging session would have saved in the cheapest equally long window of its stay."""
+    inp = Inputs(spark, root)
+    pings, v = inp.pings(), _vehicles(inp)
+    return grid.charging_window_savings(sessions.charge_sessions(pings, v), sessions.trip_segments(pings), pings, v,
+                                        mapping.depots(inp.mapping), mapping.tariffs(inp.mapping))
+
+
+def driver_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Driving time per driver and day, and time booked on several vehicles at once."""
+    return sessions.driver_hours(sessions.trip_segments(Inputs(spark, root).pings()))
+
+
 def depot_energy_demand(spark: SparkSession, root: str) -> DataFrame:
     """Hourly grid energy drawn per home depot by charging, against installed charger power."""
     inp = Inputs(spark, root)

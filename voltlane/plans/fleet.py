@@ -127,7 +127,7 @@ def route_position(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
     pings = inp.pings()
     lg = _ledger(inp)
-    return state.route_position(state.attach_leg(pings, lg), pings, lg, mapping.depots(inp.mapping))
+    return state.route_position(pings, lg, mapping.depots(inp.mapping))
 
 
 def latest_state(spark: SparkSession, root: str) -> DataFrame:

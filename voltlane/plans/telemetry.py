@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from voltlane import params as P
 from voltlane.functions.timecols import utc_date
-from voltlane.operators import activity, alerts, metrics, quality, series, silver
+from voltlane.operators import activity, alerts, fields, mart, metrics, quality, series, silver
 from voltlane.operators.dimensions import vehicle_dimension
 from voltlane.operators.numbering import budget_prefix
 from voltlane.operators.render import render_payload
 from voltlane.plans.inputs import Inputs
+from voltlane.session import new_version_path
 from voltlane.sources import mapping
 from voltlane.sources.sinks import write_lines, write_table
 
@@ -190,6 +191,22 @@ def render_oem_payload(spark: SparkSession, root: str) -> DataFrame:
     return render_payload(pings, mapping.oem_aliases(inp.mapping))
 
 
+def payload_field_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Every JSON field that each maker sends, with type and frequency, and mapped fields that never come."""
+    inp = Inputs(spark, root)
+    return fields.field_profile(inp.silver(with_body=True), mapping.oem_aliases(inp.mapping))
+
+
+def daily_mart_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Daily distance and energy per vehicle, kept current landing day by landing day."""
+    inp = Inputs(spark, root)
+    pings = inp.pings()
+    path = new_version_path(spark, "daily_mart")
+    for day in mart.landing_days(pings):
+        mart.refresh_mart(pings, day, path)
+    return mart.current_mart(spark, path).select(*mart.MART_COLUMNS)
+
+
 def archive_by_family(spark: SparkSession, root: str) -> DataFrame:
     """Silver pings written as one dataset per vehicle family, with what each holds."""
     inp = Inputs(spark, root)
@@ -211,7 +228,7 @@ def byte_budget_export(spark: SparkSession, root: str, budget: int = P.FILE_BYTE
     totals = pings.groupBy("vehicle_type").agg(F.count(F.lit(1)).alias("rows_total"))
     k = kept.groupBy("vehicle_type").agg(F.count(F.lit(1)).alias("rows_kept"), F.sum("_bytes").alias("bytes_kept"),
                                           F.max("ts").alias("last_ts_kept"))
-    out = totals.join(k, "vehicle_type", "left")
-    return out.select("vehicle_type", F.coalesce("rows_kept", F.lit(0)).cast("long").alias("rows_kept"),
+    out = totals.join(k, totals["vehicle_type"].eqNullSafe(k["vehicle_type"]), "left")
+    return out.select(totals["vehicle_type"], F.coalesce("rows_kept", F.lit(0)).cast("long").alias("rows_kept"),
                       F.coalesce("bytes_kept", F.lit(0)).cast("long").alias("bytes_kept"), "rows_total",
                       "last_ts_kept")

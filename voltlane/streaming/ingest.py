@@ -11,8 +11,11 @@ that replays a batch rewrites the same output.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from voltlane.operators import silver
 from voltlane.streaming.common import hub_stream, landed_stream, read_or_none, run_available, write_batch
@@ -51,6 +54,27 @@ def ingest_batch(batch: DataFrame, batch_id: int, mapping_files: DataFrame, silv
         landed.unpersist()
 
 
+def start_ingest(lines: DataFrame, mapping_files: DataFrame, out_dir: str, since: datetime | None = None, **trigger) -> StreamingQuery:
+    """Start the ingest over a stream of landed lines and return the running query.
+
+    ``trigger`` is Spark's, such as ``processingTime="10 seconds"``; without one the query ends with the input. It runs until
+    the caller stops it, and when started again on the same ``out_dir`` goes on where it stopped. With ``since`` (a time with
+    zone), lines that landed at or before it count as never sent: an event delivered before and again after it appears with
+    the later landing. Start a new ``out_dir`` for another ``since``.
+    """
+    if since is not None:
+        lines = lines.where(F.col("received_at") > F.lit(since))
+    mf = mapping_files.persist()
+    return (lines.writeStream
+            .foreachBatch(lambda df, bid: ingest_batch(df, bid, mf, f"{out_dir}/silver", f"{out_dir}/quarantine"))
+            .option("checkpointLocation", f"{out_dir}/checkpoint").trigger(**trigger or {"availableNow": True}).start())
+
+
+def ingested(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Silver pings that the ingest into ``out_dir`` has written so far, also while it runs; needs one batch at least."""
+    return spark.read.parquet(f"{out_dir}/silver").drop("batch_id")
+
+
 def live_telemetry_stream(spark: SparkSession, landing_path: str | None, mapping_files: DataFrame, out_dir: str,
                           source: str | None = "event_hub/telemetry",
                           max_files_per_trigger: int | None = 1,
@@ -68,13 +92,8 @@ def live_telemetry_stream(spark: SparkSession, landing_path: str | None, mapping
         stream = landed_stream(spark, landing_path, max_files_per_trigger)
     if source is not None:
         stream = stream.where(F.col("source") == source)
-    mf = mapping_files.persist()
-    q = (stream.writeStream
-         .foreachBatch(lambda df, bid: ingest_batch(df, bid, mf, f"{out_dir}/silver", f"{out_dir}/quarantine"))
-         .option("checkpointLocation", f"{out_dir}/checkpoint")
-         .trigger(availableNow=True).start())
-    run_available(q)
-    return spark.read.parquet(f"{out_dir}/silver").drop("batch_id")
+    run_available(start_ingest(stream, mapping_files, out_dir))
+    return ingested(spark, out_dir)
 
 
 def live_columns(silver_rows: DataFrame) -> DataFrame:
