@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,3 +45,26 @@ def read_keyed_json(spark: SparkSession, path: str, key_col: str = "entry_name")
     inner = F.from_json(F.element_at(F.map_values(top), 1), STR_MAP)
     rooted = (F.size(top) == 1) & inner.isNotNull() & F.forall(F.map_values(inner), lambda v: v.startswith("{"))
     return text.select(F.explode(F.when(rooted, inner).otherwise(top)).alias(key_col, "entry_json"))
+
+
+def list_files(spark: SparkSession, root: str) -> list[tuple[str, str]]:
+    """The (folder, file) pairs below ``root``, in whatever store it is. A feed in several parts is a folder and counts as one file."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/*/*")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    return [(f.getPath().getParent().getName(), f.getPath().getName()) for f in found or []]
+
+
+def _at(df: DataFrame, folder: str, file: str) -> DataFrame:
+    return df.select(F.lit(folder).alias("folder"), F.lit(file).alias("file"), F.col("value").alias("body"))
+
+
+def read_whole_files(spark: SparkSession, root: str, files: list[tuple[str, str]]) -> DataFrame:
+    """Each of the (folder, file) pairs below ``root`` as one row with its text as ``body``."""
+    empty = spark.createDataFrame([], "folder string, file string, body string")
+    return reduce(DataFrame.union, [_at(spark.read.text(f"{root}/{folder}/{file}", wholetext=True), folder, file) for folder, file in files], empty)
+
+
+def read_feeds(spark: SparkSession, root: str, files: list[tuple[str, str]]) -> DataFrame:
+    """The lines of each of the (folder, file) pairs below ``root`` as ``body``, broken and blank ones too."""
+    empty = spark.createDataFrame([], "folder string, file string, body string")
+    return reduce(DataFrame.union, [_at(spark.read.text(f"{root}/{folder}/{file}"), folder, file) for folder, file in files], empty)
