@@ -15,7 +15,8 @@ def _pings(spark, *minutes, codes=(CODE,)):
 
 
 def _signals(spark, out):
-    rows = faults.fault_signals(spark, out).collect()
+    rows = faults.sent_signals(spark, out).collect()
+    assert sorted(rows) == sorted(faults.fault_signals(spark, out).collect())
     assert all((r.vehicle_id, r.code) == ("v1", CODE) for r in rows)
     return sorted((r.kind, (r.ts.astimezone(timezone.utc) - START) // timedelta(minutes=1)) for r in rows)
 
@@ -33,6 +34,22 @@ def test_late_report_joins_two_episodes(spark, tmp_path):
         assert _signals(spark, out) == expected
 
 
+def test_signals_go_out_with_the_batch_that_brings_them_about(spark, tmp_path):
+    out = str(tmp_path)
+
+    def sent(batch_id, pings):
+        faults.monitor_batch(pings, batch_id, out)
+        rows = spark.read.parquet(f"{out}/signals").where(f"batch_id = {batch_id}").collect()
+        return sorted((r.holds, r.kind, (r.ts.astimezone(timezone.utc) - START) // timedelta(minutes=1)) for r in rows)
+
+    assert sent(0, _pings(spark, 0, 5, 20)) == [(True, "heartbeat", 20), (True, "onset", 0)]
+    assert sent(1, _pings(spark, 79, codes=None)) == []  # the timeout has not passed yet
+    assert sent(2, _pings(spark, 80, codes=())) == [(True, "clear", 80)]
+    assert sent(3, _pings(spark, 500, codes=None)) == []
+    assert sent(4, _pings(spark, 70)) == [(False, "clear", 80), (True, "clear", 130), (True, "heartbeat", 70)]
+    assert _signals(spark, out) == [("clear", 130), ("heartbeat", 20), ("heartbeat", 70), ("onset", 0)]
+
+
 def test_monitor_runs_until_stopped(spark, tmp_path):
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     _pings(spark, 0, 5).coalesce(1).write.parquet(landing)

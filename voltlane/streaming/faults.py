@@ -8,9 +8,15 @@ after its last report, once the vehicle has sent a ping at or after that
 instant. No ping is dropped for lateness, and a replayed batch rewrites its
 own output.
 
-``out_dir`` holds ``reports/`` (latching reports by event date), ``episodes/``
-(each episode's latest batch counts; one without ``last_ts`` was merged into
-another), ``last_pings/`` and ``checkpoint/``.
+Signals go out with the batch that brings them about: an onset or heartbeat
+with its report, a clear as soon as the vehicle's own time has passed the
+timeout. That time is its latest ping, so a vehicle that is offline keeps its
+faults. A late report can also take signals back.
+
+``out_dir`` holds ``signals/`` (what each batch sends and takes back),
+``reports/`` (latching reports by event date), ``episodes/`` (each episode's
+latest batch counts; one without ``last_ts`` was merged into another),
+``last_pings/`` and ``checkpoint/``.
 """
 
 from __future__ import annotations
@@ -101,14 +107,50 @@ def monitor_batch(pings: DataFrame, batch_id: int, out_dir: str, gap_s: int = P.
     if touched is not None:
         rebuilt = touched.select(*EPISODE_KEY).join(rebuilt, EPISODE_KEY, "full")
     write_batch(rebuilt, f"{out_dir}/episodes", batch_id)
+    _send_signals(spark, batch_id, out_dir, before, touched, gap_s)
+
+
+def _send_signals(spark: SparkSession, batch_id: int, out_dir: str, before: DataFrame | None, touched: DataFrame | None, gap_s: int) -> None:
+    """Write the signals that hold after the batch but not before it, and those that no longer hold.
+
+    Only episodes that the batch touched, or that were still open and whose vehicle sent a ping, can have any.
+    """
+    pings = spark.read.parquet(f"{out_dir}/last_pings").where(F.col("batch_id") <= batch_id)
+    last = pings.groupBy("vehicle_id").agg(F.max("last_ping_ts").alias("last_ping_ts"), F.max("batch_id").alias("_batch"),
+                                           F.max(F.when(F.col("batch_id") < batch_id, F.col("last_ping_ts"))).alias("_before"))
+    last = last.where(F.col("_batch") == batch_id)
+    rebuilt = spark.read.parquet(f"{out_dir}/episodes").where((F.col("batch_id") == batch_id) & F.col("last_ts").isNotNull()).drop("batch_id")
+    now = _signals(rebuilt, last, gap_s)
+    was = spark.createDataFrame([], OUTPUT_SCHEMA)
+    if before is not None:
+        earlier = last.select("vehicle_id", F.col("_before").alias("last_ping_ts"))
+        same = before.join(touched, EPISODE_KEY, "left_anti").join(earlier, "vehicle_id")
+        still_open = same.where(_seconds_after("last_ts", gap_s) > F.col("last_ping_ts")).drop("last_ping_ts")
+        was = _signals(before.join(touched, EPISODE_KEY, "left_semi").unionByName(still_open), earlier, gap_s)
+        now = now.union(_signals(still_open, last, gap_s))
+    sent, taken_back = now.exceptAll(was), was.exceptAll(now)
+    write_batch(sent.withColumn("holds", F.lit(True)).union(taken_back.withColumn("holds", F.lit(False))), f"{out_dir}/signals", batch_id)
+
+
+def sent_signals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Onset, heartbeat and clear rows sent so far and not taken back."""
+    rows = read_or_none(spark, f"{out_dir}/signals")
+    if rows is None:
+        return spark.createDataFrame([], OUTPUT_SCHEMA)
+    return latest_per_key(rows, ["vehicle_id", "code", "kind", "ts"]).where("holds").drop("holds")
 
 
 def fault_signals(spark: SparkSession, out_dir: str, gap_s: int = P.EPISODE_GAP_S) -> DataFrame:
-    """Onset, heartbeat and clear rows of all episodes as the monitor knows them now."""
+    """Onset, heartbeat and clear rows worked out anew from all episodes; the same as :func:`sent_signals`."""
     episodes = current_episodes(spark, out_dir)
     if episodes is None:
         return spark.createDataFrame([], OUTPUT_SCHEMA)
     last = spark.read.parquet(f"{out_dir}/last_pings").groupBy("vehicle_id").agg(F.max("last_ping_ts").alias("last_ping_ts"))
+    return _signals(episodes, last, gap_s)
+
+
+def _signals(episodes: DataFrame, last: DataFrame, gap_s: int) -> DataFrame:
+    """Signals of ``episodes``, given each vehicle's ``last_ping_ts``."""
     clear = _seconds_after("last_ts", gap_s)
     signal = [F.struct(F.lit("onset").alias("kind"), F.col("onset_ts").alias("ts")),
               F.when(clear <= F.col("last_ping_ts"), F.struct(F.lit("clear").alias("kind"), clear.alias("ts")))]
@@ -126,9 +168,9 @@ def start_fault_monitor(pings: DataFrame, out_dir: str, gap_s: int = P.EPISODE_G
 
 
 def stream_fault_monitor(spark: SparkSession, pings_path: str, out_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Run the monitor over all ping files at ``pings_path``; return the signals known then."""
+    """Run the monitor over all ping files at ``pings_path``; return the signals that hold then."""
     reader = spark.readStream.schema(spark.read.parquet(pings_path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     run_available(start_fault_monitor(reader.parquet(pings_path), out_dir))
-    return fault_signals(spark, out_dir)
+    return sent_signals(spark, out_dir)
