@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from voltlane.functions.timecols import hour_floor, utc_date
-from voltlane.operators import delays, state
+from voltlane.operators import delays, series, state
 from voltlane.operators.ledger import LEDGER_COLUMNS
 from pyspark.sql import functions as F
 
@@ -54,6 +54,16 @@ def test_route_position_counts_from_the_first_ping_after_dispatch(spark, tables)
     assert found == {"p1": ("a", 0.0, 0.0, 10.0, 1.0, 1.0), "p2": ("c", 0.0, 0.0, 10.0, 1.0, 1.0), "p3": ("b", 0.5, 5.0, 20.0, 5.0, 20.0)}
 
 
+def test_leg_actuals_leave_out_the_step_onto_the_leg(spark, tables):
+    legs = [leg("a", 1, 10, km=50), leg("b", 11, None, km=0), leg("none", 1, 2, vehicle="T9")]
+    pings, ledger = tables(legs, [(f"p{i}", "T1", h, "R1", km, None, None) for i, (h, km) in enumerate(
+        [(0, 0.0), (2, 30.0), (3, 50.0), (4, 5.0), (5, 25.0), (12, 26.0)])])
+    deltas = series.counter_deltas(pings.withColumn("energy_kwh", F.col("cumulative_distance_km") * 2))
+    found = {r.dispatch_id: tuple(r)[1:] for r in state.leg_actuals(deltas, ledger.withColumn("expected_kwh", F.lit(100.0))).collect()}
+    assert found == {"a": ("T1", 4, 50, 40.0, 100.0, 80.0, 0.8, 0.8, 2.0), "b": ("T1", 1, 0, None, 100.0, None, None, None, None),
+                     "none": ("T9", 0, 100, None, 100.0, None, None, None, None)}
+
+
 def test_delay_warnings(tables):
     legs = [leg("late", 1, 9, promised=3), leg("fine", 10, 12, promised=14), leg("loop", 20, None, promised=22, km=84, depots=("A", "A")),
             leg("no promise", 40, 50), leg("no pings", 60, 70, promised=60)]

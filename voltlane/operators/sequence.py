@@ -178,6 +178,7 @@ def greedy_thin(df: DataFrame, key: Sequence[str], ts: str, tiebreak: str, inter
 
     Returns the kept rows of ``df``.
     """
+    import numpy as np
     import pandas as pd
 
     order = (ts, tiebreak)
@@ -202,30 +203,23 @@ def greedy_thin(df: DataFrame, key: Sequence[str], ts: str, tiebreak: str, inter
     slim = multi.select("_gt_sid", "_gt_chunk", "_gt_us", (F.col("_gt_iv") * 1_000_000).alias("_gt_ivus"),
                         F.col(tiebreak).alias("_gt_tb"))
 
-    def chain(us, iv, start):
-        """Indices kept by the greedy fold from row ``start`` of a sorted array."""
-        kept, last = [start], us[start]
-        for i in range(start + 1, len(us)):
-            if us[i] - last >= iv:
-                kept.append(i)
-                last = us[i]
-        return kept
+    def successors(us, iv):
+        """For each row of a sorted array, the row kept after it; the number of rows if there is none."""
+        return np.searchsorted(us, us + iv)
 
     def candidates(pdf):
         pdf = pdf.sort_values(["_gt_us", "_gt_tb"], kind="stable")
         us = pdf["_gt_us"].to_numpy()
         iv = int(pdf["_gt_ivus"].iloc[0])
         c0 = int(pdf["_gt_chunk"].iloc[0]) * 3_600_000_000
-        rows, exit_of = [], {}
-        for j in range(len(us)):
-            if j > 0 and (us[j] >= c0 + 2 * iv or us[j] == us[j - 1]):
-                if us[j] >= c0 + 2 * iv:
-                    break
-                continue
-            exit_of[j] = us[chain(us, iv, j)[-1]]
-            rows.append((int(pdf["_gt_sid"].iloc[0]), int(pdf["_gt_chunk"].iloc[0]), int(us[j]), int(exit_of[j]),
-                         int(us[0])))
-        return pd.DataFrame(rows, columns=["_gt_sid", "_gt_chunk", "cand_us", "exit_us", "first_us"])
+        last = np.arange(len(us))
+        after = successors(us, iv)
+        for j in range(len(us) - 1, -1, -1):
+            if after[j] < len(us):
+                last[j] = last[after[j]]
+        first = np.append(True, us[1:] != us[:-1]) & ((us < c0 + 2 * iv) | (np.arange(len(us)) == 0))
+        return pd.DataFrame({"_gt_sid": pdf["_gt_sid"].iloc[0], "_gt_chunk": pdf["_gt_chunk"].iloc[0], "cand_us": us[first],
+                             "exit_us": us[last[first]], "first_us": us[0]})
 
     cand = slim.groupBy("_gt_sid", "_gt_chunk").applyInPandas(
         candidates, "_gt_sid long, _gt_chunk long, cand_us long, exit_us long, first_us long")
@@ -254,8 +248,10 @@ def greedy_thin(df: DataFrame, key: Sequence[str], ts: str, tiebreak: str, inter
     def emit(pdf):
         pdf = pdf.sort_values(["_gt_us", "_gt_tb"], kind="stable")
         us = pdf["_gt_us"].to_numpy()
-        start = int((us == int(pdf["chosen_us"].iloc[0])).argmax())
-        idx = chain(us, int(pdf["_gt_ivus"].iloc[0]), start)
+        after = successors(us, int(pdf["_gt_ivus"].iloc[0]))
+        idx = [int((us == int(pdf["chosen_us"].iloc[0])).argmax())]
+        while after[idx[-1]] < len(us):
+            idx.append(int(after[idx[-1]]))
         return pd.DataFrame({"_gt_sid": pdf["_gt_sid"].to_numpy()[idx], "_gt_tb": pdf["_gt_tb"].to_numpy()[idx]})
 
     kept_ids = work.groupBy("_gt_sid", "_gt_chunk").applyInPandas(emit, f"_gt_sid long, _gt_tb {tb_type}")

@@ -122,6 +122,27 @@ def attach_leg(pings: DataFrame, ledger: DataFrame, keep: Sequence[str] = ()) ->
     return both.select(*columns, *[F.col(f"_leg.{c}").alias(c) for c in LEG_FIELDS])
 
 
+def leg_actuals(deltas: DataFrame, legs: DataFrame) -> DataFrame:
+    """Distance and energy measured on each leg, against its plan (``expected_kwh`` on ``legs``).
+
+    ``deltas`` are pings with their increments ``d_km`` and ``d_kwh``. The first ping's step began before the leg and is left
+    out; a swapped counter costs one step. Legs without pings have null measures, and ratios with an unknown or zero part are null.
+    """
+    on_leg = attach_leg(deltas, legs, ["d_km", "d_kwh"]).where("dispatch_id is not null")
+    measured = on_leg.groupBy("dispatch_id").agg(
+        F.count(F.lit(1)).alias("pings"), F.min_by(F.struct("d_km", "d_kwh"), _order()).alias("_first"),
+        *[F.sum(c).alias(c) for c in ("d_km", "d_kwh")], *[F.count(c).alias(f"_n_{c}") for c in ("d_km", "d_kwh")])
+
+    def without_first(c):
+        first = F.col(f"_first.{c}")
+        return F.when(F.col(f"_n_{c}") > first.isNotNull().cast("int"), F.col(c) - F.coalesce(first, F.lit(0.0)))
+    out = legs.join(measured, "dispatch_id", "left").select(
+        "dispatch_id", "vehicle_id", F.coalesce("pings", F.lit(0)).cast("long").alias("pings"), "planned_distance_km",
+        without_first("d_km").alias("measured_km"), "expected_kwh", without_first("d_kwh").alias("measured_kwh"))
+    ratios = {"km_ratio": ("measured_km", "planned_distance_km"), "kwh_ratio": ("measured_kwh", "expected_kwh"), "kwh_per_km": ("measured_kwh", "measured_km")}
+    return out.withColumns({name: F.when(F.col(b) != 0, F.col(a) / F.col(b)) for name, (a, b) in ratios.items()})
+
+
 def odometer_at_dispatch(pings: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per leg (``dispatch_id``), the odometer ``start_km`` of its vehicle's first ping at or after the dispatch.
 

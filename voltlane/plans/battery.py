@@ -145,16 +145,17 @@ def charge_time_estimate(spark: SparkSession, root: str) -> DataFrame:
     return battery.charge_time_estimate(latest, v, chargers)
 
 
+def trips_with_weather(inp: Inputs, trips: DataFrame) -> DataFrame:
+    """Driving runs with the weather at departure, joined to the runs themselves rather than to every ping."""
+    m = inp.mapping
+    return weather.with_weather(trips, mapping.routes(m), mapping.depots(m), _vehicles(inp), inp.table("weather_hourly"),
+                                mapping.weather_factors(m), at="start_ts")
+
+
 def route_weather_efficiency(spark: SparkSession, root: str) -> DataFrame:
     """Energy per km of driving runs by route and departure weather."""
     inp = Inputs(spark, root)
-    m = inp.mapping
-    pings = inp.pings()
-    trips = sessions.trip_segments(pings)
-    wx = weather.pings_with_weather(pings, mapping.routes(m), mapping.depots(m), _vehicles(inp),
-                                    inp.table("weather_hourly"), mapping.weather_factors(m))
-    t = trips.join(wx.select(F.col("event_id").alias("first_event_id"), "condition"), "first_event_id", "left")
-    return metrics.route_weather_efficiency(t)
+    return metrics.route_weather_efficiency(trips_with_weather(inp, sessions.trip_segments(inp.pings())))
 
 
 
@@ -181,10 +182,4 @@ def depot_energy_demand(spark: SparkSession, root: str) -> DataFrame:
 def arrival_soc_margin(spark: SparkSession, root: str) -> DataFrame:
     """Charge left on arrival of driving runs per route and departure weather, against the charge floor."""
     inp = Inputs(spark, root)
-    m = inp.mapping
-    pings = inp.pings()
-    trips = sessions.trip_segments(pings)
-    wx = weather.pings_with_weather(pings, mapping.routes(m), mapping.depots(m), _vehicles(inp),
-                                    inp.table("weather_hourly"), mapping.weather_factors(m))
-    t = trips.join(wx.select(F.col("event_id").alias("first_event_id"), "condition"), "first_event_id", "left")
-    return metrics.arrival_soc_margin(t)
+    return metrics.arrival_soc_margin(trips_with_weather(inp, sessions.trip_segments(inp.pings())))

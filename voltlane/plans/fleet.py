@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltlane.operators import dimensions, grid, ledger, metrics, state, weather
+from voltlane.operators import dimensions, grid, ledger, metrics, series, state, weather
 from voltlane.operators.dimensions import vehicle_dimension
 from voltlane.plans.inputs import Inputs
 from voltlane.sources import mapping
@@ -122,6 +122,12 @@ def ping_leg_attribution(spark: SparkSession, root: str) -> DataFrame:
         "event_id", "vehicle_id", "ts", "dispatch_id", "shipment_id", "customer_id")
 
 
+def leg_actuals(spark: SparkSession, root: str) -> DataFrame:
+    """Measured distance and energy of each leg against plan and expectation."""
+    inp = Inputs(spark, root)
+    return state.leg_actuals(series.counter_deltas(inp.pings()), metrics.expected_consumption(_legs_with_weather(inp), _vehicles(inp)))
+
+
 def route_position(spark: SparkSession, root: str) -> DataFrame:
     """Expected straight-line position of driving pings; (0, 0) fixes repaired."""
     inp = Inputs(spark, root)

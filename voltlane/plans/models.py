@@ -10,6 +10,7 @@ from voltlane.functions.timecols import utc_date, utc_hour
 from voltlane.operators import metrics, models, sessions, weather
 from voltlane.operators.dimensions import vehicle_dimension
 from voltlane.operators.ledger import current_ledger
+from voltlane.plans.battery import trips_with_weather
 from voltlane.plans.inputs import Inputs
 from voltlane.session import new_version_path
 from voltlane.sources import mapping
@@ -20,14 +21,9 @@ CUTOFF = "2025-02-17"
 def consumption_model(spark: SparkSession, root: str, cutoff: str = CUTOFF) -> DataFrame:
     """Fit trip energy on trips before ``cutoff``; predict later trips (km >= 10, known energy)."""
     inp = Inputs(spark, root)
-    m = inp.mapping
     pings = inp.pings()
     v = vehicle_dimension(inp.table("trucks"), inp.table("pods"))
-    trips = sessions.trip_segments(pings).where((F.col("km") >= 10) & F.col("kwh").isNotNull())
-    wx = weather.pings_with_weather(pings, mapping.routes(m), mapping.depots(m), v, inp.table("weather_hourly"),
-                                    mapping.weather_factors(m))
-    t = trips.join(wx.select(F.col("event_id").alias("first_event_id"), "condition", "consumption_factor"),
-                   "first_event_id", "left")
+    t = trips_with_weather(inp, sessions.trip_segments(pings).where((F.col("km") >= 10) & F.col("kwh").isNotNull()))
     t = t.join(metrics.vehicle_profile(pings).select("vehicle_id", "oem"), "vehicle_id", "left") \
          .join(v.select("vehicle_id", "payload_capacity_kg"), "vehicle_id", "left")
     t = models.consumption_features(t).persist()

@@ -1,11 +1,12 @@
-"""Keep the shipment ledger current from the change stream, rewriting only touched key buckets.
-
-The target is a versioned table split into hash buckets of ``dispatch_id``.
-Each row keeps the ordering fields of the candidate it came from, so merging
-a batch with the current rows of the buckets it touches applies the same
-rule as the batch upsert: arrival known first, change images before snapshot
-rows, higher ``change_seq``, later ``changed_at``. The rule is a minimum
-over candidates, so replays and any batch split give the same target.
+"""Keep the shipment ledger current from the change stream.
+
+The rule of the batch upsert (arrival known first, change images before
+snapshot rows, higher ``change_seq``, later ``changed_at``) is a minimum over
+candidates. Each batch therefore only writes its own best row per leg, next to
+those of the snapshot and of earlier batches, and readers take the best of
+all. A batch's work follows its size, not the ledger's, and neither replays nor
+the way changes are split into batches make a difference. To fold a long history,
+start a new ``out_dir`` with the current ledger as its snapshot.
 """
 
 from __future__ import annotations
@@ -15,9 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voltlane.operators.ledger import LEDGER_COLUMNS
-from voltlane.streaming.common import read_or_none, run_available
+from voltlane.streaming.common import read_or_none, run_available, write_batch
 
 RANK_COLUMNS = ("_arrival_rank", "_src", "_neg_seq", "_neg_changed")
+#: Batch under which the snapshot is written.
+SNAPSHOT = -1
 
 
 def _ranked(df: DataFrame, src: int) -> DataFrame:
@@ -32,61 +35,38 @@ def _ranked(df: DataFrame, src: int) -> DataFrame:
     )
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("dispatch_id"), F.lit(buckets)).cast("int")
-
-
 def _best(cands: DataFrame) -> DataFrame:
-    rest = [c for c in cands.columns if c not in ("dispatch_id",)]
+    rest = [c for c in cands.columns if c not in ("dispatch_id", "batch_id")]
     return cands.groupBy("dispatch_id").agg(
         F.min_by(F.struct(*rest), F.struct(*RANK_COLUMNS)).alias("r")).select("dispatch_id", "r.*")
 
 
-def current_buckets(spark: SparkSession, target: str, before_version: int, buckets: DataFrame | None = None):
-    """Current rows of the target: for each bucket, its latest version below ``before_version``."""
-    t = read_or_none(spark, target)
-    if t is None:
-        return None
-    t = t.where(F.col("version") < before_version)
-    if buckets is not None:
-        t = t.join(buckets, "bucket", "left_semi")
-    latest = t.groupBy("bucket").agg(F.max("version").alias("version"))
-    return t.join(latest, ["bucket", "version"], "left_semi")
-
-
-def init_target(snapshot: DataFrame, target: str, buckets: int = 16) -> None:
-    """Version -1 of the target: the snapshot, deduplicated by the upsert rule."""
-    rows = _best(_ranked(snapshot, 1)).withColumn("bucket", _bucket(buckets)).withColumn("version", F.lit(-1).cast("long"))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket", "version").parquet(target))
-
-
-def merge_batch(changes: DataFrame, batch_id: int, target: str, buckets: int = 16) -> None:
-    spark = changes.sparkSession
-    new = _ranked(changes, 0).withColumn("bucket", _bucket(buckets)).persist()
-    try:
-        touched = new.select("bucket").distinct()
-        cur = current_buckets(spark, target, batch_id, touched)
-        cands = new if cur is None else new.unionByName(cur.drop("version"))
-        merged = _best(cands.drop("bucket")).withColumn("bucket", _bucket(buckets)) \
-            .withColumn("version", F.lit(batch_id).cast("long"))
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket", "version").parquet(target))
-    finally:
-        new.unpersist()
+def start_ledger(snapshot: DataFrame, target: str) -> None:
+    """Begin the target with the snapshot, one row per leg."""
+    write_batch(_best(_ranked(snapshot, 1)), target, SNAPSHOT)
+
+
+def merge_batch(changes: DataFrame, batch_id: int, target: str) -> None:
+    """Add the best row per leg of one batch of changes."""
+    write_batch(_best(_ranked(changes, 0)), target, batch_id)
+
+
+def streamed_ledger(spark: SparkSession, target: str) -> DataFrame:
+    """The ledger as of the last batch."""
+    return _best(spark.read.parquet(target)).select(*LEDGER_COLUMNS)
 
 
 def stream_apply_changes(spark: SparkSession, snapshot: DataFrame, changes_path: str, changes_schema: T.StructType,
-                         out_dir: str, buckets: int = 16, max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Seed the target from ``snapshot`` (once), apply the change files at ``changes_path``; return the target."""
+                         out_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+    """Seed the target from ``snapshot`` (once), apply the change files at ``changes_path``; return the ledger."""
     target = f"{out_dir}/target"
     if read_or_none(spark, target) is None:
-        init_target(snapshot, target, buckets)
+        start_ledger(snapshot, target)
     reader = spark.readStream.schema(changes_schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     q = (reader.parquet(changes_path).writeStream
-         .foreachBatch(lambda df, bid: merge_batch(df, bid, target, buckets))
+         .foreachBatch(lambda df, bid: merge_batch(df, bid, target))
          .option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start())
     run_available(q)
-    return current_buckets(spark, target, 1 << 62).select(*LEDGER_COLUMNS)
+    return streamed_ledger(spark, target)

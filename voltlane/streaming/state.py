@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from voltlane.functions.timecols import hour_floor
 from voltlane.operators import silver
-from voltlane.streaming.common import hub_stream, landed_stream, latest_per_key, read_or_none, run_available, write_batch
+from voltlane.streaming.common import hub_stream, landed_stream, read_or_none, run_available, write_batch
 from voltlane.streaming.ingest import earliest_landing, unseen
 
 STATE_COLUMNS = ("vehicle_id", "last_ts", "last_event_id", "soc_pct", "cumulative_distance_km", "events",
@@ -21,11 +22,24 @@ STATE_COLUMNS = ("vehicle_id", "last_ts", "last_event_id", "soc_pct", "cumulativ
 
 
 def _previous_state(spark: SparkSession, state_path: str, batch_id: int, seed: DataFrame | None) -> DataFrame | None:
+    """The version before ``batch_id``. Each version holds every vehicle, so just one is read; finding it reads folder names."""
     st = read_or_none(spark, state_path)
-    if st is not None:
-        st = st.where(F.col("batch_id") < batch_id)
-        return latest_per_key(st, ["vehicle_id"]).select(*STATE_COLUMNS)
-    return seed
+    last = st.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0] if st is not None else None
+    return seed if last is None else st.where(F.col("batch_id") == last).select(*STATE_COLUMNS)
+
+
+def with_latest_landed_before(events: DataFrame, name: str) -> DataFrame:
+    """Add ``name``: the greatest ``ts`` of the vehicle's events that landed strictly earlier.
+
+    Windows span one landing hour of a vehicle; earlier hours come in through their maxima.
+    """
+    r = F.unix_micros("received_at")
+    hours = events.withColumn("_hour", hour_floor(F.col("received_at")))
+    within = Window.partitionBy("vehicle_id", "_hour").orderBy(r).rangeBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("vehicle_id").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    past = hours.groupBy("vehicle_id", "_hour").agg(F.max("ts").alias("_max")).select("vehicle_id", "_hour", F.max("_max").over(earlier).alias("_past"))
+    return hours.withColumn("_in_hour", F.max("ts").over(within)).join(past, ["vehicle_id", "_hour"]).withColumn(
+        name, F.greatest("_in_hour", "_past")).drop("_hour", "_in_hour", "_past")
 
 
 def seed_from_snapshot(snapshot: DataFrame) -> DataFrame:
@@ -45,10 +59,8 @@ def state_batch(batch: DataFrame, batch_id: int, mapping_files: DataFrame, out_d
     try:
         write_batch(new.select("event_id", "event_date"), f"{out_dir}/seen", batch_id, ("event_date",))
         prev = _previous_state(spark, f"{out_dir}/state", batch_id, seed)
-        r = F.unix_micros("received_at")
-        w_before = Window.partitionBy("vehicle_id").orderBy(r).rangeBetween(Window.unboundedPreceding, -1)
-        ev = new.select("vehicle_id", "event_id", "ts", "received_at", "soc_pct", "cumulative_distance_km",
-                        F.max("ts").over(w_before).alias("_batch_before"))
+        ev = with_latest_landed_before(
+            new.select("vehicle_id", "event_id", "ts", "received_at", "soc_pct", "cumulative_distance_km"), "_batch_before")
         if prev is not None:
             p = prev.select("vehicle_id", F.col("max_ts").alias("_p_max"), F.col("last_received_at").alias("_p_recv"),
                             F.col("max_ts_before_last").alias("_p_before"))
@@ -114,5 +126,4 @@ def stream_vehicle_state(spark: SparkSession, landing_path: str | None, mapping_
          .foreachBatch(lambda df, bid: state_batch(df, bid, mf, out_dir, seed))
          .option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start())
     run_available(q)
-    st = latest_per_key(spark.read.parquet(f"{out_dir}/state"), ["vehicle_id"])
-    return st.select("vehicle_id", "last_ts", "soc_pct", "cumulative_distance_km", "events", "late_events")
+    return _previous_state(spark, f"{out_dir}/state", 1 << 62, seed).select("vehicle_id", "last_ts", "soc_pct", "cumulative_distance_km", "events", "late_events")
