@@ -1,6 +1,7 @@
 """Legs and their pings on small made-up tables: attribution, route position and delay warnings."""
 
 import datetime as dt
+import math
 
 import pytest
 
@@ -50,7 +51,7 @@ def test_route_position_counts_from_the_first_ping_after_dispatch(spark, tables)
     pings, ledger = tables(legs, [("p1", "T1", 2, "R1", 1000.0, 1.0, 1.0), ("p2", "T1", 5, "R1", 1010.0, 1.0, 1.0),
                                   ("p3", "T1", 7, "R1", 1060.0, 0.0, 0.0), ("p4", "T1", 8, None, 1070.0, 1.0, 1.0)])
     depots = spark.createDataFrame([("A", 0.0, 10.0), ("B", 10.0, 30.0)], "depot_id string, latitude double, longitude double")
-    found = {r.event_id: tuple(r)[1:] for r in state.route_position(pings, ledger, depots).collect()}
+    found = {r.event_id: tuple(r)[1:] for r in state.route_position(pings, ledger, depots).drop("latitude", "longitude").collect()}
     assert found == {"p1": ("a", 0.0, 0.0, 10.0, 1.0, 1.0), "p2": ("c", 0.0, 0.0, 10.0, 1.0, 1.0), "p3": ("b", 0.5, 5.0, 20.0, 5.0, 20.0)}
 
 
@@ -64,6 +65,21 @@ def test_leg_actuals_leave_out_the_step_onto_the_leg(spark, tables):
                      "none": ("T9", 0, 100, None, 100.0, None, None, None, None)}
 
 
+def test_detours_follow_a_road_that_bows_sideways(spark):
+    def ping(leg, name, progress, north=0.0, east=0.0, fix=None):
+        at = (50 + progress, 10.0)
+        lat, lon = fix or (at[0] + north * math.sin(math.pi * progress), at[1] + east * math.sin(math.pi * progress))
+        return leg, name, progress, *at, lat, lon
+    rows = [ping("one", "a", 0.5, 0.02), *[ping("bow", f"b{i}", i / 10, 0.1, -0.2) for i in range(11)],
+            ping("bow", "no fix", 0.5, fix=(0.0, 0.0)), ping("bow", "null", 0.5, fix=(None, 1.0)),
+            ping("apart", "c1", 0.5, 0.01), ping("apart", "c2", 0.5, -0.03)]
+    positions = spark.createDataFrame(rows, "dispatch_id string, event_id string, progress double, expected_lat double, expected_lon double, latitude double, longitude double")
+    found = {r.dispatch_id: r for r in state.leg_detours(positions).collect()}
+    assert found["one"][1:] == (1, pytest.approx(0.02), pytest.approx(0), 0.0, 0.0, "a")
+    assert found["bow"][1:6] == (9, pytest.approx(0.1), pytest.approx(-0.2), 0.0, 0.0)
+    assert found["apart"][1:6] == (2, pytest.approx(-0.01), pytest.approx(0), pytest.approx(0.02 * 111.195, rel=1e-4), pytest.approx(0.02 * 111.195, rel=1e-4))
+
+
 def test_delay_warnings(tables):
     legs = [leg("late", 1, 9, promised=3), leg("fine", 10, 12, promised=14), leg("loop", 20, None, promised=22, km=84, depots=("A", "A")),
             leg("no promise", 40, 50), leg("no pings", 60, 70, promised=60)]

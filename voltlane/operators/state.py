@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltlane import params as P
+from voltlane.functions.geo import haversine_km
 from voltlane.functions.nulls import greatest_known, least_known
 from voltlane.functions.timecols import hour_floor, utc_hour
 from voltlane.operators.sequence import with_carry_forward
@@ -178,4 +179,25 @@ def route_position(pings: DataFrame, ledger: DataFrame, depots: DataFrame) -> Da
     return df.select("event_id", "dispatch_id", progress.alias("progress"), elat.alias("expected_lat"),
                      elon.alias("expected_lon"),
                      F.when(zero, elat).otherwise(F.col("latitude")).alias("repaired_lat"),
-                     F.when(zero, elon).otherwise(F.col("longitude")).alias("repaired_lon"))
+                     F.when(zero, elon).otherwise(F.col("longitude")).alias("repaired_lon"), "latitude", "longitude")
+
+
+def leg_detours(positions: DataFrame) -> DataFrame:
+    """How far each leg's road bows sideways from the straight line between its depots, and how far pings strayed from it.
+
+    ``positions`` come from :func:`route_position`. The path is the straight line plus an offset that swells and fades like half
+    a sine wave; least squares give the offset of each leg from sums alone. Pings at an end of the leg or without a fix are left out.
+    """
+    lat, lon = F.col("latitude"), F.col("longitude")
+    p = positions.where("progress > 0 and progress < 1 and expected_lat + expected_lon is not null").where(
+        lat.isNotNull() & lon.isNotNull() & ((lat != 0) | (lon != 0))).withColumn("_bow", F.sin(F.pi() * F.col("progress")))
+
+    def offset(reported, expected):
+        return F.sum(F.col("_bow") * (reported - F.col(expected))) / F.sum(F.col("_bow") * F.col("_bow"))
+    offsets = p.groupBy("dispatch_id").agg(offset(lat, "expected_lat").alias("lat_offset"), offset(lon, "expected_lon").alias("lon_offset"))
+    off = haversine_km(lat, lon, *[F.col(f"expected_{c}") + F.col(f"{c}_offset") * F.col("_bow") for c in ("lat", "lon")])
+    p = p.join(offsets, "dispatch_id").withColumn("_off", F.when(off < 0.001, 0.0).otherwise(off))
+    return p.groupBy("dispatch_id", "lat_offset", "lon_offset").agg(
+        F.count(F.lit(1)).alias("pings"), F.avg("_off").alias("mean_off_km"), F.max("_off").alias("max_off_km"),
+        F.max_by("event_id", F.struct("_off", "event_id")).alias("farthest_event_id")).select(
+        "dispatch_id", "pings", "lat_offset", "lon_offset", "mean_off_km", "max_off_km", "farthest_event_id")

@@ -128,12 +128,18 @@ def leg_actuals(spark: SparkSession, root: str) -> DataFrame:
     return state.leg_actuals(series.counter_deltas(inp.pings()), metrics.expected_consumption(_legs_with_weather(inp), _vehicles(inp)))
 
 
+def _positions(inp: Inputs) -> DataFrame:
+    return state.route_position(inp.pings(), _ledger(inp), mapping.depots(inp.mapping))
+
+
 def route_position(spark: SparkSession, root: str) -> DataFrame:
     """Expected straight-line position of driving pings; (0, 0) fixes repaired."""
-    inp = Inputs(spark, root)
-    pings = inp.pings()
-    lg = _ledger(inp)
-    return state.route_position(pings, lg, mapping.depots(inp.mapping))
+    return _positions(Inputs(spark, root)).drop("latitude", "longitude")
+
+
+def leg_detours(spark: SparkSession, root: str) -> DataFrame:
+    """Sideways bow of each leg's road, and how far its pings strayed from it."""
+    return state.leg_detours(_positions(Inputs(spark, root)))
 
 
 def latest_state(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from voltlane.operators import quality
+from voltlane.operators import quality, references
 from voltlane.operators.silver import WHITE_SPACE, parse_line
 from voltlane.plans.inputs import Inputs
 from voltlane.sources import landing, mapping
@@ -76,6 +76,24 @@ def manifest_ingest(spark: SparkSession, root: str) -> DataFrame:
     return report
 
 
+def reference_integrity(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each id stored in the tables and mapping files points to something known."""
+    inp = Inputs(spark, root)
+    m = inp.mapping
+    zones = T.StructType([T.StructField("price_zone", T.StringType())])
+    tables = {name: inp.table(name) for name in references.REFERENCES if not name.endswith(".json") and name != "telemetry_silver"}
+    tables |= {"telemetry_silver": inp.silver(), "tariffs.json": mapping.json_array(m, "tariffs.json", zones),
+               "drivers.json": mapping.drivers_raw(m), "routes.json": mapping.routes(m, keep_repeats=True)}
+    depots = mapping.depots(m)
+    return references.reference_integrity(tables, {
+        "vehicle": [inp.table("trucks").select("truck_id"), inp.table("pods").select("pod_id")],
+        "shipment": [inp.table(t).select("shipment_id") for t in ("shipment_ledger", "shipment_changes")],
+        "depot": [depots.select("depot_id")], "region": [depots.select("region")], "route": [mapping.routes(m).select("route_id")],
+        "customer": [mapping.customers(m).select("customer_id")], "driver": [mapping.drivers(m).select("driver_id")],
+        "maker": [mapping.oem_aliases(m).select("oem_name")], "chemistry": [mapping.battery_specs(m).select("chemistry")],
+        "condition": [mapping.weather_factors(m).select("condition")]})
+
+
 def landing_folder_ingest(spark: SparkSession, folder: str, manifest: str = "mapping/files_array_config.json") -> DataFrame:
     """Load the files that a landing folder's manifest lists into bronze, and report on every file listed or present.
 
