@@ -3,6 +3,7 @@
 import html
 import os
 import re
+import time
 
 import pytest
 
@@ -103,3 +104,11 @@ def test_stored_pages_equal_their_article_elements(spark, data_dir):
         lines = [" ".join(html.unescape(re.sub("<[^>]*>", "", line)).split()) for line in inside.split("\n")]
         assert texts[row.page_id].text == "\n".join(line for line in lines if line)
         assert texts[row.page_id].n_chars == len(texts[row.page_id].text)
+
+
+def test_unfinished_markup_takes_linear_time():
+    start = time.monotonic()
+    assert [b[1] for b in read_page("<p>one < two</p> tail <a ").blocks] == ["one < two", "tail <a"]
+    assert [b[1] for b in read_page("<p>x</p> y <!-- z < q").blocks] == ["x", "y"]
+    assert len(read_page("<p>x</p>" + "<a " * 300_000).blocks) == 2
+    assert time.monotonic() - start < 30

@@ -1,6 +1,7 @@
 """Repeated runs of lines against a version in plain Python."""
 
 import random
+import time
 
 from voltlane.llm import lines
 
@@ -32,6 +33,15 @@ def test_equals_plain_python(table):
     assert got == brute(docs, 3)
 
 
+def test_a_very_long_document_takes_seconds(table):
+    own = [f"line {i}" for i in range(200_000)]
+    docs = table([(1, "\n".join(own)), (2, "\n".join(["before", *own[:150_000], "after"]))], "doc_id long, text string")
+    start = time.monotonic()
+    assert {r.doc_id: (len(r.text), r.n_removed) for r in lines.remove_repeated_lines(docs).collect()} == {
+        1: (len("\n".join(own)), 0), 2: (len("before\nafter"), 150_000)}
+    assert time.monotonic() - start < 60
+
+
 def test_nulls_repeated_rows_and_empty_table(table):
     docs = table([(None, None), (1, "a\nb\nc"), (1, "a\nb\nc"), (2, "a\nb\nc\nd"), (None, "a\nb")], "doc_id long, text string")
     got = sorted(((r.doc_id or 0, r.text or "", r.n_lines, r.n_removed) for r in lines.remove_repeated_lines(docs).collect()))

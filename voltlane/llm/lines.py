@@ -44,11 +44,14 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW, id_col: str = "
     covered = kept(later.groupBy("row_key").agg(F.array_distinct(F.flatten(F.transform(
         F.collect_set("line"), lambda line: F.sequence(line, line + window - 1)))).alias("covered")))
     lines, gone = F.split("text", "\n"), F.coalesce("covered", F.array().cast("array<int>"))
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
+
+    def uncovered(own: Column) -> Column:
+        left = F.array_except(F.sequence(F.lit(0), F.size(own) - 1), gone)
+        return F.array_join(F.transform(left, lambda i: F.get(own, i)), "\n")
     return rows.join(broadcast_if_small(covered, 16 + 4 * F.size("covered")), "row_key", "left").select(
         "doc_id",
-        F.when(F.col("covered").isNull(), F.col("text")).otherwise(
-            F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")).alias("text"),
+        # As a lambda variable, the split text is computed once, not for each of its lines.
+        F.when(F.col("covered").isNull(), F.col("text")).otherwise(F.transform(F.array(lines), uncovered)[0]).alias("text"),
         F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).cast("long").alias("n_lines"),
         F.size(gone).cast("long").alias("n_removed"))
 

@@ -91,6 +91,11 @@ def _text(raw: str) -> str:
 
 def read_page(source: str) -> Page:
     """Containers and text blocks of a page. White space inside a block is one space; blocks without text are left out."""
+    # No markup ends after the last ">", so each "<" there is text, up to a comment that never ends. Searching for the end of
+    # each would take time quadratic in their number.
+    last = source.rfind(">") + 1
+    comment = source.find("<!--", last)
+    source = source[:last] + source[last : comment if comment >= 0 else None].replace("<", "&lt;")
     page = Page([Node("", "", -1, 0, False)])
     nodes, stack, parts, at = page.nodes, [0], [], 0
     linked, worded = 0, False  # characters in links, and whether there are words outside them
