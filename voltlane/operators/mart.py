@@ -50,22 +50,25 @@ def refresh_mart(pings: DataFrame, landed_on: dt.date, path: str) -> None:
     landed = pings.select("vehicle_id", *LAST_PING, F.col("event_date").alias("date"), utc_date(F.col("received_at")).alias("landed")).where(
         F.col("landed") <= F.lit(landed_on))
     mart = current_mart(spark, path, landed_on)
-    new = landed.where(F.col("landed") == F.lit(landed_on)).select("vehicle_id", "date").distinct().withColumn("_new", F.lit(True))
+    new = landed.where(F.col("landed") == F.lit(landed_on)).select("vehicle_id", "date", F.lit(True).alias("_new"))
     series = Window.partitionBy("vehicle_id").orderBy("date")  # a row for each vehicle and day
-    days = mart.select("vehicle_id", "date", "last").join(new, ["vehicle_id", "date"], "full")
+    days = mart.select("vehicle_id", "date", "last").unionByName(new, allowMissingColumns=True).groupBy("vehicle_id", "date").agg(
+        F.max("last").alias("last"), F.max("_new").alias("_new"))
     days = days.withColumn("_changed", F.coalesce("_new", F.lag("_new").over(series), F.lit(False)))
     days = days.withColumn("_before_change", ~F.col("_changed") & F.coalesce(F.lead("_changed").over(series), F.lit(False)))
     days = days.where("_changed or _before_change").persist()
     try:
         changed = days.where("_changed").select("vehicle_id", "date")
+        # Dates are few. Known beforehand, they limit the folders that are read.
+        dates = F.col("date").isin([r.date for r in changed.select("date").distinct().collect()])
         openings = days.where("_before_change").select("vehicle_id", "last.*")
-        steps = landed.join(changed, ["vehicle_id", "date"], "left_semi").unionByName(openings, allowMissingColumns=True)
+        steps = landed.where(dates).join(changed, ["vehicle_id", "date"], "left_semi").unionByName(openings, allowMissingColumns=True)
         steps = counter_deltas(steps.withColumn("event_hour", hour_floor(F.col("ts")))).where("date is not null")
         rows = steps.groupBy("vehicle_id", "date").agg(
             F.count(F.lit(1)).alias("pings"), F.sum("d_km").alias("km"), F.sum("d_kwh").alias("kwh"),
-            F.count_distinct("landed").alias("landings"), F.max("landed").alias("last_landed"),
+            F.size(F.collect_set("landed")).cast("long").alias("landings"), F.max("landed").alias("last_landed"),
             F.max_by(F.struct(*LAST_PING), F.struct("ts", "event_id")).alias("last"))
-        kept = mart.drop("landed").join(changed.select("date").distinct(), "date", "left_semi").join(changed, ["vehicle_id", "date"], "left_anti")
+        kept = mart.where(dates).drop("landed").join(changed, ["vehicle_id", "date"], "left_anti")
         (rows.unionByName(kept).withColumn("landed", F.lit(landed_on)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("date", "landed").parquet(path))
     finally:
