@@ -112,3 +112,37 @@ def test_unfinished_markup_takes_linear_time():
     assert [b[1] for b in read_page("<p>x</p> y <!-- z < q").blocks] == ["x", "y"]
     assert len(read_page("<p>x</p>" + "<a " * 300_000).blocks) == 2
     assert time.monotonic() - start < 30
+
+
+BESIDE = ["right-sidebar", "blog-sidebar", "sidebar-right"]
+WITHIN = """post-comments comment-body entry-comments user-comments comment-thread fb-comments ad-slot ad-unit google-ad
+    banner-ad-728x90 top-banner gdpr-notice cookie-policy page-footer newsletter-block""".split()
+
+
+@pytest.mark.parametrize("name", BESIDE + WITHIN)
+@pytest.mark.parametrize("holder", ["article", "div"])
+def test_names_that_say_what_a_part_is(name, holder):
+    part = f"<div class='{name}'><p>Nothing of the article.</p></div>"
+    for body in (f"<{holder}><p>{LONG}</p>{part}</{holder}>", f"<{holder}><p>{LONG}</p></{holder}>{part}", f"{part}<{holder}><p>{LONG}</p></{holder}>"):
+        assert articles.article_text(read_page(f"<body>{NOISE}{body}{END}</body>"), None) == LONG.strip()
+
+
+def _host_pages(table, bodies: list[str]) -> list[str]:
+    rows = [(i, f"https://site.example/{i}", f"<body>{NOISE}{body}{END}</body>") for i, body in enumerate(bodies)]
+    found = articles.extract_articles(table(rows, "page_id long, url string, html string").repartition(3)).collect()
+    return [r.text for r in sorted(found, key=lambda r: r.page_id)]
+
+
+@pytest.mark.parametrize("holder", ["article", "div"])
+def test_parts_that_recur_beside_changing_articles_are_left_out(table, holder):
+    texts = [f"{i} and {i * i} make article number {i}. " * 9 for i in range(12)]
+    same, links = "<div class=q7><p>We sell boats.</p></div>", "<ul class=z>" + "<li><a href=/{0}>Story {0}</a>" * 3 + "</ul>"
+    bodies = [f"<{holder} class=k>{same}<p>{text}</p><div class=n>Note {i}</div>{links.format(i)}</{holder}><section>Call us.</section>" for i, text in enumerate(texts)]
+    assert _host_pages(table, bodies) == [f"{text.strip()}\nNote {i}" for i, text in enumerate(texts)]
+    # Too few different articles to tell: copies of one page prove nothing, not even with a counter that changes.
+    few = [f"<article><div class=a><p>{texts[0]}</p></div><div class=b><p>The end.</p></div><p>Read {i} times</p></article>" for i in range(12)]
+    assert _host_pages(table, few) == [f"{texts[0].strip()}\nThe end.\nRead {i} times" for i in range(12)]
+
+
+def test_no_pages(table):
+    assert articles.extract_articles(table([], "page_id long, url string, html string")).collect() == []

@@ -32,6 +32,12 @@ ASIDE_WORDS = ADDED_WORDS | frozenset("""ad ads advert advertisement adverts ale
     masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted promotion related search
     share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
 NEUTRAL_WORDS = frozenset("area articles bar box button buttons container form icons links list main posts section site stories wrap wrapper".split())
+#: Of these, the ones that also decide in compounds, where the last word says what a thing is: a ``google-ad`` is an ad.
+PLAIN_WORDS = ADDED_WORDS | frozenset("ad ads advert advertisement adverts banner footer newsletter notice notices popup promo sidebar".split())
+#: Words for a place, shape or piece, passed over when the last word of a compound is looked for.
+PLACE_WORDS = NEUTRAL_WORDS | frozenset("block body bottom inner item left outer policy right slot thread top unit".split())
+#: Words that make a compound say what its element has or lacks, not what it is.
+HAVING_WORDS = frozenset("has hide no show with without".split())
 #: Why something is set aside: a name or form, which may be wrong, the name of something added, or its meaning.
 NAMED, ADDED, MEANT = 1, 2, 3
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -79,9 +85,13 @@ def _named(names: str, within_main: bool) -> int:
     listed = ASIDE_WORDS if within_main else ASIDE_WORDS | {"header"}
     reason = 0
     for name in names.lower().split():
-        words = set(re.findall(r"[^\W\d_]+", name))
+        compound = [word for word in re.findall(r"[^\W\d_]+", name) if len(word) > 1]
+        words = set(compound)
+        last = next((word for word in reversed(compound) if word not in PLACE_WORDS), "")
         if words & listed and words <= listed | NEUTRAL_WORDS:
             reason = max(reason, ADDED if words & ADDED_WORDS else NAMED)
+        elif last in PLAIN_WORDS and not words & HAVING_WORDS:
+            reason = max(reason, NAMED)
     return reason
 
 
