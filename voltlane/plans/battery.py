@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from voltlane import params as P
 
-from voltlane.operators import activity, battery, grid, metrics, series, sessions, state, weather
+from voltlane.operators import activity, battery, billing, grid, metrics, series, sessions, state, weather
 from voltlane.operators.dimensions import charger_selection as select_charger
 from voltlane.operators.dimensions import vehicle_dimension
+from voltlane.operators.ledger import current_ledger
 from voltlane.plans.inputs import Inputs
 from voltlane.sources import mapping
 from voltlane.sources.sinks import write_table
@@ -52,6 +53,13 @@ def charging_cost(spark: SparkSession, root: str) -> DataFrame:
     return grid.charging_cost(s, v, mapping.depots(inp.mapping), mapping.tariffs(inp.mapping), inp.table("grid_hourly"))
 
 
+def customer_energy_bill(spark: SparkSession, root: str) -> DataFrame:
+    """What the electricity behind each customer's freight cost: every charging session split over the legs whose energy it replaced."""
+    inp = Inputs(spark, root)
+    legs = current_ledger(inp.table("shipment_ledger"), inp.table("shipment_changes"))
+    return billing.customer_energy_bill(charging_cost(spark, root), series.counter_deltas(inp.pings()), legs)
+
+
 def depot_charging_peak(spark: SparkSession, root: str) -> DataFrame:
     """Peak simultaneous charging sessions per home depot and day."""
     inp = Inputs(spark, root)

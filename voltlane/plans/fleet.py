@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltlane.operators import dimensions, grid, ledger, metrics, series, state, weather
+from voltlane.operators import arrivals, dimensions, grid, ledger, metrics, series, state, weather
 from voltlane.operators.dimensions import vehicle_dimension
 from voltlane.plans.inputs import Inputs
 from voltlane.sources import mapping
@@ -128,6 +128,12 @@ def leg_actuals(spark: SparkSession, root: str) -> DataFrame:
     return state.leg_actuals(series.counter_deltas(inp.pings()), metrics.expected_consumption(_legs_with_weather(inp), _vehicles(inp)))
 
 
+def arrival_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Logged arrivals, which decide on-time shares and penalties, against when GPS first shows the vehicle at its destination."""
+    inp = Inputs(spark, root)
+    return arrivals.arrival_audit(inp.pings(), _ledger(inp), mapping.depots(inp.mapping))
+
+
 def _positions(inp: Inputs) -> DataFrame:
     return state.route_position(inp.pings(), _ledger(inp), mapping.depots(inp.mapping))
 
