@@ -218,10 +218,9 @@ def enrich_pings(pings: DataFrame, vehicles: DataFrame, depots: DataFrame, specs
     dep = F.broadcast(depots.select(F.col("depot_id").alias("home_depot_id"), F.col("region").alias("depot_region")))
     rt = F.broadcast(routes.select("route_id", F.col("distance_km").alias("route_distance_km"),
                                    F.lit(True).alias("_rk")))
-    cu = F.broadcast(customers.select("customer_id", F.col("sla_otif_target_pct").alias("customer_sla_target_pct"),
-                                      F.lit(True).alias("_ck")))
-    dr = F.broadcast(drivers.select("driver_id", F.col("license_class").alias("driver_license_class"),
-                                    F.lit(True).alias("_dk")))
+    # Customers and drivers grow with the business, so their measured size decides how they are joined.
+    cu = customers.select("customer_id", F.col("sla_otif_target_pct").alias("customer_sla_target_pct"), F.lit(True).alias("_ck"))
+    dr = drivers.select("driver_id", F.col("license_class").alias("driver_license_class"), F.lit(True).alias("_dk"))
     df = df.join(dep, "home_depot_id", "left").join(rt, "route_id", "left").join(cu, "customer_id", "left") \
            .join(dr, "driver_id", "left")
     def known(idc, flag):

@@ -158,7 +158,7 @@ def otif_by_customer(ledger: DataFrame, customers: DataFrame) -> DataFrame:
         F.count_if(finished).alias("finished"),
         F.count_if(finished & F.col("delivered_on_time")).alias("on_time"),
     )
-    cust = F.broadcast(customers.select("customer_id", F.col("sla_otif_target_pct").alias("target_pct")))
+    cust = customers.select("customer_id", F.col("sla_otif_target_pct").alias("target_pct"))
     out = per.join(cust, "customer_id", "full")
     out = out.select(
         "customer_id",
@@ -195,8 +195,8 @@ def assign_driver(ledger: DataFrame, drivers: DataFrame) -> DataFrame:
     Drivers are numbered inside each pool (the depot pools and one pool ``*``
     of all drivers); a leg picks number ``md5(dispatch_id) mod pool size``.
     Pods get no driver. The pick table has one row per (pool, driver) and is
-    joined on (pool, number), so no leg-by-driver product is formed. Drivers
-    come from a configuration file, so the pool tables are broadcast.
+    joined on (pool, number), so no leg-by-driver product is formed. Only the
+    pool sizes, a row for each depot, are broadcast.
     """
     d = drivers.where(F.col("driver_id").isNotNull())
     depot_pool = d.where(F.col("home_depot_id").isNotNull()).select(
@@ -220,7 +220,7 @@ def assign_driver(ledger: DataFrame, drivers: DataFrame) -> DataFrame:
         F.when(~is_pod, F.col("_own").isNotNull()).alias("from_depot_pool"),
         F.pmod(md5_bucket(F.col("dispatch_id")), F.col("size")).alias("_slot"),
     )
-    picks = F.broadcast(pools.select(F.col("pool").alias("_pool"), F.col("slot").alias("_slot"), "driver_id"))
+    picks = pools.select(F.col("pool").alias("_pool"), F.col("slot").alias("_slot"), "driver_id")
     out = legs.join(picks, ["_pool", "_slot"], "left")
     return out.select("dispatch_id", "vehicle_type", "origin_depot_id", "driver_id", "from_depot_pool")
 
