@@ -1,10 +1,11 @@
-"""Arrivals seen by GPS and energy bills, on small made-up tables."""
+"""Arrivals seen by GPS, energy bills and driver assignment, on small made-up tables."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from test_legs import DAY, at, leg, tables
 from voltlane.operators import arrivals, billing
+from voltlane.operators.ledger import assign_driver
 
 A, B, ROAD = (59.0, 18.0), (58.0, 16.0), (58.5, 17.0)
 
@@ -39,3 +40,17 @@ def test_sessions_are_billed_to_those_whose_energy_they_replace(spark, tables):
     assert {r.customer_id: tuple(r)[1:] for r in found} == {
         "C1": (1, 8.0, pytest.approx(16), pytest.approx(8), None), "C2": (1, 3.0, pytest.approx(6), pytest.approx(3), pytest.approx(30)),
         None: (4, 5.0, pytest.approx(2 + 8 + 5 + 2), pytest.approx(1 + 4 + 1), pytest.approx(40 + 1 + 2))}
+
+
+def test_drivers_come_from_the_depot_of_departure(spark, tables):
+    legs = [leg(f"d{i}", i, None, depots=("A" if i % 2 else "C", "B")) for i in range(12)]
+    pod = list(leg("pod", 1, None))
+    pod[4] = "autonomous_pod"
+    _, ledger = tables([*legs, tuple(pod)], [("x", "T1", 1, None, None, *A)])
+    drivers = spark.createDataFrame([("p", "A", 0), ("q", "A", 1), ("r", "B", 2), (None, "A", 3), ("s", None, 4)], "driver_id string, home_depot_id string, _pos long")
+    found = {r.dispatch_id: r for r in assign_driver(ledger, drivers).collect()}
+    for i in range(12):
+        pool = ["p", "q"] if i % 2 else ["p", "q", "r", "s"]
+        assert found[f"d{i}"].driver_id in pool and found[f"d{i}"].from_depot_pool == (i % 2 == 1)
+    assert len(found) == 13 and found["pod"].driver_id is None and found["pod"].from_depot_pool is None
+    assert found == {r.dispatch_id: r for r in assign_driver(ledger.repartition(5), drivers.repartition(3)).collect()}
