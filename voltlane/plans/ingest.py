@@ -65,11 +65,12 @@ def manifest_ingest(spark: SparkSession, root: str) -> DataFrame:
     report = out.select("folder", "file", "format", F.col("file_name").isNotNull().alias("found"),
                         F.col("records").cast("long").alias("records"))
 
-    found = report.where(F.col("found")).select("file")
+    found = F.broadcast(report.where(F.col("found")).select("file"))  # as many as the manifest has entries
     write_table(inp.mapping.join(found, inp.mapping["file_name"] == found["file"], "left_semi"), "bronze_mapping_files")
+    # Nearly all lines may come from one file. Spread evenly, a task has a bounded amount of text to sort by file.
     write_table(raw.withColumn("file", F.substring_index("source", "/", -1))
-                .join(found, "file", "left_semi"), "bronze_landed_lines", ["file"])
-    listed = {row.file for row in found.collect()}  # as many as the manifest has entries
+                .join(found, "file", "left_semi").hint("rebalance"), "bronze_landed_lines", ["file"], few=True)
+    listed = {row.file for row in found.collect()}
     stored = REGISTRY_TABLES | {f"{stem}.ndjson": name for stem, name in DATA_TABLES.items()}
     for name in sorted({name for file, name in stored.items() if file in listed}):
         write_table(inp.table(name), f"bronze_{name}")

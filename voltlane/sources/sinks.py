@@ -9,10 +9,14 @@ from pyspark.sql import DataFrame
 from voltlane.session import new_version_path
 
 
-def write_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``df`` as a new version of table ``name`` and return the written table."""
+def write_table(df: DataFrame, name: str, partition_by: Sequence[str] = (), few: bool = False) -> DataFrame:
+    """Write ``df`` as a new version of table ``name`` and return the written table.
+
+    With ``few``, there are just a few folders, each with a large share of the rows: every task then writes its own rows to
+    all of them, rather than a few tasks all the rows.
+    """
     path = new_version_path(df.sparkSession, name)
-    if partition_by:
+    if partition_by and not few:
         # Rebalance by the partition columns: adaptive execution splits large
         # partitions and merges small ones, so each folder gets a few files of
         # sensible size instead of one file per task.
