@@ -22,3 +22,19 @@ def test_tasks_share_a_folder_that_holds_most_rows(spark):
     rows = spark.range(0, 400, 1, 4).withColumn("family", F.lit("a"))
     written = write_table(rows, "one_large_folder", ["family"], few=True)
     assert len(written.inputFiles()) == 4 and written.count() == 400
+
+
+@pytest.mark.parametrize("intervals", [(60,), (60, 5), (0, 7200), (100_000,)])
+def test_thinning_over_days_with_changing_intervals(spark, intervals):
+    rows, at = [], DAY + dt.timedelta(hours=20)
+    for i in range(600):
+        at += dt.timedelta(seconds=(i * 7919) % 97 if i % 50 else 9000)
+        rows.append(("v", f"e{i:03}", at, intervals[i % len(intervals)]))
+    expected, last = set(), None
+    for _, event, ts, interval in rows:
+        if last is None or (ts - last).total_seconds() >= interval:
+            expected.add(event)
+            last = ts
+    df = spark.createDataFrame(rows, "vehicle_id string, event_id string, ts timestamp, every long").withColumn("event_hour", hour_floor(F.col("ts")))
+    kept = sequence.greedy_thin(df, ["vehicle_id"], "ts", "event_id", F.col("every"))
+    assert sorted(r.event_id for r in kept.collect()) == sorted(expected)
