@@ -38,3 +38,15 @@ def test_thinning_over_days_with_changing_intervals(spark, intervals):
     df = spark.createDataFrame(rows, "vehicle_id string, event_id string, ts timestamp, every long").withColumn("event_hour", hour_floor(F.col("ts")))
     kept = sequence.greedy_thin(df, ["vehicle_id"], "ts", "event_id", F.col("every"))
     assert sorted(r.event_id for r in kept.collect()) == sorted(expected)
+
+
+def test_budget_prefix_brings_no_group_to_one_task(spark):
+    rows = spark.range(100).select(F.lit("a").alias("family"), F.timestamp_seconds(F.col("id") * 1800).alias("ts"),
+                                   F.col("id").cast("string").alias("event_id"), F.lit(1).alias("size"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the totals looked large
+    try:
+        kept = numbering.budget_prefix(rows, "family", "size", 70)
+        assert "SortMergeJoin" not in kept._jdf.queryExecution().toString() and kept.count() == 70
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

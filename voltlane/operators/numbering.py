@@ -48,7 +48,8 @@ def budget_prefix(df: DataFrame, group: str, size: str, budget: int) -> DataFram
     Sizes are positive, so running totals rise and the prefix ends at the first
     row that does not fit. The cut is found on day totals, then on hour totals
     inside the cut day, and only the rows of the cut hour are ordered one by
-    one; the rest is aggregated. Adds ``prefix_bytes`` (running total) to the
+    one; the rest is aggregated. These totals are broadcast, as a group may hold
+    most rows and must not be brought to one task. Adds ``prefix_bytes`` (running total) to the
     kept rows. Rows without a ``group`` form a group of their own.
     """
     known = df.withColumn("_group", F.struct(group))  # joins match a struct that holds a null, not a null itself
@@ -67,7 +68,7 @@ def _budget_prefix(df: DataFrame, group: str, size: str, budget: int) -> DataFra
         tot = tot.withColumn("_start", F.col("_cum") - F.col("_t"))
         over = tot.where(base + F.col("_cum") > budget).groupBy(group).agg(
             F.min_by(F.struct(F.col(unit).alias("cut"), F.col("_start").alias("off")), F.col(unit)).alias("c"))
-        return over.select(group, F.col("c.cut").alias("_cut_" + unit), F.col("c.off").alias("_off_" + unit))
+        return F.broadcast(over.select(group, F.col("c.cut").alias("_cut_" + unit), F.col("c.off").alias("_off_" + unit)))
 
     day_cut = cut(d, "_day", None)
     d = d.join(day_cut, group, "left")
@@ -80,7 +81,7 @@ def _budget_prefix(df: DataFrame, group: str, size: str, budget: int) -> DataFra
     hour_cut = hour_tot.where(F.col("_start") + F.col("_t") > budget).groupBy(group).agg(
         F.min_by(F.struct(F.col("_hour").alias("cut"), F.col("_start").alias("off")), F.col("_hour")).alias("c")
     ).select(group, F.col("c.cut").alias("_cut_hour"), F.col("c.off").alias("_off_hour"))
-    in_cut_day = in_cut_day.join(hour_cut, group, "left")
+    in_cut_day = in_cut_day.join(F.broadcast(hour_cut), group, "left")
     whole_hours = in_cut_day.where(F.col("_hour") < F.col("_cut_hour"))
     cut_hour = in_cut_day.where(F.col("_hour") == F.col("_cut_hour"))
     wr = Window.partitionBy(group).orderBy("ts", "event_id").rowsBetween(Window.unboundedPreceding, 0)
@@ -93,6 +94,6 @@ def _budget_prefix(df: DataFrame, group: str, size: str, budget: int) -> DataFra
     day_off = d.groupBy(group, "_day").agg(F.sum(size).alias("_t")).withColumn(
         "_doff", F.coalesce(F.sum("_t").over(Window.partitionBy(group).orderBy("_day")
                                              .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).drop("_t")
-    early = early.join(day_off, [group, "_day"], "left").withColumn(
+    early = early.join(F.broadcast(day_off), [group, "_day"], "left").withColumn(
         "prefix_bytes", F.col("_doff") + F.sum(size).over(wk)).drop("_day", "_doff")
     return early.unionByName(cut_rows.select(*keep_cols, "prefix_bytes"))
