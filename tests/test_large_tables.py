@@ -24,6 +24,12 @@ def test_tasks_share_a_folder_that_holds_most_rows(spark):
     assert len(written.inputFiles()) == 4 and written.count() == 400
 
 
+def test_deduplication_shares_lines_among_as_many_tasks_as_asked(spark, data_dir):
+    inp = Inputs(spark, f"{data_dir}/sf0.001")
+    landed = silver.landed_pings(inp.table("telemetry_raw"), inp.mapping)
+    assert silver.deduped_landings(landed, tasks=13).rdd.getNumPartitions() == 13
+
+
 @pytest.mark.parametrize("intervals", [(60,), (60, 5), (0, 7200), (100_000,)])
 def test_thinning_over_days_with_changing_intervals(spark, intervals):
     rows, at = [], DAY + dt.timedelta(hours=20)
