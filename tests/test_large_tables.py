@@ -56,3 +56,10 @@ def test_budget_prefix_brings_no_group_to_one_task(spark):
         assert "SortMergeJoin" not in kept._jdf.queryExecution().toString() and kept.count() == 70
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_publishing_gives_one_record_for_each_ping(spark, data_dir, tmp_path):
+    inp = Inputs(spark, f"{data_dir}/sf0.001")
+    pings = inp.pings(with_body=True).where("oem_known").limit(20).persist()
+    publish_batch(pings.union(pings), 0, mapping.oem_aliases(inp.mapping), str(tmp_path / "sink"))
+    assert spark.read.parquet(str(tmp_path / "sink")).count() == 2 * pings.count()
