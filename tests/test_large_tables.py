@@ -63,3 +63,16 @@ def test_publishing_gives_one_record_for_each_ping(spark, data_dir, tmp_path):
     pings = inp.pings(with_body=True).where("oem_known").limit(20).persist()
     publish_batch(pings.union(pings), 0, mapping.oem_aliases(inp.mapping), str(tmp_path / "sink"))
     assert spark.read.parquet(str(tmp_path / "sink")).count() == 2 * pings.count()
+
+
+def test_mart_from_pings_stored_by_landing_day(spark, tmp_path):
+    rows = [(f"e{i}", "v", DAY + dt.timedelta(hours=i), float(i), float(i), DAY + dt.timedelta(hours=i + 30 * (i % 3))) for i in range(60)]
+    pings = spark.createDataFrame(rows, "event_id string, vehicle_id string, ts timestamp, cumulative_distance_km double, energy_kwh double, received_at timestamp")
+    pings = pings.withColumn("event_date", utc_date(F.col("ts")))
+    pings.withColumn("landed", utc_date(F.col("received_at"))).drop("received_at").write.partitionBy("landed", "event_date").parquet(str(tmp_path / "pings"))
+    stored = spark.read.parquet(str(tmp_path / "pings"))
+    for day in mart.landing_days(pings):
+        mart.refresh_mart(pings, day, str(tmp_path / "a"))
+        mart.refresh_mart(stored, day, str(tmp_path / "b"))
+    a, b = (sorted(mart.current_mart(spark, str(tmp_path / p)).select(*mart.MART_COLUMNS).collect()) for p in "ab")
+    assert a == b and sum(r.pings for r in a) == 60

@@ -1,8 +1,7 @@
 """A daily mart of distance and energy per vehicle that follows the landing of pings.
 
 A ping that lands late changes its own day, and also the vehicle's next day with pings, whose first step starts from it. Each
-refresh works out these days from the mart itself, reads the pings of just those vehicles and days, and writes the dates they
-are on. A date keeps its versions side by side, in ``date=<date>/landed=<landing day>``, and the latest counts. An
+refresh works out these days from the mart itself, reads the pings of just those dates, and writes these dates. A date keeps its versions side by side, in ``date=<date>/landed=<landing day>``, and the latest counts. An
 interrupted refresh can thus be run again, as can one of an earlier day, without any change to the result.
 """
 
@@ -44,11 +43,12 @@ def current_mart(spark: SparkSession, path: str, before: dt.date | None = None)
 def refresh_mart(pings: DataFrame, landed_on: dt.date, path: str) -> None:
     """Bring the mart at ``path`` up to date with the pings that landed on one day; earlier days must be in already.
 
-    ``pings`` are deduplicated and may hold later landings, which are left out.
+    ``pings`` are deduplicated and may hold later landings, which are left out. A refresh reads few of them if they are a
+    table with folders by ``landed``, the UTC date of landing, and ``event_date``.
     """
     spark = pings.sparkSession
-    landed = pings.select("vehicle_id", *LAST_PING, F.col("event_date").alias("date"), utc_date(F.col("received_at")).alias("landed")).where(
-        F.col("landed") <= F.lit(landed_on))
+    day = F.col("landed") if "landed" in pings.columns else utc_date(F.col("received_at"))
+    landed = pings.select("vehicle_id", *LAST_PING, F.col("event_date").alias("date"), day.alias("landed")).where(F.col("landed") <= F.lit(landed_on))
     mart = current_mart(spark, path, landed_on)
     new = landed.where(F.col("landed") == F.lit(landed_on)).select("vehicle_id", "date", F.lit(True).alias("_new"))
     series = Window.partitionBy("vehicle_id").orderBy("date")  # a row for each vehicle and day
