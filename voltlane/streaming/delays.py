@@ -40,8 +40,11 @@ def warn_batch(lines: DataFrame, changes: DataFrame, batch_id: int, snapshot: Da
     """Store one batch of landed lines and shipment changes, and judge the legs that they touch."""
     spark = lines.sparkSession
     shared_dir(spark)  # a local session has no checkpoint folder until asked for one
-    pings = earliest_landing(silver.parsed_pings(lines, mapping_files)).where("not is_legacy")
-    write_batch(unseen(pings, f"{out_dir}/pings", batch_id).select(*PING_COLUMNS, "event_date"), f"{out_dir}/pings", batch_id, ("event_date",))
+    pings = earliest_landing(silver.parsed_pings(lines, mapping_files)).where("not is_legacy").select(*PING_COLUMNS, "event_date").persist()
+    try:
+        write_batch(unseen(pings, f"{out_dir}/pings", batch_id), f"{out_dir}/pings", batch_id, ("event_date",))
+    finally:
+        pings.unpersist()
     write_batch(changes, f"{out_dir}/changes", batch_id)
     stored = read_or_none(spark, f"{out_dir}/pings")
     if stored is None:
