@@ -17,6 +17,13 @@ from voltlane.streaming.feeds import publish_batch
 DAY = dt.datetime(2025, 1, 6, tzinfo=dt.timezone.utc)
 
 
+def test_batches_write_few_files_to_each_folder(spark, tmp_path):
+    rows = spark.range(0, 400, 1, 8).withColumn("day", F.col("id") % 3)
+    write_batch(rows, str(tmp_path / "t"), 5, ("day",))
+    assert len(list((tmp_path / "t").glob("day=*/batch_id=5/*.parquet"))) == 3
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 400
+
+
 def test_tasks_share_a_folder_that_holds_most_rows(spark):
     shared_dir(spark)
     rows = spark.range(0, 400, 1, 4).withColumn("family", F.lit("a"))

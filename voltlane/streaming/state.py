@@ -54,7 +54,8 @@ def seed_from_snapshot(snapshot: DataFrame) -> DataFrame:
 def state_batch(batch: DataFrame, batch_id: int, mapping_files: DataFrame, out_dir: str,
                 seed: DataFrame | None) -> None:
     spark = batch.sparkSession
-    pings = earliest_landing(silver.parsed_pings(batch, mapping_files)).where(~F.col("is_legacy"))
+    pings = earliest_landing(silver.parsed_pings(batch, mapping_files)).where(~F.col("is_legacy")).select(
+        "event_id", "event_date", "vehicle_id", "ts", "received_at", "soc_pct", "cumulative_distance_km").persist()
     new = unseen(pings, f"{out_dir}/seen", batch_id).persist()
     try:
         write_batch(new.select("event_id", "event_date"), f"{out_dir}/seen", batch_id, ("event_date",))
@@ -109,6 +110,7 @@ def state_batch(batch: DataFrame, batch_id: int, mapping_files: DataFrame, out_d
         write_batch(merged.select(*STATE_COLUMNS), f"{out_dir}/state", batch_id)
     finally:
         new.unpersist()
+        pings.unpersist()
 
 
 def stream_vehicle_state(spark: SparkSession, landing_path: str | None, mapping_files: DataFrame, out_dir: str,
