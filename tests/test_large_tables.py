@@ -37,6 +37,14 @@ def test_deduplication_shares_lines_among_as_many_tasks_as_asked(spark, data_dir
     assert silver.deduped_landings(landed, tasks=13).rdd.getNumPartitions() == 13
 
 
+def test_deduplication_shares_one_busy_vehicle_hour_among_tasks(spark, data_dir):
+    line = F.format_string('{"event_id":"e%d","timestamp":"2025-01-06T10:00:00Z","pod_id":"P1"}', F.col("id") % 400)
+    raw = spark.range(800).select(line.alias("body"), F.lit("event_hub/telemetry").alias("source"), F.lit(DAY).alias("received_at"))
+    kept = silver.deduped_landings(silver.landed_pings(raw, Inputs(spark, f"{data_dir}/sf0.001").mapping), tasks=4)
+    sizes = [r["count"] for r in kept.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 400 and max(sizes) < 200
+
+
 @pytest.mark.parametrize("intervals", [(60,), (60, 5), (0, 7200), (100_000,)])
 def test_thinning_over_days_with_changing_intervals(spark, intervals):
     rows, at = [], DAY + dt.timedelta(hours=20)
