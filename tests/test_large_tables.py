@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from voltlane.functions.timecols import hour_floor, utc_date
 from voltlane.operators import mart, numbering, sequence, silver
-from voltlane.plans.inputs import Inputs
+from voltlane.plans.inputs import Inputs, deduplication_tasks
 from voltlane.session import shared_dir
 from voltlane.sources import mapping
 from voltlane.sources.sinks import write_table
@@ -45,6 +45,17 @@ def test_deduplication_shares_one_busy_vehicle_hour_among_tasks(spark, data_dir)
     assert sum(sizes) == 400 and max(sizes) < 200
 
 
+@pytest.mark.parametrize("lines, tasks", [(0, 12), (3_000_000, 30), (45_000_000, 200), (900_000_000, 900)])
+def test_more_lines_first_fill_the_tasks_that_need_no_sorted_parsing(lines, tasks):
+    assert deduplication_tasks(lines, at_least=12) == tasks
+
+
+def test_valid_and_invalid_lines_are_written_apart_without_a_second_sort(spark, data_dir):
+    inp = Inputs(spark, f"{data_dir}/sf0.001")
+    kept = silver.deduped_landings(silver.landed_pings(inp.table("telemetry_raw"), inp.mapping), tasks=4)
+    assert kept.sortWithinPartitions("valid")._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
+
+
 @pytest.mark.parametrize("intervals", [(60,), (60, 5), (0, 7200), (100_000,)])
 def test_thinning_over_days_with_changing_intervals(spark, intervals):
     rows, at = [], DAY + dt.timedelta(hours=20)
